@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from consentlake import schemas
-from consentlake.plans import checks
+from consentlake.plans import checks, profiling
 from consentlake.plans import zones as stages
 from consentlake.plans.lakehouse import refresh_stage, register_landing_tables, stored_zones
 from consentlake.plans.zones import Zones
@@ -169,3 +169,107 @@ def consent_leak_by_zone(spark: SparkSession, folder: str) -> DataFrame:
 def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan child rows for every relationship between derived tables."""
     return checks.referential_integrity_report(built_zones(spark, folder, "referential_integrity_report"))
+
+
+# Analyses of the landing feeds and of a fresh build.
+
+
+def _landing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        read_table(spark, folder, "customer_landing"),
+        read_table(spark, folder, "accelerometer_landing"),
+        read_table(spark, folder, "step_trainer_landing"),
+    )
+
+
+def landing_null_blank_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and blank counts of every column of the three landing feeds."""
+    return profiling.landing_null_blank_profile(*_landing(spark, folder))
+
+
+def distinct_people_per_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct people and devices in each zone table."""
+    return profiling.distinct_people_per_zone(built_zones(spark, folder, "distinct_people_per_zone"))
+
+
+def approx_distinct_people_per_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct people and devices in each zone table."""
+    return profiling.distinct_people_per_zone(built_zones(spark, folder, "approx_distinct_people"), approximate=True)
+
+
+def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated deliveries of identical readings in both sensor feeds."""
+    _, accelerometer, step_trainer = _landing(spark, folder)
+    return profiling.duplicate_readings(accelerometer, step_trainer)
+
+
+def approx_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct readings of both sensor feeds."""
+    _, accelerometer, step_trainer = _landing(spark, folder)
+    return profiling.approx_distinct_readings(accelerometer, step_trainer)
+
+
+def curated_customers_without_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated customer records that name no device."""
+    ws = build_through(spark, folder, "customer_curated")
+    return profiling.curated_customers_without_device(ws.table("customer_curated"))
+
+
+def unknown_user_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Phone readings that no registered customer can own."""
+    customer, accelerometer, _ = _landing(spark, folder)
+    return profiling.unknown_user_readings(accelerometer, customer)
+
+
+def readings_before_consent(spark: SparkSession, folder: str) -> DataFrame:
+    """Trusted phone readings taken before their owner first consented."""
+    ws = build_through(spark, folder, "accelerometer_trusted")
+    return profiling.readings_before_consent(ws.table("accelerometer_trusted"), ws.table("customer_trusted"))
+
+
+def shared_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices used by more than one curated person."""
+    ws = build_through(spark, folder, "customer_curated")
+    return profiling.shared_devices(ws.table("customer_curated"))
+
+
+def email_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer e-mails delivered in more than one letter case."""
+    return profiling.email_spelling_variants(read_table(spark, folder, "customer_landing"))
+
+
+def customer_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """People with several differing customer records."""
+    return profiling.customer_versions(read_table(spark, folder, "customer_landing"))
+
+
+def withdrawn_consent_residue(spark: SparkSession, folder: str) -> DataFrame:
+    """People whose newest record withdrew consent but whose readings stay trusted."""
+    ws = build_through(spark, folder, "accelerometer_trusted")
+    return profiling.withdrawn_consent_residue(ws.table("customer_landing"), ws.table("accelerometer_trusted"))
+
+
+def ml_rows_per_person(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's share of the training table."""
+    return profiling.ml_rows_per_person(machine_learning_curated(spark, folder))
+
+
+def ml_row_multiplicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the training table repeats rows."""
+    return profiling.ml_row_multiplicity(machine_learning_curated(spark, folder))
+
+
+def unpaired_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Trusted readings of either sensor that reach no training row."""
+    zones = built_zones(spark, folder, "unpaired_readings")
+    return profiling.unpaired_readings(
+        zones.step_trainer_trusted, zones.accelerometer_trusted, zones.machine_learning_curated
+    )
+
+
+def alignment_near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Trusted step readings by distance to the owner's phone reading: 0 ms, 1 ms or none."""
+    zones = built_zones(spark, folder, "alignment_near_misses")
+    return profiling.alignment_near_misses(
+        zones.step_trainer_trusted, zones.accelerometer_trusted, zones.customer_curated
+    )

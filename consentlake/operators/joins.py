@@ -105,11 +105,12 @@ def keyed_join(
 ) -> DataFrame:
     """Join ``left`` to ``right`` where every left key equals its right key.
 
-    ``how`` is ``inner``, ``left_semi`` or ``left_anti``. Semi- and anti-joins
-    return left rows once per occurrence, never multiplied. An inner join
-    returns left columns followed by right columns; their names must differ.
+    ``how`` is ``inner``, ``left`` (outer), ``left_semi`` or ``left_anti``.
+    Semi- and anti-joins return left rows once per occurrence, never
+    multiplied. Inner and outer joins return left columns followed by right
+    columns; their names must differ.
     """
-    if how not in ("inner", "left_semi", "left_anti"):
+    if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
     n = len(left_keys)
     lnames = [f"_lk{i}" for i in range(n)]
@@ -118,10 +119,10 @@ def keyed_join(
 
     keyed = left.withColumns(dict(zip(lnames, left_keys)))
     present = _and([F.col(c).isNotNull() for c in lnames])
-    passthrough = keyed.where(~present) if how == "left_anti" else None
+    passthrough = keyed.where(~present) if how in ("left", "left_anti") else None
     keyed = keyed.where(present)
 
-    if how == "inner":
+    if how in ("inner", "left"):
         side = right.withColumns(dict(zip(rnames, right_keys)))
     else:
         side = right.select(*[k.alias(r) for k, r in zip(right_keys, rnames)]).distinct()
@@ -137,10 +138,11 @@ def keyed_join(
         else:
             joined = keyed.join(side, condition, how)
 
-    keep = left_cols + ([c for c in right.columns] if how == "inner" else [])
-    result = joined.select(*[F.col(c) for c in keep])
+    right_cols = list(right.columns) if how in ("inner", "left") else []
+    result = joined.select(*[F.col(c) for c in left_cols + right_cols])
     if passthrough is not None:
-        result = result.unionByName(passthrough.select(*left_cols))
+        missing = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
+        result = result.unionByName(passthrough.select(*[F.col(c) for c in left_cols], *missing))
     return result
 
 
