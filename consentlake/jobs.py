@@ -15,13 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from consentlake import schemas
-from consentlake.plans import checks, profiling
+from consentlake.operators.aggregates import preview
+from consentlake.plans import checks, ingest, profiling
 from consentlake.plans import zones as stages
 from consentlake.plans.lakehouse import refresh_stage, register_landing_tables, stored_zones
 from consentlake.plans.zones import Zones
 from consentlake.session import new_database_name, new_run_folder
 from consentlake.sources.catalog import ensure_database, scan_catalog_table
-from consentlake.sources.landing import read_landing
+from consentlake.sources.landing import read_landing, scan_feed_lines
 
 
 def table_path(folder: str, table: str) -> str:
@@ -273,3 +274,66 @@ def alignment_near_misses(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.alignment_near_misses(
         zones.step_trainer_trusted, zones.accelerometer_trusted, zones.customer_curated
     )
+
+
+# Raw landing lines.
+
+
+def scan_customer_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer JSON lines typed as the ten declared columns."""
+    return scan_feed_lines(read_lines(spark, folder), schemas.CUSTOMER)
+
+
+def scan_accelerometer_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Accelerometer JSON lines typed as the five declared columns."""
+    return scan_feed_lines(read_lines(spark, folder), schemas.ACCELEROMETER)
+
+
+def scan_step_trainer_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Step-trainer JSON lines typed as the three declared columns."""
+    return scan_feed_lines(read_lines(spark, folder), schemas.STEP_TRAINER)
+
+
+def landing_corrupt_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines that are not exactly one JSON object, for quarantine."""
+    return ingest.corrupt_lines(read_lines(spark, folder))
+
+
+def landing_type_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and declared column, values of the wrong kind and absent keys."""
+    return ingest.type_mismatches(read_lines(spark, folder))
+
+
+def landing_ingest_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Type raw lines into the three landing tables, set unreadable lines aside, report per feed."""
+    ws = Workspace.fresh(spark, "landing_ingest")
+    return ingest.ingest_with_quarantine(read_lines(spark, folder), ws.root, ws.database)
+
+
+def build_lakehouse_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole chain from raw lines to the training table, as eight row counts."""
+    ws = Workspace.fresh(spark, "build_from_lines")
+    return ingest.build_lakehouse_from_lines(read_lines(spark, folder), ws.root, ws.database)
+
+
+# Previews: any 25 rows, for a visual check.
+
+
+def customer_landing_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Any 25 raw customer records."""
+    return preview(read_table(spark, folder, "customer_landing"))
+
+
+def accelerometer_landing_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Any 25 raw accelerometer readings."""
+    return preview(read_table(spark, folder, "accelerometer_landing"))
+
+
+def step_trainer_landing_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Any 25 raw step-trainer readings."""
+    return preview(read_table(spark, folder, "step_trainer_landing"))
+
+
+def customer_trusted_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Any 25 trusted customer records; each carries a research consent."""
+    return preview(customer_trusted(spark, folder))

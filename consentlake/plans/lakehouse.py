@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from consentlake import schemas
 from consentlake.plans import zones as stages
@@ -52,6 +53,27 @@ def register_landing_tables(
     return created
 
 
+def landing_table_report(
+    spark: SparkSession,
+    database: str,
+    paths: Mapping[str, str],
+    fmt: str = "json",
+) -> DataFrame:
+    """Declare the landing tables, then count each through its declared table.
+
+    Returns ``(table_name, row_count)``: the rows read back through the
+    catalog entry, which must equal the rows in the folder.
+    """
+    register_landing_tables(spark, database, paths, fmt)
+    parts = [
+        scan_catalog_table(spark, database, spec.name)
+        .agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+        .select(F.lit(spec.name).alias("table_name"), "row_count")
+        for spec in schemas.LANDING_TABLES
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def landing_paths(root: str) -> dict[str, str]:
     """Default landing folders under a lakehouse root."""
     return {spec.name: spec.path(root) for spec in schemas.LANDING_TABLES}

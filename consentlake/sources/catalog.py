@@ -31,16 +31,19 @@ def register_external_table(
     schema: T.StructType,
     path: str,
     fmt: str = "json",
+    options: dict[str, str] | None = None,
 ) -> bool:
     """Declare a typed table over files in ``path`` without copying them.
 
     Returns True when the table was created, False when it already existed;
-    declaring an existing table changes nothing.
+    declaring an existing table changes nothing. ``options`` are reader
+    options stored with the table, such as ``recursiveFileLookup`` for
+    folders written batch by batch.
     """
     name = f"{checked_identifier(database)}.{checked_identifier(table)}"
     if spark.catalog.tableExists(name):
         return False
-    spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
+    spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **(options or {}))
     return True
 
 

@@ -68,3 +68,19 @@ def lines_of_feed(lines: DataFrame, feed: str) -> DataFrame:
 def scan_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
     """Typed landing rows of one feed from a table of raw lines with a ``feed`` column."""
     return parse_lines(lines_of_feed(lines, feed), feed)
+
+
+def to_feed_spelling(df: DataFrame, feed: str) -> DataFrame:
+    """Rename lower-cased landing columns back to the feed's own key spelling."""
+    declared = [f.name for f in schemas.LANDING_SCHEMAS[feed].fields]
+    by_lower = {name.lower(): name for name in declared}
+    return df.select(*[df[c].alias(by_lower[c.lower()]) for c in df.columns])
+
+
+def sink_landing_json(df: DataFrame, path: str, feed: str) -> None:
+    """Write typed landing rows as JSON lines with the feed's key spelling.
+
+    NULL fields are omitted, as the feeds deliver them; the declared schema
+    restores them on read. Replaces what the folder held.
+    """
+    to_feed_spelling(df, feed).write.mode("overwrite").format("json").save(path)
