@@ -132,3 +132,11 @@ def build_lakehouse(
     for spec in schemas.DERIVED_TABLES:
         refresh_stage(spark, database, root, spec.name, **join_options)
     return stored_zones(spark, database)
+
+
+# Reference SQL for DuckDB: the declared landing tables hold the source rows.
+
+REGISTER_LANDING_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{spec.name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {spec.name}"
+    for spec in schemas.LANDING_TABLES
+)

@@ -20,6 +20,11 @@ def lower_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
+def reader_options(fmt: str) -> dict[str, str]:
+    """Reader options for a landing format: JSON is read as standard JSON only."""
+    return dict(STRICT_JSON_OPTIONS) if fmt == "json" else {}
+
+
 def read_landing(spark: SparkSession, path: str, feed: str, fmt: str = "json") -> DataFrame:
     """Read one landing feed from ``path`` with its declared schema.
 
@@ -27,10 +32,7 @@ def read_landing(spark: SparkSession, path: str, feed: str, fmt: str = "json") -
     wrong kind becomes NULL, an unreadable line a row of NULLs.
     """
     schema = schemas.LANDING_SCHEMAS[feed]
-    reader = spark.read.schema(schema).format(fmt)
-    if fmt == "json":
-        reader = reader.options(**STRICT_JSON_OPTIONS)
-    return lower_names(reader.load(path))
+    return lower_names(spark.read.schema(schema).format(fmt).options(**reader_options(fmt)).load(path))
 
 
 def scan_customer_landing(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
