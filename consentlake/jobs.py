@@ -337,3 +337,8 @@ def step_trainer_landing_preview(spark: SparkSession, folder: str) -> DataFrame:
 def customer_trusted_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Any 25 trusted customer records; each carries a research consent."""
     return preview(customer_trusted(spark, folder))
+
+
+def device_owner_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers clustered by shared devices and e-mails."""
+    return profiling.device_owner_components(read_table(spark, folder, "customer_landing"))

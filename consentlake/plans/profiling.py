@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from consentlake import schemas
 from consentlake.functions.keys import lowered, written_blank
 from consentlake.operators.aggregates import flag_count
+from consentlake.operators.components import bipartite_components, component_sizes
 from consentlake.operators.joins import anti_join, keyed_join
 from consentlake.plans.zones import (
     CONSENT_COLUMN,
@@ -343,8 +344,46 @@ def alignment_near_misses(
     )
 
 
+def device_owner_components(customer: DataFrame, **join_options) -> DataFrame:
+    """Clusters of customers linked by shared devices or e-mails.
+
+    Nodes are lower-cased e-mails and serials; each landing row with both is
+    an edge. One row per e-mail: the smallest e-mail of its cluster and the
+    numbers of distinct e-mails and serials in it.
+    """
+    rows = customer.where(customer["email"].isNotNull() & customer["serialnumber"].isNotNull())
+    edges = rows.select(lowered(rows["email"]).alias("left"), lowered(rows["serialnumber"]).alias("right"))
+    left_labels, right_labels = bipartite_components(edges, **join_options)
+    return component_sizes(left_labels, right_labels, **join_options).select(
+        F.col("node").alias("email"),
+        F.col("label").alias("component"),
+        F.col("left_nodes").alias("emails_in_component"),
+        F.col("right_nodes").alias("serials_in_component"),
+    )
+
+
 # Reference SQL for DuckDB over the landing tables (see zones.ZONE_CTES).
 
+DEVICE_OWNER_COMPONENTS_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT lower(email) AS e, lower(serialNumber) AS s
+  FROM customer_landing WHERE email IS NOT NULL AND serialNumber IS NOT NULL),
+linked AS (SELECT DISTINCT a.e AS e1, b.e AS e2 FROM edges a JOIN edges b ON a.s = b.s),
+reach(e, r) AS (
+  SELECT e1, e2 FROM linked
+  UNION
+  SELECT reach.e, linked.e2 FROM reach JOIN linked ON reach.r = linked.e1),
+labelled AS (SELECT e, min(r) AS component FROM reach GROUP BY e),
+sizes AS (
+  SELECT l.component,
+         count(DISTINCT l.e) AS emails,
+         (SELECT count(DISTINCT s) FROM edges x JOIN labelled y ON x.e = y.e WHERE y.component = l.component) AS serials
+  FROM labelled l GROUP BY l.component)
+SELECT l.e AS email, l.component, CAST(z.emails AS BIGINT) AS emails_in_component,
+       CAST(z.serials AS BIGINT) AS serials_in_component
+FROM labelled l JOIN sizes z ON z.component = l.component
+"""
+
 
 def _profile_sql() -> str:
     parts = []
