@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from consentlake import schemas
 from consentlake.operators.aggregates import preview
-from consentlake.plans import checks, ingest, profiling
+from consentlake.plans import checks, ingest, profiling, training
 from consentlake.plans import zones as stages
 from consentlake.plans.lakehouse import refresh_stage, register_landing_tables, stored_zones
 from consentlake.plans.zones import Zones
@@ -342,3 +342,12 @@ def customer_trusted_preview(spark: SparkSession, folder: str) -> DataFrame:
 def device_owner_components(spark: SparkSession, folder: str) -> DataFrame:
     """Customers clustered by shared devices and e-mails."""
     return profiling.device_owner_components(read_table(spark, folder, "customer_landing"))
+
+
+def step_detector_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the step-detection model on a fresh training table; held-out metrics."""
+    ws = build_through(spark, folder, "machine_learning_curated", "step_detector_training")
+    trained = training.train_step_detector(
+        ws.table("machine_learning_curated"), model_path=f"{ws.root}/models/step_detector"
+    )
+    return trained.metrics
