@@ -242,7 +242,7 @@ def withdrawn_consent_residue(customer: DataFrame, accelerometer_trusted: DataFr
     residue = people.where(F.col("_latest").isNotNull() & ~F.col("_latest.c") & (F.col("consenting_rows") > 0))
     at = accelerometer_trusted
     per_user = at.groupBy(lowered(at["user"]).alias("_user")).agg(F.count(F.lit(1)).alias("_readings"))
-    return residue.join(per_user, residue["email"] == per_user["_user"], "left").select(
+    return residue.join(per_user, F.col("email") == F.col("_user"), "left").select(
         "email",
         "consenting_rows",
         F.coalesce(F.col("_readings"), F.lit(0)).cast("long").alias("trusted_readings"),
@@ -331,7 +331,7 @@ def alignment_near_misses(
         F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_offset"),
     ).withColumn("_probe", F.col("sensorreadingtime") + F.col("_offset"))
     phone = aligned_phone_readings(accelerometer_trusted).select("user", "timestamp").distinct()
-    hits = probes.join(phone, (probes["_owner"] == phone["user"]) & (probes["_probe"] == phone["timestamp"]), "inner")
+    hits = probes.join(phone, (F.col("_owner") == F.col("user")) & (F.col("_probe") == F.col("timestamp")), "inner")
     best = hits.groupBy("serialnumber", "sensorreadingtime").agg(
         F.max(F.when(F.col("_offset") == 0, 1).otherwise(0)).alias("_exact"),
         F.lit(1).alias("_near"),

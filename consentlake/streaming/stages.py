@@ -125,17 +125,9 @@ def machine_learning_curated_stream(
     steps = stages.aligned_step_readings(landing_stream(spark, step_trainer_folder, schemas.STEP_TRAINER, fmt, files_per_batch))
     owned = _lookup(steps, owners, steps["serialnumber"] == owners["_device"], "inner")
     phone = stages.aligned_phone_readings(landing_stream(spark, accelerometer_folder, schemas.ACCELEROMETER, fmt, files_per_batch))
-    pairs = owned.join(phone, (owned["_owner"] == phone["user"]) & (owned["sensorreadingtime"] == phone["timestamp"]), "inner")
-    out = pairs.select(
-        phone["user"],
-        phone["timestamp"],
-        phone["x"],
-        phone["y"],
-        phone["z"],
-        owned["serialnumber"],
-        owned["sensorreadingtime"],
-        owned["distancefromobject"],
-    )
+    c = F.col
+    pairs = owned.join(phone, (c("_owner") == c("user")) & (c("sensorreadingtime") == c("timestamp")), "inner")
+    out = pairs.select(*schemas.ML_COLUMNS)
     return _start(out, out_path, checkpoint, "parquet", available_now)
 
 
