@@ -190,3 +190,51 @@ def semi_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Co
 def anti_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, **options) -> DataFrame:
     """Left rows whose key equals no right key; a NULL left key never matches."""
     return keyed_join(left, right, [left_key], [right_key], "left_anti", **options)
+
+
+def semi_join_consent(
+    readings: DataFrame,
+    customers: DataFrame,
+    reading_key: Column,
+    customer_key: Column,
+    consent_column: str,
+    **options,
+) -> DataFrame:
+    """Readings whose owner has a present consent; several owner rows never multiply a reading."""
+    consenting = customers.where(customers[consent_column].isNotNull() & (customers[consent_column].cast("string") != ""))
+    return keyed_join(readings, consenting, [reading_key], [customer_key], "left_semi", **options)
+
+
+def distinct_matching_rows(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, **options) -> DataFrame:
+    """Distinct left rows (over all columns, NULLs equal) with at least one match on the right.
+
+    The semi-join runs first, so each left row is tested once instead of
+    being expanded per match and collapsed again.
+    """
+    return keyed_join(left, right, [left_key], [right_key], "left_semi", **options).distinct()
+
+
+def semi_join_device(readings: DataFrame, owners: DataFrame, reading_key: Column, owner_key: Column, **options) -> DataFrame:
+    """Readings from a device some owner row names; kept once per occurrence."""
+    return keyed_join(readings, owners, [reading_key], [owner_key], "left_semi", **options)
+
+
+def bridge_join(readings: DataFrame, bridge: DataFrame, reading_key: Column, bridge_key: Column, **options) -> DataFrame:
+    """Each reading once per bridge row with its key (many-to-many, copies kept)."""
+    return keyed_join(readings, bridge, [reading_key], [bridge_key], "inner", **options)
+
+
+def time_aligned_join(left: DataFrame, right: DataFrame, identity: tuple[str, str], time: tuple[str, str]) -> DataFrame:
+    """Rows of the same identity at exactly the same instant.
+
+    The key pairs an identity with a millisecond, so no key value is hot:
+    both sides are shuffled once on it (or one side broadcast, when Spark
+    finds it small at run time). Column names must differ between sides.
+    """
+    condition = (F.col(identity[0]) == F.col(identity[1])) & (F.col(time[0]) == F.col(time[1]))
+    return left.join(right, condition, "inner")
+
+
+def anti_join_orphans(child: DataFrame, parent: DataFrame, child_key: Column, parent_key: Column, **options) -> DataFrame:
+    """Child rows whose key no parent row has; a NULL child key is an orphan."""
+    return keyed_join(child, parent, [child_key], [parent_key], "left_anti", **options)

@@ -47,6 +47,13 @@ def register_external_table(
     return True
 
 
+def register_external_json(
+    spark: SparkSession, database: str, table: str, schema: T.StructType, path: str
+) -> bool:
+    """Declare a typed table over a folder of JSON lines; a no-op if it exists."""
+    return register_external_table(spark, database, table, schema, path, "json")
+
+
 def scan_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """A whole table by name, column names lower-cased."""
     return lower_names(spark.table(f"{checked_identifier(database)}.{checked_identifier(table)}"))
