@@ -270,9 +270,9 @@ def unpaired_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def alignment_near_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Trusted step readings by distance to the owner's phone reading: 0 ms, 1 ms or none."""
-    zones = built_zones(spark, folder, "alignment_near_misses")
+    ws = build_through(spark, folder, "step_trainer_trusted", "alignment_near_misses")
     return profiling.alignment_near_misses(
-        zones.step_trainer_trusted, zones.accelerometer_trusted, zones.customer_curated
+        ws.table("step_trainer_trusted"), ws.table("accelerometer_trusted"), ws.table("customer_curated")
     )
 
 

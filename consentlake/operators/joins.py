@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from consentlake.session import ensure_checkpoint_dir
+
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 256
 ROW_OVERHEAD_BYTES = 32
@@ -88,6 +90,16 @@ def hot_keys(
     return [tuple(r[c] for c in key_cols) + (math.ceil(r["_rows"] / hot_key_rows),) for r in heaviest]
 
 
+def _materialized(side: DataFrame) -> DataFrame:
+    """Compute the key side once into the reliable checkpoint folder.
+
+    The side is both measured and joined; without this its whole lineage
+    (for a semi-join, a distinct over a fact table) would run twice.
+    """
+    ensure_checkpoint_dir(side.sparkSession)
+    return side.checkpoint(eager=True)
+
+
 def _and(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conditions)
 
@@ -126,7 +138,7 @@ def keyed_join(
         side = right.withColumns(dict(zip(rnames, right_keys)))
     else:
         side = right.select(*[k.alias(r) for k, r in zip(right_keys, rnames)]).distinct()
-    side = side.where(_and([F.col(c).isNotNull() for c in rnames]))
+    side = _materialized(side.where(_and([F.col(c).isNotNull() for c in rnames])))
 
     condition = _and([F.col(lc) == F.col(rc) for lc, rc in zip(lnames, rnames)])
     if fits_broadcast(side, broadcast_bytes):
