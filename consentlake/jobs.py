@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from consentlake import schemas
 from consentlake.operators.aggregates import preview
-from consentlake.plans import checks, ingest, profiling, training
+from consentlake.plans import checks, ingest, profiling, sessions, training
 from consentlake.plans import zones as stages
 from consentlake.plans.lakehouse import refresh_stage, register_landing_tables, stored_zones
 from consentlake.plans.zones import Zones
@@ -351,3 +351,9 @@ def step_detector_training(spark: SparkSession, folder: str) -> DataFrame:
         ws.table("machine_learning_curated"), model_path=f"{ws.root}/models/step_detector"
     )
     return trained.metrics
+
+
+def session_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person and recording session, the share of phone readings that reach the training table."""
+    zones = built_zones(spark, folder, "session_coverage")
+    return sessions.session_coverage(zones.accelerometer_trusted, zones.machine_learning_curated)
