@@ -78,11 +78,21 @@ def build_through(spark: SparkSession, folder: str, last: str, purpose: str | No
 
 
 def built_zones(spark: SparkSession, folder: str, purpose: str) -> Zones:
-    """All eight tables after a full build from the folder's landing tables."""
+    """All eight tables after a full build from the folder's landing tables, as stored in the catalog."""
     ws = build_through(spark, folder, "machine_learning_curated", purpose)
     return stored_zones(spark, ws.database)
 
 
+def computed_zones(spark: SparkSession, folder: str) -> Zones:
+    """All eight tables, each derived stage computed once into the checkpoint folder.
+
+    Analyses need the rows of the derived tables, not their catalog entries,
+    so they skip the JSON round trip of the stored build.
+    """
+    landing = (read_table(spark, folder, spec.name) for spec in schemas.LANDING_TABLES)
+    return stages.derive_zones(*landing, materialize=stages.checkpointed)
+
+
 # Zone stages: each builds its table (and the stages before it) and returns it as stored.
 
 
@@ -113,7 +123,7 @@ def machine_learning_curated(spark: SparkSession, folder: str) -> DataFrame:
 
 def machine_learning_curated_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """The training table with each distinct row once."""
-    return stages.machine_learning_curated_distinct(machine_learning_curated(spark, folder))
+    return stages.machine_learning_curated_distinct(computed_zones(spark, folder).machine_learning_curated)
 
 
 def build_lakehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,12 +132,12 @@ def build_lakehouse(spark: SparkSession, folder: str) -> DataFrame:
     return checks.zone_counts(zones)
 
 
-# Validation checks over a fresh build.
+# Validation over a fresh build; analyses over freshly computed zones.
 
 
 def zone_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of each landing and derived table."""
-    return checks.zone_counts(built_zones(spark, folder, "zone_counts"))
+    return checks.zone_counts(computed_zones(spark, folder))
 
 
 def trusted_missing_share_with_research(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,15 +174,15 @@ def validation_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def consent_leak_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of non-consenting people in each derived table; 0 on a correct build."""
-    return checks.consent_leak_by_zone(built_zones(spark, folder, "consent_leak_by_zone"))
+    return checks.consent_leak_by_zone(computed_zones(spark, folder))
 
 
 def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan child rows for every relationship between derived tables."""
-    return checks.referential_integrity_report(built_zones(spark, folder, "referential_integrity_report"))
+    return checks.referential_integrity_report(computed_zones(spark, folder))
 
 
-# Analyses of the landing feeds and of a fresh build.
+# Analyses of the landing feeds and of the computed zones.
 
 
 def _landing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -190,12 +200,12 @@ def landing_null_blank_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_people_per_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct people and devices in each zone table."""
-    return profiling.distinct_people_per_zone(built_zones(spark, folder, "distinct_people_per_zone"))
+    return profiling.distinct_people_per_zone(computed_zones(spark, folder))
 
 
 def approx_distinct_people_per_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct people and devices in each zone table."""
-    return profiling.distinct_people_per_zone(built_zones(spark, folder, "approx_distinct_people"), approximate=True)
+    return profiling.distinct_people_per_zone(computed_zones(spark, folder), approximate=True)
 
 
 def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,8 +222,7 @@ def approx_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def curated_customers_without_device(spark: SparkSession, folder: str) -> DataFrame:
     """Curated customer records that name no device."""
-    ws = build_through(spark, folder, "customer_curated")
-    return profiling.curated_customers_without_device(ws.table("customer_curated"))
+    return profiling.curated_customers_without_device(computed_zones(spark, folder).customer_curated)
 
 
 def unknown_user_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,14 +233,13 @@ def unknown_user_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def readings_before_consent(spark: SparkSession, folder: str) -> DataFrame:
     """Trusted phone readings taken before their owner first consented."""
-    ws = build_through(spark, folder, "accelerometer_trusted")
-    return profiling.readings_before_consent(ws.table("accelerometer_trusted"), ws.table("customer_trusted"))
+    zones = computed_zones(spark, folder)
+    return profiling.readings_before_consent(zones.accelerometer_trusted, zones.customer_trusted)
 
 
 def shared_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Devices used by more than one curated person."""
-    ws = build_through(spark, folder, "customer_curated")
-    return profiling.shared_devices(ws.table("customer_curated"))
+    return profiling.shared_devices(computed_zones(spark, folder).customer_curated)
 
 
 def email_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,23 +254,23 @@ def customer_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def withdrawn_consent_residue(spark: SparkSession, folder: str) -> DataFrame:
     """People whose newest record withdrew consent but whose readings stay trusted."""
-    ws = build_through(spark, folder, "accelerometer_trusted")
-    return profiling.withdrawn_consent_residue(ws.table("customer_landing"), ws.table("accelerometer_trusted"))
+    zones = computed_zones(spark, folder)
+    return profiling.withdrawn_consent_residue(zones.customer_landing, zones.accelerometer_trusted)
 
 
 def ml_rows_per_person(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's share of the training table."""
-    return profiling.ml_rows_per_person(machine_learning_curated(spark, folder))
+    return profiling.ml_rows_per_person(computed_zones(spark, folder).machine_learning_curated)
 
 
 def ml_row_multiplicity(spark: SparkSession, folder: str) -> DataFrame:
     """How much the training table repeats rows."""
-    return profiling.ml_row_multiplicity(machine_learning_curated(spark, folder))
+    return profiling.ml_row_multiplicity(computed_zones(spark, folder).machine_learning_curated)
 
 
 def unpaired_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Trusted readings of either sensor that reach no training row."""
-    zones = built_zones(spark, folder, "unpaired_readings")
+    zones = computed_zones(spark, folder)
     return profiling.unpaired_readings(
         zones.step_trainer_trusted, zones.accelerometer_trusted, zones.machine_learning_curated
     )
@@ -270,10 +278,8 @@ def unpaired_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def alignment_near_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Trusted step readings by distance to the owner's phone reading: 0 ms, 1 ms or none."""
-    ws = build_through(spark, folder, "step_trainer_trusted", "alignment_near_misses")
-    return profiling.alignment_near_misses(
-        ws.table("step_trainer_trusted"), ws.table("accelerometer_trusted"), ws.table("customer_curated")
-    )
+    zones = computed_zones(spark, folder)
+    return profiling.alignment_near_misses(zones.step_trainer_trusted, zones.accelerometer_trusted, zones.customer_curated)
 
 
 # Raw landing lines.
@@ -355,5 +361,5 @@ def step_detector_training(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per person and recording session, the share of phone readings that reach the training table."""
-    zones = built_zones(spark, folder, "session_coverage")
+    zones = computed_zones(spark, folder)
     return sessions.session_coverage(zones.accelerometer_trusted, zones.machine_learning_curated)

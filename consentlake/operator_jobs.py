@@ -33,7 +33,7 @@ def _landing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Da
 
 
 def _zones(spark: SparkSession, folder: str) -> zones.Zones:
-    return zones.derive_zones(*_landing(spark, folder))
+    return jobs.computed_zones(spark, folder)
 
 
 def scan_catalog_table(spark: SparkSession, folder: str) -> DataFrame:
