@@ -19,12 +19,18 @@ from consentlake.operators.filters import (
 )
 from consentlake.operators.joins import (
     anti_join,
+    anti_join_orphans,
+    bridge_join,
     broadcast_budget,
+    distinct_matching_rows,
     fits_broadcast,
     hot_keys,
     keyed_join,
     measured_bytes,
     semi_join,
+    semi_join_consent,
+    semi_join_device,
+    time_aligned_join,
 )
 
 __all__ = [
@@ -42,7 +48,13 @@ __all__ = [
     "project_rename",
     "require_keys",
     "anti_join",
+    "anti_join_orphans",
+    "bridge_join",
     "broadcast_budget",
+    "distinct_matching_rows",
+    "semi_join_consent",
+    "semi_join_device",
+    "time_aligned_join",
     "fits_broadcast",
     "hot_keys",
     "keyed_join",

@@ -113,7 +113,7 @@ def ingest_with_quarantine(lines: DataFrame, root: str, database: str) -> DataFr
     bad = lines.where(~is_blank_line("line") & ~is_single_object("line")).select(*LINE_COLUMNS, "line")
     bad.write.mode("overwrite").option("compression", "snappy").parquet(quarantine_path)
     stored_bad = spark.read.schema(bad.schema).parquet(quarantine_path)
-    register_external_table(spark, database, QUARANTINE_TABLE, stored_bad.schema, quarantine_path, "parquet")
+    register_external_table(spark, database, QUARANTINE_TABLE, bad.schema, quarantine_path, "parquet")
     quarantined = stored_bad.groupBy("feed").agg(F.count(F.lit(1)).cast("long").alias("quarantined"))
     loaded = loaded_parts[0].unionByName(loaded_parts[1]).unionByName(loaded_parts[2])
     return _feed_report(_feeds_frame(spark), line_counts(lines), loaded, quarantined)

@@ -36,12 +36,14 @@ def register_external_table(
     """Declare a typed table over files in ``path`` without copying them.
 
     Returns True when the table was created, False when it already existed;
-    declaring an existing table changes nothing. ``options`` are reader
+    declaring an existing table changes nothing but drops its cached file
+    listing, so files replaced since are read afresh. ``options`` are reader
     options stored with the table, such as ``recursiveFileLookup`` for
     folders written batch by batch.
     """
     name = f"{checked_identifier(database)}.{checked_identifier(table)}"
     if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
         return False
     spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **(options or {}))
     return True

@@ -77,3 +77,19 @@ def test_all_null_column_survives_json_round_trip(spark, scratch):
     assert stored.count() == 2
     empty = publish_to_catalog(df.limit(0), "io_nulls", schemas.STEP_TRAINER_TRUSTED, scratch)
     assert empty.count() == 0 and len(empty.columns) == 3
+
+
+def test_unknown_and_miscased_keys_change_nothing(spark, scratch):
+    """Landing files that gain an unknown key or a lower-case spelling build the same tables."""
+    root = f"{scratch}/lake"
+    _landing(root, 7)
+    before = build_lakehouse(spark, root, "io_drift_a").machine_learning_curated.collect()
+    _write(
+        f"{root}/accelerometer/landing",
+        [
+            {"user": "a@x", "timestamp": 1, "x": 0.1, "deviceModel": "p1"},
+            {"user": "b@x", "timestamp": 2, "x": 0.2, "Timestamp": 9},
+        ],
+    )
+    after = build_lakehouse(spark, f"{scratch}/lake", "io_drift_b").machine_learning_curated.collect()
+    assert sorted(map(tuple, after)) == sorted(map(tuple, before))

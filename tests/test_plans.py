@@ -37,7 +37,9 @@ def test_consent_filter_reaches_the_scan(landing):
     assert "PushedFilters: [IsNotNull(shareWithResearchAsOfDate)]" in plan
 
 
-def test_training_join_reads_only_needed_columns(landing):
-    built = zones.derive_zones(*landing)
-    plan = _plan(built.customer_curated.select("email"))
-    assert "ReadSchema" in plan
+def test_key_side_scans_read_only_key_columns(landing):
+    """The semi-join's key side reads just the key (and the column its filter needs)."""
+    customers, readings, _ = landing
+    trusted = zones.customer_trusted(customers)
+    plan = _plan(zones.customer_curated(trusted, zones.accelerometer_trusted(readings, trusted)))
+    assert "ReadSchema: struct<user:string,timestamp:bigint>" in plan
