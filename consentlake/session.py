@@ -14,6 +14,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# RocksDB keeps streaming state on local disk rather than in executor memory
+# and checkpoints it to the shared folder; the pairing stream's state only grows.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Settings for a local session: AQE re-plans joins and splits skewed
 # partitions at run time; the UI server stays off.
 LOCAL_CONF = {
@@ -21,6 +25,7 @@ LOCAL_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
