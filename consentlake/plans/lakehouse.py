@@ -74,6 +74,24 @@ def landing_table_report(
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def _inside(path: str, folder: str) -> bool:
+    a, b = path.rstrip("/") + "/", folder.rstrip("/") + "/"
+    return a.startswith(b)
+
+
+def refuse_overlapping_targets(root: str, landing: Mapping[str, str]) -> None:
+    """Stop before a refresh could overwrite landing data.
+
+    A refresh replaces everything in a derived table's folder, so no landing
+    folder may lie inside one, and no derived table inside a landing folder.
+    """
+    for spec in schemas.DERIVED_TABLES:
+        target = spec.path(root)
+        for name, source in landing.items():
+            if _inside(source, target) or _inside(target, source):
+                raise ValueError(f"{spec.name} at {target} overlaps landing table {name} at {source}")
+
+
 def landing_paths(root: str) -> dict[str, str]:
     """Default landing folders under a lakehouse root."""
     return {spec.name: spec.path(root) for spec in schemas.LANDING_TABLES}
@@ -127,8 +145,10 @@ def build_lakehouse(
     tables go to ``<root>/<entity>/<zone>``. ``landing`` maps landing table
     names to folders and defaults to ``<root>/<entity>/landing``.
     """
+    paths = landing or landing_paths(root)
+    refuse_overlapping_targets(root, paths)
     ensure_database(spark, database, f"{root.rstrip('/')}/_catalog")
-    register_landing_tables(spark, database, landing or landing_paths(root), landing_format)
+    register_landing_tables(spark, database, paths, landing_format)
     for spec in schemas.DERIVED_TABLES:
         refresh_stage(spark, database, root, spec.name, **join_options)
     return stored_zones(spark, database)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from consentlake import schemas
@@ -93,3 +94,12 @@ def test_unknown_and_miscased_keys_change_nothing(spark, scratch):
     )
     after = build_lakehouse(spark, f"{scratch}/lake", "io_drift_b").machine_learning_curated.collect()
     assert sorted(map(tuple, after)) == sorted(map(tuple, before))
+
+
+def test_refresh_refuses_to_overwrite_landing(spark, scratch):
+    root = f"{scratch}/lake"
+    _landing(root, 7)
+    paths = {spec.name: spec.path(root) for spec in schemas.LANDING_TABLES}
+    paths["customer_landing"] = f"{root}/customer/trusted"
+    with pytest.raises(ValueError):
+        build_lakehouse(spark, root, "io_overlap", landing=paths)
