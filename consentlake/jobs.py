@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from consentlake import schemas
 from consentlake.operators.aggregates import preview
-from consentlake.plans import checks, ingest, profiling, sessions, training
+from consentlake.plans import checks, consent, ingest, profiling, sessions, training
 from consentlake.plans import zones as stages
 from consentlake.plans.lakehouse import refresh_stage, register_landing_tables, stored_zones
 from consentlake.plans.zones import Zones
@@ -363,3 +363,9 @@ def session_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per person and recording session, the share of phone readings that reach the training table."""
     zones = computed_zones(spark, folder)
     return sessions.session_coverage(zones.accelerometer_trusted, zones.machine_learning_curated)
+
+
+def consent_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person and customer-record version: consent change and readings while in force."""
+    zones = computed_zones(spark, folder)
+    return consent.consent_timeline(zones.customer_landing, zones.accelerometer_trusted)

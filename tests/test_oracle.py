@@ -11,7 +11,7 @@ import os
 import pytest
 
 from consentlake import jobs
-from consentlake.plans import checks, ingest, profiling, sessions, zones
+from consentlake.plans import checks, consent, ingest, profiling, sessions, zones
 from consentlake.sources.landing import scan_feed_lines
 from tests.oracle import assert_same_bag, duck
 
@@ -86,6 +86,10 @@ ZONE_QUERIES = {
         lambda z: profiling.unpaired_readings(z.step_trainer_trusted, z.accelerometer_trusted, z.machine_learning_curated),
         profiling.UNPAIRED_READINGS_SQL,
     ),
+    "consent_timeline": (
+        lambda z: consent.consent_timeline(z.customer_landing, z.accelerometer_trusted),
+        consent.CONSENT_TIMELINE_SQL,
+    ),
     "session_coverage": (
         lambda z: sessions.session_coverage(z.accelerometer_trusted, z.machine_learning_curated),
         sessions.SESSION_COVERAGE_SQL,
