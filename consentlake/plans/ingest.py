@@ -23,8 +23,9 @@ from consentlake.functions.json_text import (
     parse_variant,
 )
 from consentlake.operators.aggregates import flag_count
-from consentlake.plans.checks import zone_counts
+from consentlake.plans.checks import ZONE_COUNTS_SELECT, zone_counts
 from consentlake.plans.lakehouse import build_lakehouse
+from consentlake.plans.zones import ZONE_CTES
 from consentlake.sources.catalog import ensure_database, register_external_table
 from consentlake.sources.landing import lines_of_feed, lower_names, scan_feed_lines, sink_landing_json
 
@@ -209,3 +210,44 @@ WITH objects AS (
 
 
 LANDING_TYPE_MISMATCHES_SQL = _mismatch_sql()
+
+
+def _scan_sql(feed: str) -> str:
+    """Typed rows of one feed's lines: the first flat object cut out by a regex, typed field by field."""
+    first = "regexp_extract(line, '^\\s*(\\{[^{}]*\\})', 1)"
+    columns = []
+    for field in schemas.LANDING_SCHEMAS[feed].fields:
+        path = f'$."{field.name}"'
+        kind = f"json_type(o, '{path}')"
+        text = f"json_extract_string(o, '{path}')"
+        name = field.dataType.typeName()
+        if name == "string":
+            expr = (
+                f"CASE WHEN {kind} = 'VARCHAR' THEN {text} "
+                f"WHEN {kind} <> 'NULL' THEN CAST(json_extract(o, '{path}') AS VARCHAR) END"
+            )
+        elif name == "long":
+            expr = f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({text} AS BIGINT) END"
+        elif name == "integer":
+            expr = f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({text} AS INTEGER) END"
+        else:
+            expr = f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST({text} AS DOUBLE) END"
+        columns.append(f"{expr} AS {field.name.lower()}")
+    return f"""SELECT {', '.join(columns)}
+FROM (SELECT CASE WHEN json_valid({first}) THEN {first} END AS o
+      FROM landing_lines WHERE feed = '{feed}' AND NOT {_BLANK})"""
+
+
+# The scans state the first object with a regex, which holds for lines whose
+# first object has no nested object, as in the landing feeds.
+SCAN_CUSTOMER_LANDING_SQL = _scan_sql(schemas.CUSTOMER)
+SCAN_ACCELEROMETER_LANDING_SQL = _scan_sql(schemas.ACCELEROMETER)
+SCAN_STEP_TRAINER_LANDING_SQL = _scan_sql(schemas.STEP_TRAINER)
+
+BUILD_LAKEHOUSE_FROM_LINES_SQL = f"""
+WITH customer_landing AS ({SCAN_CUSTOMER_LANDING_SQL}),
+accelerometer_landing AS ({SCAN_ACCELEROMETER_LANDING_SQL}),
+step_trainer_landing AS ({SCAN_STEP_TRAINER_LANDING_SQL}),
+{ZONE_CTES}
+{ZONE_COUNTS_SELECT}
+"""

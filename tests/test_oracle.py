@@ -137,6 +137,12 @@ def test_lines_queries_match_sql(spark, dataset, scratch):
     lines = jobs.read_lines(spark, folder)
     assert_same_bag(ingest.corrupt_lines(lines).collect(), con.execute(ingest.LANDING_CORRUPT_LINES_SQL).fetchall())
     assert_same_bag(ingest.type_mismatches(lines).collect(), con.execute(ingest.LANDING_TYPE_MISMATCHES_SQL).fetchall())
+    for feed, sql in (
+        ("customer", ingest.SCAN_CUSTOMER_LANDING_SQL),
+        ("accelerometer", ingest.SCAN_ACCELEROMETER_LANDING_SQL),
+        ("step_trainer", ingest.SCAN_STEP_TRAINER_LANDING_SQL),
+    ):
+        assert_same_bag(scan_feed_lines(lines, feed).collect(), con.execute(sql).fetchall())
     database = "ingest_" + os.path.basename(scratch).replace("-", "_")
     report = ingest.ingest_with_quarantine(lines, os.path.join(scratch, "lake"), database)
     assert_same_bag(report.collect(), con.execute(ingest.LANDING_INGEST_WITH_QUARANTINE_SQL).fetchall())
