@@ -19,13 +19,15 @@ from pyspark.sql import SparkSession
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Settings for a local session: AQE re-plans joins and splits skewed
-# partitions at run time; the UI server stays off.
+# partitions at run time; checkpoint files go once their frames are
+# garbage-collected; the UI server stays off.
 LOCAL_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -73,3 +73,22 @@ def test_line_ingest_stream_equals_batch(spark, data_dir, scratch):
     assert_same_bag(stream_ingest.ingest_report(spark, root).collect(), batch.collect())
     typed = spark.table("stream_ingest_test.accelerometer_landing")
     assert_same_bag(typed.collect(), ingest.typed_objects(lines, "accelerometer").collect())
+
+
+def test_running_counts_survive_restart(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    folders, files = {}, {}
+    for spec in schemas.LANDING_TABLES:
+        src = f"{scratch}/src/{spec.name}"
+        files[spec.name] = _split(spark.read.parquet(jobs.table_path(folder, spec.name)), src, 2)
+        folders[spec.name] = f"{scratch}/arriving/{spec.name}"
+        _arrive(src, files[spec.name][:1], folders[spec.name])
+    out, ckpt = f"{scratch}/counts", f"{scratch}/ckpt"
+    streams.run_to_end(streams.landing_counts_stream(spark, folders, out, ckpt, "parquet", 1))
+    streams.run_to_end(streams.landing_counts_stream(spark, folders, out, ckpt, "parquet", 1))
+    for spec in schemas.LANDING_TABLES:
+        _arrive(f"{scratch}/src/{spec.name}", files[spec.name][1:], folders[spec.name])
+    streams.run_to_end(streams.landing_counts_stream(spark, folders, out, ckpt, "parquet", 1))
+    got = {r.metric: r.value for r in spark.read.parquet(out).collect()}
+    want = {f"{spec.name}_count": jobs.read_table(spark, folder, spec.name).count() for spec in schemas.LANDING_TABLES}
+    assert got == want
