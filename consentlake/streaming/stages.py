@@ -117,14 +117,18 @@ def machine_learning_curated_stream(
 
     Step readings take their owners from the curated pairs as they arrive;
     the owned step readings and the phone readings then meet in a
-    stream-to-stream equi-join on ``(owner, instant)``. Belonging to a
-    curated owner implies both trusted filters, so the pairs equal the
-    batch training table, copies included.
+    stream-to-stream equi-join on ``(owner, instant)``. Phone readings of
+    people who own no curated device could never pair, so they are dropped
+    before the join and never enter its state. Belonging to a curated owner
+    implies both trusted filters, so the pairs equal the batch training
+    table, copies included.
     """
     owners = stages.device_owners(customer_curated)
     steps = stages.aligned_step_readings(landing_stream(spark, step_trainer_folder, schemas.STEP_TRAINER, fmt, files_per_batch))
     owned = _lookup(steps, owners, steps["serialnumber"] == owners["_device"], "inner")
     phone = stages.aligned_phone_readings(landing_stream(spark, accelerometer_folder, schemas.ACCELEROMETER, fmt, files_per_batch))
+    owner_emails = owners.select(F.col("_owner").alias("_email")).distinct()
+    phone = _lookup(phone, owner_emails, F.col("user") == F.col("_email"), "left_semi")
     c = F.col
     pairs = owned.join(phone, (c("_owner") == c("user")) & (c("sensorreadingtime") == c("timestamp")), "inner")
     out = pairs.select(*schemas.ML_COLUMNS)
