@@ -13,7 +13,8 @@ import pytest
 from consentlake import jobs
 from consentlake.plans import checks, consent, ingest, profiling, sessions, zones
 from consentlake.sources.landing import scan_feed_lines
-from tests.oracle import assert_same_bag, duck
+from consentlake.operators.aggregates import preview
+from tests.oracle import assert_same_bag, bag, duck
 
 DATASETS = ["sf0.001", "odd"]
 
@@ -174,3 +175,13 @@ def test_scan_counts_follow_lines(spark, dataset):
             f"SELECT count(*) FROM landing_lines WHERE feed = '{feed}' AND NOT regexp_matches(line, '^\\s*$')"
         ).fetchall()[0][0]
         assert scan_feed_lines(lines, feed).count() == want
+
+
+def test_previews_are_sub_bags(spark, dataset):
+    folder, built, _ = dataset
+    for name in ("customer_landing", "accelerometer_landing", "step_trainer_landing", "customer_trusted"):
+        table = built.table(name)
+        rows = bag(preview(table).collect())
+        assert sum(rows.values()) == min(25, table.count())
+        assert not rows - bag(table.collect())
+    assert all(r.sharewithresearchasofdate is not None for r in preview(built.customer_trusted).collect())
