@@ -2,10 +2,13 @@
 
 Each job takes a session and a folder holding one ``<table>.parquet`` per
 landing table (``customer_landing``, ``accelerometer_landing``,
-``step_trainer_landing``, ``landing_lines``) and returns a DataFrame. Jobs
-that build zone tables write them, as the stages define, to a fresh
-lakehouse folder under the session's shared folder and register them in a
-fresh catalog database, so runs never see each other's tables.
+``step_trainer_landing``, ``landing_lines``) and returns a DataFrame.
+
+The zone-stage jobs, the lakehouse build and the validation checks write
+their tables as the stages define to a fresh lakehouse folder under the
+session's shared folder and register them in a fresh catalog database, so
+runs never see each other's tables. Analyses that only need the derived
+rows compute each stage once into the reliable checkpoint folder instead.
 """
 
 from __future__ import annotations
@@ -18,7 +21,12 @@ from consentlake import schemas
 from consentlake.operators.aggregates import preview
 from consentlake.plans import checks, consent, ingest, profiling, sessions, training
 from consentlake.plans import zones as stages
-from consentlake.plans.lakehouse import refresh_stage, register_landing_tables, stored_zones
+from consentlake.plans.lakehouse import (
+    refresh_stage,
+    refuse_overlapping_targets,
+    register_landing_tables,
+    stored_zones,
+)
 from consentlake.plans.zones import Zones
 from consentlake.session import new_database_name, new_run_folder
 from consentlake.sources.catalog import ensure_database, scan_catalog_table
@@ -63,6 +71,7 @@ def landing_workspace(spark: SparkSession, folder: str, purpose: str) -> Workspa
     """A fresh workspace whose landing tables are declared over the folder's files."""
     ws = Workspace.fresh(spark, purpose)
     paths = {spec.name: table_path(folder, spec.name) for spec in schemas.LANDING_TABLES}
+    refuse_overlapping_targets(ws.root, paths)
     register_landing_tables(spark, ws.database, paths, fmt="parquet")
     return ws
 
