@@ -47,14 +47,26 @@ def broadcast_budget(spark: SparkSession) -> int:
     return value if value < 0 else value * _UNITS[match.group(2).lower()]
 
 
+def _value_bytes(value: Column, data_type: T.DataType) -> Column:
+    """Bytes a value takes: text by its length, containers by their contents, others 8."""
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(data_type, T.ArrayType):
+        widths = F.transform(value, lambda x: _value_bytes(x, data_type.elementType))
+        return F.coalesce(F.aggregate(widths, F.lit(0).cast("long"), lambda acc, x: acc + x), F.lit(0)) + F.lit(16)
+    if isinstance(data_type, T.MapType):
+        keys = _value_bytes(F.map_keys(value), T.ArrayType(data_type.keyType))
+        values = _value_bytes(F.map_values(value), T.ArrayType(data_type.valueType))
+        return keys + values
+    if isinstance(data_type, T.StructType):
+        parts = [_value_bytes(value[f.name], f.dataType) for f in data_type.fields]
+        return reduce(lambda a, b: a + b, parts, F.lit(0))
+    return F.lit(8)
+
+
 def measured_bytes(df: DataFrame) -> int:
     """Exact size of the rows' values plus a per-row overhead, by one aggregation."""
-    widths = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            widths.append(F.coalesce(F.octet_length(df[field.name]), F.lit(0)))
-        else:
-            widths.append(F.lit(8))
+    widths = [_value_bytes(df[f.name], f.dataType) for f in df.schema.fields]
     row_bytes = reduce(lambda a, b: a + b, widths, F.lit(ROW_OVERHEAD_BYTES))
     total = df.agg(F.sum(row_bytes.cast("long")).alias("b")).first()["b"]
     return int(total or 0)

@@ -8,7 +8,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from consentlake.operators.joins import broadcast_budget, fits_broadcast, hot_keys, keyed_join
+from consentlake.operators.joins import broadcast_budget, fits_broadcast, hot_keys, keyed_join, measured_bytes
 
 # Made-up readings: one hot key, NULL keys, repeated rows and keys that differ only in case.
 LEFT = (
@@ -68,3 +68,9 @@ def test_broadcast_budget_follows_session(spark):
     small = spark.createDataFrame([("a",)], "k string")
     assert fits_broadcast(small)
     assert not fits_broadcast(small, budget=1)
+
+
+def test_measured_bytes_counts_container_contents(spark):
+    df = spark.createDataFrame([("ab", [1, 2, 3], ["x", "yz"])], "s string, a array<bigint>, t array<string>")
+    # 32 overhead + 2 + (3 * 8 + 16) + (1 + 2 + 16)
+    assert measured_bytes(df) == 32 + 2 + 40 + 19
