@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from consentlake import schemas
+from consentlake.__main__ import main
 from consentlake.plans.lakehouse import build_lakehouse, landing_table_report, register_landing_tables
 from consentlake.sources.catalog import publish_to_catalog, scan_catalog_table
 
@@ -103,3 +104,13 @@ def test_refresh_refuses_to_overwrite_landing(spark, scratch):
     paths["customer_landing"] = f"{root}/customer/trusted"
     with pytest.raises(ValueError):
         build_lakehouse(spark, root, "io_overlap", landing=paths)
+
+
+def test_command_line_builds_and_audits(spark, scratch, capsys):
+    root = f"{scratch}/lake"
+    _landing(root, 7)
+    main(["build", "--root", root, "--database", "io_cli"])
+    main(["audit", "--database", "io_cli"])
+    out = capsys.readouterr().out
+    assert "machine_learning_curated_count" in out and "orphan_step_rows" in out
+    assert spark.table("io_cli.machine_learning_curated").count() == 2
