@@ -92,14 +92,15 @@ def built_zones(spark: SparkSession, folder: str, purpose: str) -> Zones:
     return stored_zones(spark, ws.database)
 
 
-def computed_zones(spark: SparkSession, folder: str) -> Zones:
-    """All eight tables, each derived stage computed once into the checkpoint folder.
+def computed_zones(spark: SparkSession, folder: str, through: str = "machine_learning_curated") -> Zones:
+    """All eight tables, each derived stage up to ``through`` computed once into the checkpoint folder.
 
     Analyses need the rows of the derived tables, not their catalog entries,
-    so they skip the JSON round trip of the stored build.
+    so they skip the JSON round trip of the stored build; stages after the
+    last one an analysis reads are never computed.
     """
     landing = (read_table(spark, folder, spec.name) for spec in schemas.LANDING_TABLES)
-    return stages.derive_zones(*landing, materialize=stages.checkpointed)
+    return stages.derive_zones(*landing, materialize=stages.checkpointed, through=through)
 
 
 # Zone stages: each builds its table (and the stages before it) and returns it as stored.
@@ -231,7 +232,7 @@ def approx_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def curated_customers_without_device(spark: SparkSession, folder: str) -> DataFrame:
     """Curated customer records that name no device."""
-    return profiling.curated_customers_without_device(computed_zones(spark, folder).customer_curated)
+    return profiling.curated_customers_without_device(computed_zones(spark, folder, "customer_curated").customer_curated)
 
 
 def unknown_user_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,13 +243,13 @@ def unknown_user_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def readings_before_consent(spark: SparkSession, folder: str) -> DataFrame:
     """Trusted phone readings taken before their owner first consented."""
-    zones = computed_zones(spark, folder)
+    zones = computed_zones(spark, folder, "accelerometer_trusted")
     return profiling.readings_before_consent(zones.accelerometer_trusted, zones.customer_trusted)
 
 
 def shared_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Devices used by more than one curated person."""
-    return profiling.shared_devices(computed_zones(spark, folder).customer_curated)
+    return profiling.shared_devices(computed_zones(spark, folder, "customer_curated").customer_curated)
 
 
 def email_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,7 +264,7 @@ def customer_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def withdrawn_consent_residue(spark: SparkSession, folder: str) -> DataFrame:
     """People whose newest record withdrew consent but whose readings stay trusted."""
-    zones = computed_zones(spark, folder)
+    zones = computed_zones(spark, folder, "accelerometer_trusted")
     return profiling.withdrawn_consent_residue(zones.customer_landing, zones.accelerometer_trusted)
 
 
@@ -287,7 +288,7 @@ def unpaired_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def alignment_near_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Trusted step readings by distance to the owner's phone reading: 0 ms, 1 ms or none."""
-    zones = computed_zones(spark, folder)
+    zones = computed_zones(spark, folder, "step_trainer_trusted")
     return profiling.alignment_near_misses(zones.step_trainer_trusted, zones.accelerometer_trusted, zones.customer_curated)
 
 
@@ -376,5 +377,5 @@ def session_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def consent_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Per person and customer-record version: consent change and readings while in force."""
-    zones = computed_zones(spark, folder)
+    zones = computed_zones(spark, folder, "accelerometer_trusted")
     return consent.consent_timeline(zones.customer_landing, zones.accelerometer_trusted)

@@ -32,8 +32,8 @@ def _landing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Da
     )
 
 
-def _zones(spark: SparkSession, folder: str) -> zones.Zones:
-    return jobs.computed_zones(spark, folder)
+def _zones(spark: SparkSession, folder: str, through: str = "machine_learning_curated") -> zones.Zones:
+    return jobs.computed_zones(spark, folder, through)
 
 
 def scan_catalog_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,17 +108,17 @@ def semi_join_consent(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_matching_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct trusted customer rows that have a trusted reading."""
-    return _zones(spark, folder).customer_curated
+    return _zones(spark, folder, "customer_curated").customer_curated
 
 
 def semi_join_device(spark: SparkSession, folder: str) -> DataFrame:
     """Step readings from devices of curated customers."""
-    return _zones(spark, folder).step_trainer_trusted
+    return _zones(spark, folder, "step_trainer_trusted").step_trainer_trusted
 
 
 def bridge_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each aligned trusted step reading once per curated owner of its device."""
-    z = _zones(spark, folder)
+    z = _zones(spark, folder, "step_trainer_trusted")
     steps = zones.aligned_step_readings(z.step_trainer_trusted)
     owned = join_ops.bridge_join(steps, zones.device_owners(z.customer_curated), steps["serialnumber"], F.col("_device"))
     return owned.select("serialnumber", "sensorreadingtime", "distancefromobject", F.col("_owner").alias("owner"))
@@ -131,7 +131,7 @@ def time_aligned_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def anti_join_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Step landing rows whose device belongs to no curated customer."""
-    z = _zones(spark, folder)
+    z = _zones(spark, folder, "customer_curated")
     steps = z.step_trainer_landing
     return join_ops.anti_join_orphans(steps, z.customer_curated, lowered(steps["serialnumber"]), lowered(F.col("serialnumber")))
 

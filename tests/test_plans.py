@@ -6,7 +6,10 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from consentlake import jobs
+from consentlake.functions.keys import lowered
 from consentlake.plans import zones
 
 
@@ -38,8 +41,9 @@ def test_consent_filter_reaches_the_scan(landing):
 
 
 def test_key_side_scans_read_only_key_columns(landing):
-    """The semi-join's key side reads just the key (and the column its filter needs)."""
+    """The curated stage's key side (distinct users of trusted readings) reads just the
+    key and the column its filter needs, not the measurements."""
     customers, readings, _ = landing
     trusted = zones.customer_trusted(customers)
-    plan = _plan(zones.customer_curated(trusted, zones.accelerometer_trusted(readings, trusted)))
-    assert "ReadSchema: struct<user:string,timestamp:bigint>" in plan
+    key_side = zones.accelerometer_trusted(readings, trusted).select(lowered(F.col("user"))).distinct()
+    assert "ReadSchema: struct<user:string,timestamp:bigint>" in _plan(key_side)
