@@ -32,6 +32,11 @@ from consentlake.sources.catalog import (
 )
 
 
+# Landing folders are never partitioned; files may sit in sub-folders (one per
+# ingest batch), so every file below the folder belongs to the table.
+LANDING_READ_OPTIONS = {"recursiveFileLookup": "true"}
+
+
 def register_landing_tables(
     spark: SparkSession,
     database: str,
@@ -40,15 +45,15 @@ def register_landing_tables(
 ) -> dict[str, bool]:
     """Declare the three landing feeds as typed tables over their folders.
 
-    ``paths`` maps a landing table name to its folder. Files stay in place;
-    a table that is already declared is left as it is. Returns, per table,
-    whether it was newly declared.
+    ``paths`` maps a landing table name to its folder. Files stay in place,
+    including those in sub-folders; a table that is already declared is left
+    as it is. Returns, per table, whether it was newly declared.
     """
     created = {}
     for spec in schemas.LANDING_TABLES:
         feed = spec.entity
         created[spec.name] = register_external_table(
-            spark, database, spec.name, schemas.LANDING_SCHEMAS[feed], paths[spec.name], fmt
+            spark, database, spec.name, schemas.LANDING_SCHEMAS[feed], paths[spec.name], fmt, LANDING_READ_OPTIONS
         )
     return created
 

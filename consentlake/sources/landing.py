@@ -25,6 +25,11 @@ def reader_options(fmt: str) -> dict[str, str]:
     return dict(STRICT_JSON_OPTIONS) if fmt == "json" else {}
 
 
+def batch_reader_options(fmt: str) -> dict[str, str]:
+    """Reader options for a landing folder read as a whole, sub-folders included."""
+    return {**reader_options(fmt), "recursiveFileLookup": "true"}
+
+
 def read_landing(spark: SparkSession, path: str, feed: str, fmt: str = "json") -> DataFrame:
     """Read one landing feed from ``path`` with its declared schema.
 
@@ -32,7 +37,7 @@ def read_landing(spark: SparkSession, path: str, feed: str, fmt: str = "json") -
     wrong kind becomes NULL, an unreadable line a row of NULLs.
     """
     schema = schemas.LANDING_SCHEMAS[feed]
-    return lower_names(spark.read.schema(schema).format(fmt).options(**reader_options(fmt)).load(path))
+    return lower_names(spark.read.schema(schema).format(fmt).options(**batch_reader_options(fmt)).load(path))
 
 
 def scan_customer_landing(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:

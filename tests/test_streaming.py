@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from consentlake import jobs, schemas
 from consentlake.plans import ingest, zones
+from consentlake.plans.lakehouse import build_lakehouse
 from consentlake.streaming import ingest as stream_ingest
 from consentlake.streaming import stages as streams
 from tests.oracle import assert_same_bag
@@ -73,6 +74,9 @@ def test_line_ingest_stream_equals_batch(spark, data_dir, scratch):
     assert_same_bag(stream_ingest.ingest_report(spark, root).collect(), batch.collect())
     typed = spark.table("stream_ingest_test.accelerometer_landing")
     assert_same_bag(typed.collect(), ingest.typed_objects(lines, "accelerometer").collect())
+    built = build_lakehouse(spark, root, "stream_ingest_build")
+    landed = [ingest.typed_objects(lines, feed) for feed in schemas.FEEDS]
+    assert_same_bag(built.machine_learning_curated.collect(), zones.derive_zones(*landed).machine_learning_curated.collect())
 
 
 def test_running_counts_survive_restart(spark, data_dir, scratch):
