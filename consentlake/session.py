@@ -65,7 +65,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
+    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to.
+
+    A session that names ``spark.checkpoint.dir`` already checkpoints there
+    and is left alone; only a local session without it gets a folder set.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_folder(spark)}/checkpoints")
