@@ -7,9 +7,11 @@ two passes so that no task holds all readings of a heavy user:
 1. within each ``(person, hour)`` the distinct instants are ordered and a
    new local session starts after every gap; each local session shrinks to
    one summary row;
-2. the summaries of a person (a few per hour at most) are ordered and
-   merged where a local session starts within ``gap_ms`` of the previous
-   one's end, which joins sessions that cross an hour boundary.
+2. only the first and the last local session of an hour can continue
+   across an hour boundary; these boundary pieces of a person (at most two
+   per hour with readings, however many readings there are) are ordered
+   and merged where one starts within ``gap_ms`` of the previous one's
+   end. Interior local sessions are already whole sessions.
 
 Readings count every trusted row, repeats included; a reading is *paired*
 when the training table holds a row of the same person and instant.
@@ -55,12 +57,29 @@ def session_coverage(
     pieces = local.groupBy("user", "_bucket", "_run").agg(
         F.min("t").alias("start"), F.max("t").alias("end"), F.sum("n").alias("n"), F.sum("paired").alias("paired")
     )
-    merged = _runs(pieces, ["user"], "start", "end", gap_ms)
-    sessions = merged.groupBy("user", "_run").agg(
+    pieces = pieces.withColumn("_last", F.max("_run").over(Window.partitionBy("user", "_bucket")))
+    on_edge = (F.col("_run") == 1) | (F.col("_run") == F.col("_last"))
+
+    boundary = pieces.where(on_edge)
+    order = Window.partitionBy("user").orderBy("_bucket", "_run")
+    continues = (F.col("_run") == 1) & (F.col("start") - F.lag("end").over(order) <= F.lit(gap_ms))
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    grouped = boundary.withColumn("_session", F.sum((~F.coalesce(continues, F.lit(False))).cast("int")).over(running))
+    crossing = grouped.groupBy("user", "_session").agg(
         F.min("start").alias("session_start"),
         F.max("end").alias("session_end"),
-        F.sum("n").cast("long").alias("readings"),
-        F.sum("paired").cast("long").alias("paired_readings"),
+        F.sum("n").alias("n"),
+        F.sum("paired").alias("paired"),
+    )
+    interior = pieces.where(~on_edge).select(
+        "user", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "n", "paired"
+    )
+    sessions = crossing.drop("_session").unionByName(interior).select(
+        "user",
+        "session_start",
+        "session_end",
+        F.col("n").cast("long").alias("readings"),
+        F.col("paired").cast("long").alias("paired_readings"),
     )
     return sessions.select(
         "user",

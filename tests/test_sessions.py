@@ -47,3 +47,19 @@ def test_sessions_match_python(spark):
     usable = [(u, t) for u, t in readings if u is not None and t is not None]
     assert got == brute(usable, set(paired_rows), 1_000)
     assert len(got) == 3
+
+
+def test_long_session_over_many_hours_and_many_short_sessions(spark):
+    # Made-up readings: one session running 3.5 hours at 0.9 s steps, then
+    # many single-reading sessions 1.5 s apart inside one hour.
+    readings = [("l@x", 7 * BUCKET_MS - 1_800_000 + 900 * i) for i in range(14_000)]
+    readings += [("m@x", 20 * BUCKET_MS + 1_500 * i) for i in range(200)]
+    table = spark.createDataFrame([(u, t, 0.0, 0.0, 0.0) for u, t in readings], "user string, timestamp bigint, x double, y double, z double")
+    ml = spark.createDataFrame(
+        [("l@x", readings[5][1], 0.0, 0.0, 0.0, "d", readings[5][1], 1)],
+        "user string, timestamp bigint, x double, y double, z double, serialnumber string, "
+        "sensorreadingtime bigint, distancefromobject int",
+    )
+    got = {tuple(r) for r in session_coverage(table, ml).collect()}
+    assert got == brute(readings, {("l@x", readings[5][1])}, 1_000)
+    assert len(got) == 201
