@@ -8,11 +8,16 @@ version's; the timeline says whether each version granted, withdrew or kept
 consent, and counts the trusted phone readings taken while it was in force
 (the trusted zone admits them all, whatever the newest version says).
 
-Readings are assigned to versions without pairing every reading with every
-version: each person's version instants form one sorted array (a person
-has a handful of records), each reading meets its person's array once
-through the skew-aware lookup join, and the version in force is found by
-counting the instants at or before the reading, in the JVM.
+Readings are assigned to versions by an as-of lookup keyed by person and
+day, so that no task holds a person's readings and no reading is paired
+with all of a person's versions:
+
+* the version in force at the start of each day on which a person has
+  readings comes from carrying the latest version forward over the
+  person's versions and reading days (a few rows per person and day);
+* versions made during that day form a small array per person and day;
+* each reading meets its ``(person, day)`` row once and takes the latest
+  version at or before its instant.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ from consentlake.functions.keys import lowered
 from consentlake.operators.joins import keyed_join
 from consentlake.plans.zones import CONSENT_COLUMN, with_zones
 
+DAY_MS = 86_400_000
+
 
 def consent_versions(customer: DataFrame) -> DataFrame:
     """One row per person and version instant: ``email, effective_from, consents``."""
@@ -33,6 +40,31 @@ def consent_versions(customer: DataFrame) -> DataFrame:
     )
 
 
+def version_lookup(versions: DataFrame, reading_days: DataFrame) -> DataFrame:
+    """Per person and reading day: the version in force at the day's start and the day's own versions."""
+    day_starts = reading_days.select(
+        "_email", (F.col("_day") * F.lit(DAY_MS)).alias("_t"), F.lit(1).alias("_kind"), "_day"
+    ).withColumn("_from", F.lit(None).cast("long"))
+    marks = versions.select(
+        F.col("email").alias("_email"),
+        F.col("effective_from").alias("_t"),
+        F.lit(0).alias("_kind"),
+        F.lit(None).cast("long").alias("_day"),
+        F.col("effective_from").alias("_from"),
+    )
+    order = Window.partitionBy("_email").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = (
+        marks.unionByName(day_starts)
+        .withColumn("_at_start", F.last("_from", ignorenulls=True).over(order))
+        .where(F.col("_kind") == 1)
+        .select("_email", "_day", "_at_start")
+    )
+    same_day = versions.groupBy(
+        F.col("email").alias("_email"), F.floor(F.col("effective_from") / F.lit(DAY_MS)).alias("_day")
+    ).agg(F.collect_list("effective_from").alias("_during"))
+    return carried.join(same_day, ["_email", "_day"], "left")
+
+
 def consent_timeline(customer: DataFrame, accelerometer_trusted: DataFrame, **join_options) -> DataFrame:
     """Per person and version: its period, consent, change from the previous version and readings in it."""
     versions = consent_versions(customer)
@@ -50,19 +82,24 @@ def consent_timeline(customer: DataFrame, accelerometer_trusted: DataFrame, **jo
         .alias("change"),
     )
 
-    starts = versions.groupBy(F.col("email").alias("_email")).agg(F.array_sort(F.collect_list("effective_from")).alias("_starts"))
-    at = accelerometer_trusted.where(accelerometer_trusted["timestamp"].isNotNull())
-    located = keyed_join(at.select("user", "timestamp"), starts, [lowered(at["user"])], [F.col("_email")], "inner", **join_options)
-    in_force = F.size(F.filter(F.col("_starts"), lambda s: s <= F.col("timestamp")))
+    at = accelerometer_trusted.where(accelerometer_trusted["timestamp"].isNotNull() & accelerometer_trusted["user"].isNotNull())
+    readings = at.select(
+        lowered(at["user"]).alias("_user"), at["timestamp"], F.floor(at["timestamp"] / F.lit(DAY_MS)).alias("_rday")
+    )
+    reading_days = readings.select(F.col("_user").alias("_email"), F.col("_rday").alias("_day")).distinct()
+    lookup = version_lookup(versions, reading_days)
+    located = keyed_join(
+        readings, lookup, [F.col("_user"), F.col("_rday")], [F.col("_email"), F.col("_day")], "inner", **join_options
+    )
+    earlier_today = F.array_max(F.filter(F.coalesce("_during", F.array().cast("array<bigint>")), lambda v: v <= F.col("timestamp")))
+    in_force = F.greatest(F.col("_at_start"), earlier_today)
     counts = (
-        located.where(in_force > 0)
-        .select(F.col("_email").alias("_ce"), F.element_at(F.col("_starts"), in_force).alias("_cf"))
+        located.select(F.col("_user").alias("_ce"), in_force.alias("_cf"))
+        .where(F.col("_cf").isNotNull())
         .groupBy("_ce", "_cf")
         .agg(F.count(F.lit(1)).alias("_readings"))
     )
-    joined = timeline.join(
-        counts, (F.col("email") == F.col("_ce")) & (F.col("effective_from") == F.col("_cf")), "left"
-    )
+    joined = timeline.join(counts, (F.col("email") == F.col("_ce")) & (F.col("effective_from") == F.col("_cf")), "left")
     return joined.select(
         "email",
         "effective_from",
