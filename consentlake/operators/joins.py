@@ -136,6 +136,9 @@ def keyed_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
+    shared = set(left.columns) & set(right.columns) if how in ("inner", "left") else set()
+    if shared:
+        raise ValueError(f"both sides have columns {sorted(shared)}; rename one side first")
     n = len(left_keys)
     lnames = [f"_lk{i}" for i in range(n)]
     rnames = [f"_rk{i}" for i in range(n)]

@@ -74,3 +74,9 @@ def test_measured_bytes_counts_container_contents(spark):
     df = spark.createDataFrame([("ab", [1, 2, 3], ["x", "yz"])], "s string, a array<bigint>, t array<string>")
     # 32 overhead + 2 + (3 * 8 + 16) + (1 + 2 + 16)
     assert measured_bytes(df) == 32 + 2 + 40 + 19
+
+
+def test_inner_join_refuses_shared_column_names(spark):
+    left = spark.createDataFrame(LEFT, "k string, v int")
+    with pytest.raises(ValueError):
+        keyed_join(left, left, [F.col("k")], [F.col("k")], "inner")
