@@ -23,6 +23,7 @@ from consentlake.functions.keys import lowered
 from consentlake.operators.filters import require_keys
 from consentlake.operators.joins import fits_broadcast
 from consentlake.plans import zones as stages
+from consentlake.session import ensure_checkpoint_dir
 from consentlake.sources.landing import lower_names, reader_options
 
 
@@ -41,8 +42,15 @@ def landing_stream(
 
 
 def _lookup(stream: DataFrame, static: DataFrame, condition, how: str) -> DataFrame:
-    """Stream-to-table join; the table is broadcast when its measured size allows."""
-    side = F.broadcast(static) if fits_broadcast(static) else static
+    """Stream-to-table join against a table fixed for the stream's life.
+
+    The table (a key set or owner pairs) is computed once into the reliable
+    checkpoint folder instead of once per micro-batch, and broadcast when
+    its measured size allows.
+    """
+    ensure_checkpoint_dir(static.sparkSession)
+    fixed = static.checkpoint(eager=True)
+    side = F.broadcast(fixed) if fits_broadcast(fixed) else fixed
     return stream.join(side, condition, how)
 
 
@@ -125,7 +133,7 @@ def machine_learning_curated_stream(
     """
     owners = stages.device_owners(customer_curated)
     steps = stages.aligned_step_readings(landing_stream(spark, step_trainer_folder, schemas.STEP_TRAINER, fmt, files_per_batch))
-    owned = _lookup(steps, owners, steps["serialnumber"] == owners["_device"], "inner")
+    owned = _lookup(steps, owners, F.col("serialnumber") == F.col("_device"), "inner")
     phone = stages.aligned_phone_readings(landing_stream(spark, accelerometer_folder, schemas.ACCELEROMETER, fmt, files_per_batch))
     owner_emails = owners.select(F.col("_owner").alias("_email")).distinct()
     phone = _lookup(phone, owner_emails, F.col("user") == F.col("_email"), "left_semi")
