@@ -99,7 +99,23 @@ def first_object(line: Column | str, schema: T.StructType) -> Column:
     """Typed struct of the first JSON object on the line.
 
     Keys match exactly; unknown keys are ignored; a value of the wrong kind
-    becomes NULL while the other fields survive; a line that does not start
-    with a complete object yields a struct of NULLs.
+    becomes NULL while the other fields survive, for text fields as for
+    numbers (a JSON number in a text field is not text); a line that does
+    not start with a complete object yields a struct of NULLs. The line is
+    parsed once: text fields are read as VARIANT so that their JSON kind can
+    be checked.
     """
-    return F.from_json(_col(line), schema, STRICT_JSON_OPTIONS)
+    read_as = T.StructType(
+        [
+            T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+            for f in schema.fields
+        ]
+    )
+    parsed = F.from_json(_col(line), read_as, STRICT_JSON_OPTIONS)
+    fields = []
+    for f in schema.fields:
+        value = parsed[f.name]
+        if isinstance(f.dataType, T.StringType):
+            value = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+        fields.append(value.alias(f.name))
+    return F.struct(*fields)

@@ -222,10 +222,7 @@ def _scan_sql(feed: str) -> str:
         text = f"json_extract_string(o, '{path}')"
         name = field.dataType.typeName()
         if name == "string":
-            expr = (
-                f"CASE WHEN {kind} = 'VARCHAR' THEN {text} "
-                f"WHEN {kind} <> 'NULL' THEN CAST(json_extract(o, '{path}') AS VARCHAR) END"
-            )
+            expr = f"CASE WHEN {kind} = 'VARCHAR' THEN {text} END"
         elif name == "long":
             expr = f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({text} AS BIGINT) END"
         elif name == "integer":

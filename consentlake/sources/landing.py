@@ -33,8 +33,11 @@ def batch_reader_options(fmt: str) -> dict[str, str]:
 def read_landing(spark: SparkSession, path: str, feed: str, fmt: str = "json") -> DataFrame:
     """Read one landing feed from ``path`` with its declared schema.
 
-    JSON is read in permissive mode with standard-JSON options: a value of the
-    wrong kind becomes NULL, an unreadable line a row of NULLs.
+    JSON files go through Spark's JSON reader in permissive mode with
+    standard-JSON options: a number of the wrong kind becomes NULL and an
+    unreadable line a row of NULLs; a text field holding another JSON kind
+    keeps Spark's rendering of it. Raw lines parsed with :func:`parse_lines`
+    give NULL there instead.
     """
     schema = schemas.LANDING_SCHEMAS[feed]
     return lower_names(spark.read.schema(schema).format(fmt).options(**batch_reader_options(fmt)).load(path))

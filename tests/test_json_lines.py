@@ -64,8 +64,7 @@ def first_object(line):
 
 
 def expected_row(line, feed):
-    """The typed row: values of the wrong kind are NULL; a non-string value in a
-    string field keeps its JSON text, as Spark's reader gives it."""
+    """The typed row: values of the wrong kind are NULL, text fields included."""
     value, _ = first_object(line)
     fields = schemas.LANDING_SCHEMAS[feed].fields
     if not isinstance(value, dict):
@@ -73,9 +72,7 @@ def expected_row(line, feed):
     out = []
     for f in fields:
         v = value.get(f.name)
-        if v is not None and f.dataType.typeName() == "string" and not isinstance(v, str):
-            out.append(json.dumps(v, separators=(",", ":")))
-        elif v is None or not fits(v, f.dataType):
+        if v is None or not fits(v, f.dataType):
             out.append(None)
         else:
             out.append(float(v) if f.dataType.typeName() == "double" else v)
