@@ -88,7 +88,7 @@ def fits_type(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.LongType):
         return is_integer
     if isinstance(data_type, T.IntegerType):
-        as_long = F.variant_get(value, "$", "bigint")
+        as_long = F.try_variant_get(value, "$", "bigint")
         return is_integer & as_long.between(INT32_MIN, INT32_MAX)
     if isinstance(data_type, T.DoubleType):
         return is_integer | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
@@ -116,6 +116,6 @@ def first_object(line: Column | str, schema: T.StructType) -> Column:
     for f in schema.fields:
         value = parsed[f.name]
         if isinstance(f.dataType, T.StringType):
-            value = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+            value = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
         fields.append(value.alias(f.name))
     return F.struct(*fields)

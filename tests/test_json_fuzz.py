@@ -17,8 +17,7 @@ from consentlake.plans import ingest
 from consentlake.sources.landing import scan_feed_lines
 from tests.test_json_lines import expected_row, first_object, fits
 
-FEED = schemas.ACCELEROMETER
-KEYS = [f.name for f in schemas.LANDING_SCHEMAS[FEED].fields] + ["User", "TIMESTAMP", "extra"]
+KEYS = sorted({f.name for feed in schemas.FEEDS for f in schemas.LANDING_SCHEMAS[feed].fields}) + ["User", "EMAIL", "extra"]
 VALUES = st.one_of(
     st.none(),
     st.booleans(),
@@ -47,18 +46,18 @@ def lines(draw):
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(lines(), min_size=1, max_size=25))
-def test_random_lines_follow_the_decoder(spark, raw):
-    rows = [(i, FEED, "f", i + 1, line) for i, line in enumerate(raw)]
+@given(st.sampled_from(schemas.FEEDS), st.lists(lines(), min_size=1, max_size=25))
+def test_random_lines_follow_the_decoder(spark, feed, raw):
+    rows = [(i, feed, "f", i + 1, line) for i, line in enumerate(raw)]
     df = spark.createDataFrame(rows, "line_id bigint, feed string, file_name string, line_no int, line string")
-    got = sorted(map(tuple, scan_feed_lines(df, FEED).collect()), key=repr)
-    want = sorted((expected_row(line, FEED) for line in raw if line.strip()), key=repr)
+    got = sorted(map(tuple, scan_feed_lines(df, feed).collect()), key=repr)
+    want = sorted((expected_row(line, feed) for line in raw if line.strip()), key=repr)
     assert got == want
     corrupt = sorted(r.line_id for r in ingest.corrupt_lines(df).collect())
     assert corrupt == [i for i, line in enumerate(raw) if line.strip() and not first_object(line)[1]]
     counts = {(r.feed, r.column_name): (r.mismatches, r.missing) for r in ingest.type_mismatches(df).collect()}
     objects = [first_object(line)[0] for line in raw if first_object(line)[1]]
-    for field in schemas.LANDING_SCHEMAS[FEED].fields:
+    for field in schemas.LANDING_SCHEMAS[feed].fields:
         mism = sum(1 for o in objects if o.get(field.name) is not None and not fits(o[field.name], field.dataType))
         missing = sum(1 for o in objects if field.name not in o)
-        assert counts[(FEED, field.name.lower())] == (mism, missing)
+        assert counts[(feed, field.name.lower())] == (mism, missing)

@@ -35,6 +35,8 @@ LINES = [
     ("step_trainer", '{"sensorReadingTime":1,"serialNumber":"S","distanceFromObject":2147483648}'),
     ("step_trainer", '{"sensorReadingTime":1,"serialNumber":"S","distanceFromObject":-2147483648}'),
     ("step_trainer", '{"sensorReadingTime":1,"serialNumber":7,"distanceFromObject":249.5}'),
+    ("step_trainer", '{"sensorReadingTime":"","serialNumber":"S","distanceFromObject":""}'),
+    ("customer", '{"distanceFromObject":"","email":["a@x"],"phone":5551234}'),
 ]
 
 
