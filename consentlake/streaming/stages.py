@@ -7,9 +7,11 @@ query's checkpoint make delivery exactly-once: a restart resumes after the
 last committed batch and never repeats or loses a row.
 
 Readings are never dropped for lateness: the trusted stages only filter,
-and the pairing stage keeps every unmatched reading in its join state, so a
-pair forms even when its two readings arrive weeks apart. That state is
-partitioned by ``(owner, instant)`` across the shuffle partitions.
+and the pairing stage keeps every unmatched reading of a curated owner in
+its join state, so a pair forms even when its two readings arrive weeks
+apart. That state is partitioned by ``(owner, instant)`` across the shuffle
+partitions; tables a stage looks keys up in are fixed for the stream's life
+and computed once before it starts.
 """
 
 from __future__ import annotations
