@@ -14,7 +14,9 @@ two passes so that no task holds all readings of a heavy user:
    end. Interior local sessions are already whole sessions.
 
 Readings count every trusted row, repeats included; a reading is *paired*
-when the training table holds a row of the same person and instant.
+when the training table holds a row of the same person and instant. The
+per-hour pieces are computed once into the checkpoint folder, since both
+the boundary and the interior pieces are read from them.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from consentlake.functions.keys import lowered
 from consentlake.operators.filters import require_keys
-from consentlake.plans.zones import with_zones
+from consentlake.plans.zones import checkpointed, with_zones
 
 DEFAULT_GAP_MS = 1_000
 BUCKET_MS = 3_600_000
@@ -57,7 +59,7 @@ def session_coverage(
     pieces = local.groupBy("user", "_bucket", "_run").agg(
         F.min("t").alias("start"), F.max("t").alias("end"), F.sum("n").alias("n"), F.sum("paired").alias("paired")
     )
-    pieces = pieces.withColumn("_last", F.max("_run").over(Window.partitionBy("user", "_bucket")))
+    pieces = checkpointed(pieces.withColumn("_last", F.max("_run").over(Window.partitionBy("user", "_bucket"))))
     on_edge = (F.col("_run") == 1) | (F.col("_run") == F.col("_last"))
 
     boundary = pieces.where(on_edge)
