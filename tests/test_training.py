@@ -8,6 +8,7 @@ from consentlake.plans.training import train_step_detector
 
 
 def test_recovers_planted_relation(spark, scratch):
+    # Made-up readings whose distance follows a known linear rule plus noise.
     rng = random.Random(7)
     rows = []
     for i in range(3000):
