@@ -27,13 +27,20 @@ def main(argv: list[str] | None = None) -> None:
     build.add_argument("--root", required=True)
     build.add_argument("--database", required=True)
     build.add_argument("--landing-format", default="json")
+    build.add_argument("--hot-key-rows", type=int, default=None, help="rows per key above which a join salts it")
+    build.add_argument("--broadcast-bytes", type=int, default=None, help="size up to which a join's key side is broadcast")
     audit = sub.add_parser("audit", help="validate a built lakehouse")
     audit.add_argument("--database", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"consentlake-{args.command}").getOrCreate()
     if args.command == "build":
-        zones = build_lakehouse(spark, args.root, args.database, landing_format=args.landing_format)
+        options = {}
+        if args.hot_key_rows is not None:
+            options["hot_key_rows"] = args.hot_key_rows
+        if args.broadcast_bytes is not None:
+            options["broadcast_bytes"] = args.broadcast_bytes
+        zones = build_lakehouse(spark, args.root, args.database, landing_format=args.landing_format, **options)
         checks.zone_counts(zones).show(truncate=False)
     else:
         report = checks.validation_audit(stored_zones(spark, args.database))

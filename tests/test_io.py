@@ -109,7 +109,7 @@ def test_refresh_refuses_to_overwrite_landing(spark, scratch):
 def test_command_line_builds_and_audits(spark, scratch, capsys):
     root = f"{scratch}/lake"
     _landing(root, 7)
-    main(["build", "--root", root, "--database", "io_cli"])
+    main(["build", "--root", root, "--database", "io_cli", "--broadcast-bytes", "-1", "--hot-key-rows", "1"])
     main(["audit", "--database", "io_cli"])
     out = capsys.readouterr().out
     assert "machine_learning_curated_count" in out and "orphan_step_rows" in out
