@@ -24,7 +24,7 @@ from consentlake.operators.joins import (
     broadcast_budget,
     distinct_matching_rows,
     fits_broadcast,
-    hot_keys,
+    salt_buckets,
     keyed_join,
     measured_bytes,
     semi_join,
@@ -56,7 +56,7 @@ __all__ = [
     "semi_join_device",
     "time_aligned_join",
     "fits_broadcast",
-    "hot_keys",
+    "salt_buckets",
     "keyed_join",
     "measured_bytes",
     "semi_join",

@@ -3,15 +3,16 @@
 Nodes are *left* keys (e-mails) and *right* keys (device serials); every
 edge links one of each. Each left node's label starts as itself. A round
 
-1. gives every right node the smallest label among its left neighbours,
-2. gives every left node the smallest label among its right neighbours,
-3. jumps pointers: a label takes its own label's label, which halves the
-   length of label chains, so long chains converge in logarithmically many
-   rounds.
+1. gives every right node the smallest label among its left neighbours, and
+   every left node the smallest label among its right neighbours;
+2. also gives that label to the node which the left node's old label names,
+   so whole trees of labels are hooked onto smaller ones, not single nodes;
+3. follows every label one step, to its own label.
 
 Labels only decrease and always name a left node of the same component, so
 at the fixed point each left node is labelled with the smallest left node
-of its component. Rounds repeat until no label changes; each round's labels
+of its component. The number of rounds grows with the logarithm of a
+chain's length. Rounds repeat until no label changes; each round's labels
 are checkpointed to the reliable checkpoint folder, cutting the lineage.
 Every label lookup goes through the skew-aware join, since all nodes of a
 big component share one label.
@@ -25,63 +26,47 @@ from pyspark.sql import functions as F
 from consentlake.operators.joins import keyed_join
 from consentlake.session import ensure_checkpoint_dir
 
-DEFAULT_MAX_ROUNDS = 64
-
 
 def _reliable(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def bipartite_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS, **join_options) -> tuple[DataFrame, DataFrame]:
+def _smallest_neighbour(edges: DataFrame, labels: DataFrame, source: str, target: str, **join_options) -> DataFrame:
+    """The smallest label among each ``target`` node's ``source`` neighbours."""
+    named = labels.select(F.col("node").alias("_node"), F.col("label").alias("_label"))
+    return (
+        keyed_join(edges, named, [F.col(source)], [F.col("_node")], "inner", **join_options)
+        .groupBy(F.col(target).alias("node"))
+        .agg(F.min("_label").alias("label"))
+    )
+
+
+def bipartite_components(edges: DataFrame, **join_options) -> tuple[DataFrame, DataFrame]:
     """Label every node with the smallest left node of its component.
 
     ``edges`` has columns ``left`` and ``right`` (no NULLs). Returns
-    ``(left_labels, right_labels)`` with columns ``(node, label)``. Raises
-    if the labels have not settled after ``max_rounds`` rounds rather than
-    return a partial answer.
+    ``(left_labels, right_labels)`` with columns ``(node, label)``.
     """
     edges = _reliable(edges.select("left", "right").distinct())
     labels = _reliable(edges.select(F.col("left").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        right_labels = (
-            keyed_join(edges, labels, [F.col("left")], [F.col("node")], "inner", **join_options)
-            .groupBy(F.col("right").alias("node"))
-            .agg(F.min("label").alias("label"))
+    while True:
+        right_labels = _smallest_neighbour(edges, labels, "left", "right", **join_options)
+        spread = _smallest_neighbour(edges, right_labels, "right", "left", **join_options)
+        moved = _reliable(spread.join(labels.withColumnRenamed("label", "old"), "node"))
+        hooks = moved.groupBy(F.col("old").alias("node")).agg(F.min("label").alias("hook"))
+        hooked = _reliable(
+            moved.join(hooks, "node", "left").select("node", "old", F.least("label", "hook").alias("label"))
         )
-        spread = (
-            keyed_join(
-                edges,
-                right_labels.select(F.col("node").alias("_rnode"), F.col("label").alias("_rlabel")),
-                [F.col("right")],
-                [F.col("_rnode")],
-                "inner",
-                **join_options,
+        parents = hooked.select(F.col("node").alias("_node"), F.col("label").alias("_label"))
+        jumped = _reliable(
+            keyed_join(hooked, parents, [F.col("label")], [F.col("_node")], "inner", **join_options).select(
+                "node", "old", F.col("_label").alias("label")
             )
-            .groupBy(F.col("left").alias("node"))
-            .agg(F.min("_rlabel").alias("label"))
         )
-        parents = spread.select(F.col("node").alias("_pnode"), F.col("label").alias("_plabel"))
-        jumped = keyed_join(spread, parents, [F.col("label")], [F.col("_pnode")], "left", **join_options).select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_plabel"), F.col("label"))).alias("label")
-        )
-        updated = _reliable(jumped)
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), F.col("n.node") == F.col("o.node"))
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            final_right = (
-                keyed_join(edges, labels, [F.col("left")], [F.col("node")], "inner", **join_options)
-                .groupBy(F.col("right").alias("node"))
-                .agg(F.min("label").alias("label"))
-            )
-            return labels, final_right
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        labels = jumped.select("node", "label")
+        if jumped.where("label != old").isEmpty():
+            return labels, _smallest_neighbour(edges, labels, "left", "right", **join_options)
 
 
 def component_sizes(left_labels: DataFrame, right_labels: DataFrame, **join_options) -> DataFrame:

@@ -11,7 +11,9 @@ Readings are joined to customer keys. Two facts shape the plan:
   are found with an exact count per key (combined map-side, so the shuffle
   carries one row per key and partition) and their readings are spread over
   several salt buckets; the key-side rows of those keys are copied once per
-  bucket. Other keys join as usual. The result is the same bag of rows.
+  bucket. How many buckets a key needs is looked up by a hash of the key, in
+  a table of at most ``KEY_CLASSES`` rows however many keys are hot. Other
+  keys join as usual. The result is the same bag of rows.
 
 NULL keys never match. In an anti-join their rows are kept without taking
 part in the join, so they never pile up in one shuffle partition.
@@ -19,7 +21,6 @@ part in the join, so they never pile up in one shuffle partition.
 
 from __future__ import annotations
 
-import math
 import re
 from functools import reduce
 
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 from consentlake.session import ensure_checkpoint_dir
 
 DEFAULT_HOT_KEY_ROWS = 1_000_000
-DEFAULT_MAX_HOT_KEYS = 256
+KEY_CLASSES = 65_536
 ROW_OVERHEAD_BYTES = 32
 
 _SIZE = re.compile(r"^\s*(-?\d+)\s*([kmgt]?)i?b?\s*$", re.IGNORECASE)
@@ -80,26 +81,24 @@ def fits_broadcast(df: DataFrame, budget: int | None = None) -> bool:
     return measured_bytes(df) <= limit
 
 
-def hot_keys(
-    df: DataFrame,
-    key_cols: list[str],
-    hot_key_rows: int,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-) -> list[tuple]:
-    """Keys holding more than ``hot_key_rows`` rows, with their salt bucket count.
+def _key_class(key_cols: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(KEY_CLASSES)).cast("int")
 
-    At most ``max_hot_keys`` of the heaviest keys are returned, so the list
-    the driver holds is bounded; lighter hot keys still join correctly
-    through the ordinary shuffle.
+
+def salt_buckets(df: DataFrame, key_cols: list[str], hot_key_rows: int) -> DataFrame:
+    """``(_class, _buckets)``: the salt buckets of every key class that has a hot key.
+
+    A class holds the keys of one hash value. Its heaviest key decides, so
+    no bucket gets many more than ``hot_key_rows`` rows of any key; a light
+    key that shares the class is spread too, which changes no result.
     """
     counts = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_rows"))
-    heaviest = (
+    buckets = F.ceil(F.max("_rows") / F.lit(hot_key_rows)).cast("int")
+    return (
         counts.where(F.col("_rows") > F.lit(hot_key_rows))
-        .orderBy(F.col("_rows").desc())
-        .limit(max_hot_keys)
-        .collect()
+        .groupBy(_key_class(key_cols).alias("_class"))
+        .agg(buckets.alias("_buckets"))
     )
-    return [tuple(r[c] for c in key_cols) + (math.ceil(r["_rows"] / hot_key_rows),) for r in heaviest]
 
 
 def _materialized(side: DataFrame) -> DataFrame:
@@ -125,7 +124,6 @@ def keyed_join(
     *,
     broadcast_bytes: int | None = None,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Join ``left`` to ``right`` where every left key equals its right key.
 
@@ -159,8 +157,8 @@ def keyed_join(
     if fits_broadcast(side, broadcast_bytes):
         joined = keyed.join(F.broadcast(side), condition, how)
     else:
-        hot = hot_keys(keyed, lnames, hot_key_rows, max_hot_keys)
-        if hot:
+        hot = _materialized(salt_buckets(keyed, lnames, hot_key_rows))
+        if not hot.isEmpty():
             joined = _salted_join(keyed, side, lnames, rnames, left_cols, hot, how)
         else:
             joined = keyed.join(side, condition, how)
@@ -179,31 +177,29 @@ def _salted_join(
     lnames: list[str],
     rnames: list[str],
     left_cols: list[str],
-    hot: list[tuple],
+    hot: DataFrame,
     how: str,
 ) -> DataFrame:
-    """Shuffle join with the readings of hot keys spread over salt buckets."""
-    spark = keyed.sparkSession
-    hnames = [f"_hk{i}" for i in range(len(lnames))]
-    key_types = [keyed.schema[c].dataType for c in lnames]
-    hot_schema = T.StructType(
-        [T.StructField(h, t) for h, t in zip(hnames, key_types)] + [T.StructField("_buckets", T.IntegerType())]
-    )
-    hot_df = F.broadcast(spark.createDataFrame(hot, hot_schema))
+    """Shuffle join with the readings of hot keys spread over salt buckets.
 
-    row_hash = F.xxhash64(*[F.col(c) for c in left_cols])
+    A row's bucket depends on its values and its input partition: equal rows
+    delivered in different partitions are spread too, and a task that runs
+    again deals its rows out as before.
+    """
+    place = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in left_cols])
+    small = F.broadcast(hot)
     salted_left = (
-        keyed.join(hot_df, _and([F.col(l) == F.col(h) for l, h in zip(lnames, hnames)]), "left")
-        .withColumn(
-            "_ls",
-            F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_buckets")).cast("int")),
-        )
-        .drop(*hnames, "_buckets")
+        keyed.withColumn("_place", place)
+        .withColumn("_class", _key_class(lnames))
+        .join(small, "_class", "left")
+        .withColumn("_ls", F.pmod(F.col("_place"), F.coalesce(F.col("_buckets"), F.lit(1))).cast("int"))
+        .drop("_class", "_buckets", "_place")
     )
     salted_side = (
-        side.join(hot_df, _and([F.col(r) == F.col(h) for r, h in zip(rnames, hnames)]), "left")
+        side.withColumn("_class", _key_class(rnames))
+        .join(small, "_class", "left")
         .withColumn("_rs", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
-        .drop(*hnames, "_buckets")
+        .drop("_class", "_buckets")
     )
     condition = _and([F.col(lc) == F.col(rc) for lc, rc in zip(lnames, rnames)]) & (F.col("_ls") == F.col("_rs"))
     return salted_left.join(salted_side, condition, how)

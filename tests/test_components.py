@@ -45,6 +45,16 @@ def test_long_chain_and_small_clusters(spark):
     assert got == union_find(edges)
 
 
+def test_chain_whose_names_fall_towards_both_ends(spark):
+    # 300 people in a row; the largest names stand in the middle.
+    n = 300
+    names = [f"e{min(i, n - 1 - i):03d}{'b' if i >= n // 2 else 'a'}" for i in range(n)]
+    edges = [(names[i], f"s{j:03d}") for i in range(n) for j in (i - 1, i) if 0 <= j < n - 1]
+    labels, rights = bipartite_components(spark.createDataFrame(edges, "left string, right string"))
+    assert {r.label for r in labels.collect()} == {"e000a"}
+    assert labels.count() == n and rights.count() == n - 1
+
+
 def test_same_answer_when_labels_are_salted(spark):
     edges = [(f"e{i}", "hub") for i in range(30)] + [("e0", "s1"), ("z", "s2")]
     df = spark.createDataFrame(edges, "left string, right string")

@@ -8,7 +8,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from consentlake.operators.joins import broadcast_budget, fits_broadcast, hot_keys, keyed_join, measured_bytes
+from consentlake.operators.joins import broadcast_budget, fits_broadcast, keyed_join, measured_bytes, salt_buckets
 
 # Made-up readings: one hot key, NULL keys, repeated rows and keys that differ only in case.
 LEFT = (
@@ -49,10 +49,32 @@ def test_keyed_join_matches_brute_force(spark, how, path):
     assert collections.Counter(tuple(r) for r in out.collect()) == brute(how)
 
 
-def test_hot_keys_are_bounded(spark):
-    left = spark.createDataFrame(LEFT, "k string, v int")
-    hot = hot_keys(left.withColumn("_k", F.lower("k")), ["_k"], hot_key_rows=5, max_hot_keys=1)
-    assert hot == [("hot", 12)]
+def _rows_per_task(joined):
+    tasks = joined.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    return sorted(r["count"] for r in tasks)
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    # Made-up readings: 400 keys of 40 rows each, all of them hot.
+    left = spark.range(400 * 40, numPartitions=8).select((F.col("id") % 400).alias("k"), F.col("id").alias("v"))
+    right = spark.range(400).select(F.col("id").alias("rk"))
+    buckets = salt_buckets(left, ["k"], hot_key_rows=10).collect()
+    assert len(buckets) > 256 and {r["_buckets"] for r in buckets} == {4}
+    out = keyed_join(left, right, [F.col("k")], [F.col("rk")], "inner", broadcast_bytes=-1, hot_key_rows=10)
+    assert out.count() == 400 * 40 and out.distinct().count() == 400 * 40
+
+
+def test_identical_rows_of_a_hot_key_are_spread(spark):
+    left = spark.range(8000, numPartitions=8).select(F.lit("hot").alias("k"))
+    right = spark.createDataFrame([("hot",)], "rk string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = keyed_join(left, right, [F.col("k")], [F.col("rk")], "left_semi", broadcast_bytes=-1, hot_key_rows=100)
+        per_task = _rows_per_task(out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(per_task) == 8000
+    assert max(per_task) <= 5000
 
 
 def test_salted_plan_has_no_cartesian_product(spark):
