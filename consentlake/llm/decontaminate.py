@@ -13,7 +13,6 @@ bounded size, each searched against all documents.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterable
 
@@ -209,8 +208,3 @@ def covered_words():
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that repeat no benchmark passage, with all their columns."""
     return contamination(docs, benchmark, docs.columns).where(F.size("matches") == 0).select("row.*")
-
-
-def digest(items: Iterable[str]) -> str:
-    """The digest under which a report names a set of items."""
-    return hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
