@@ -36,7 +36,7 @@ SENSITIVE_HINTS = (b"passw", b"secret", b"token", b"credential", b"private", b"a
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~!@#$%^&*-]{12,512}")
 REACH = 48
 AROUND = 512
-NOVELTY = 0.8
+NOVELTY = 0.95
 
 Span = tuple[int, int, str]
 
