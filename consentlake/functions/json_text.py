@@ -2,17 +2,10 @@
 
 A landing line is *blank* when it holds only white space. It is *one object*
 when its text, ignoring surrounding white space, is exactly one complete
-JSON object. Spark's JSON parsers stop after the first value and ignore what
-follows, so the check parses the line inside two different wrappers:
-
-* ``[line]`` must be an array of exactly one element, and that element an
-  object. Any trailing text other than ``]...`` breaks the array.
-* ``{"k":line}`` must parse as well. Trailing text that starts with ``]``
-  breaks this wrapper.
-
-Text after the first object can satisfy at most one of the two wrappers, so
-only a line that is a single object passes both. Duplicate keys inside one
-object are rejected by Spark's variant parser; such lines count as unreadable.
+JSON object; a key may occur twice in it. Spark's JSON parsers stop after the
+first value and ignore what follows, so the check parses the line inside two
+different wrappers, ``[line]`` and ``{"k":line}``. Text after the first object
+can satisfy at most one of them, so only a single object passes both.
 """
 
 from __future__ import annotations
@@ -42,6 +35,16 @@ def is_blank_line(line: Column | str) -> Column:
     return _col(line).rlike(r"^\s*$")
 
 
+def trimmed(line: Column | str) -> Column:
+    """The line without the white space around it, of every kind that makes a line blank."""
+    return F.btrim(_col(line), F.lit(" \t\n\x0b\f\r"))
+
+
+def is_complete(line: Column | str) -> Column:
+    """Whether the line starts with one complete JSON value; what follows it is ignored."""
+    return F.get_json_object(_col(line), "$").isNotNull()
+
+
 def parse_variant(line: Column | str) -> Column:
     """The line as a one-element VARIANT array ``[line]``; NULL if not JSON."""
     return F.try_parse_json(F.concat(F.lit("["), _col(line), F.lit("]")))
@@ -49,14 +52,12 @@ def parse_variant(line: Column | str) -> Column:
 
 def is_single_object(line: Column | str) -> Column:
     """Exactly one complete JSON object, surrounding white space ignored."""
-    wrapped = parse_variant(line)
-    keyed = F.try_parse_json(F.concat(F.lit('{"k":'), _col(line), F.lit("}")))
-    elements = F.size(wrapped.try_cast(T.ArrayType(T.VariantType())))
-    first_kind = F.schema_of_variant(F.variant_get(wrapped, "$[0]", "variant"))
-    return F.coalesce(
-        keyed.isNotNull() & (elements == 1) & first_kind.startswith("OBJECT"),
-        F.lit(False),
-    )
+    text = trimmed(line)
+    in_array = F.concat(F.lit("["), text, F.lit("]"))
+    in_object = F.concat(F.lit('{"k":'), text, F.lit("}"))
+    # The map's parser is strict about quotes and control characters, which the others let pass.
+    strict = F.from_json(text, "map<string,string>", STRICT_JSON_OPTIONS).isNotNull()
+    return F.coalesce(text.startswith("{") & is_complete(in_array) & is_complete(in_object) & strict, F.lit(False))
 
 
 def object_field(wrapped: Column, key: str) -> Column:
@@ -101,7 +102,8 @@ def first_object(line: Column | str, schema: T.StructType) -> Column:
     Keys match exactly; unknown keys are ignored; a value of the wrong kind
     becomes NULL while the other fields survive, for text fields as for
     numbers (a JSON number in a text field is not text); a line that does
-    not start with a complete object yields a struct of NULLs. The line is
+    not start with a complete object yields a struct of NULLs, however much
+    of the object could be read. The line is
     parsed once: text fields are read as VARIANT so that their JSON kind can
     be checked.
     """
@@ -111,7 +113,7 @@ def first_object(line: Column | str, schema: T.StructType) -> Column:
             for f in schema.fields
         ]
     )
-    parsed = F.from_json(_col(line), read_as, STRICT_JSON_OPTIONS)
+    parsed = F.from_json(F.when(is_complete(line), _col(line)), read_as, STRICT_JSON_OPTIONS)
     fields = []
     for f in schema.fields:
         value = parsed[f.name]

@@ -71,7 +71,7 @@ def landing_workspace(spark: SparkSession, folder: str, purpose: str) -> Workspa
     """A fresh workspace whose landing tables are declared over the folder's files."""
     ws = Workspace.fresh(spark, purpose)
     paths = {spec.name: table_path(folder, spec.name) for spec in schemas.LANDING_TABLES}
-    refuse_overlapping_targets(ws.root, paths)
+    refuse_overlapping_targets(spark, ws.root, paths)
     register_landing_tables(spark, ws.database, paths, fmt="parquet")
     return ws
 

@@ -158,9 +158,10 @@ def preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_over_frames(spark: SparkSession, folder: str) -> DataFrame:
-    """The training table computed by SQL over frames bound to names."""
-    z = _zones(spark, folder)
-    return sql_plans.sql_over_frames(spark, sql_plans.MACHINE_LEARNING_CURATED_QUERY, dict(z.items()))
+    """Readings and people per day, by SQL over frames bound to names."""
+    z = jobs.computed_zones(spark, folder, "customer_curated")
+    frames = {"accelerometer_trusted": z.accelerometer_trusted, "customer_curated": z.customer_curated}
+    return sql_plans.sql_over_frames(spark, sql_plans.DAILY_ACTIVITY_QUERY, frames)
 
 
 # Reference SQL for DuckDB over the landing tables.
@@ -183,14 +184,6 @@ WHERE shareWithResearchAsOfDate IS NULL OR CAST(shareWithResearchAsOfDate AS VAR
 REQUIRE_KEYS_SQL = 'SELECT "user", "timestamp", x, y, z FROM accelerometer_landing WHERE "user" IS NOT NULL AND "timestamp" IS NOT NULL'
 PROJECT_RENAME_SQL = 'SELECT "user" AS email, "timestamp" AS instant, x FROM accelerometer_landing'
 NORMALIZE_KEYS_SQL = f"SELECT {_CUSTOMER_COLUMNS}, lower(email) AS email_key, lower(serialNumber) AS serial_key FROM customer_landing"
-BRIDGE_JOIN_SQL = zones.with_zones(
-    "SELECT s.serial_l, s.sensorreadingtime, s.distancefromobject, o.email_l FROM ml_steps s JOIN ml_owners o ON o.serial_l = s.serial_l"
-)
-ANTI_JOIN_ORPHANS_SQL = zones.with_zones(
-    """
-SELECT s.sensorReadingTime, s.serialNumber, s.distanceFromObject FROM step_trainer_landing s
-WHERE NOT EXISTS (SELECT 1 FROM customer_curated c WHERE lower(c.serialnumber) = lower(s.serialNumber))
-"""
-)
+
 ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS customer_landing_count FROM customer_landing"
 DISTINCT_ROWS_SQL = 'SELECT DISTINCT "user", "timestamp", x, y, z FROM accelerometer_landing'

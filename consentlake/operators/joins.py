@@ -258,6 +258,16 @@ def time_aligned_join(left: DataFrame, right: DataFrame, identity: tuple[str, st
     return left.join(right, condition, "inner")
 
 
+def unmatched_in_time(left: DataFrame, right: DataFrame, left_keys: list[Column], right_keys: list[Column]) -> DataFrame:
+    """Left rows for whose identity and instant no right row exists; NULL keys never match.
+
+    Such keys are nearly unique, so there is nothing to measure or to salt.
+    """
+    names = [f"_k{i}" for i in range(len(right_keys))]
+    keys = right.select(*[k.alias(n) for k, n in zip(right_keys, names)])
+    return left.join(keys, _and([k == F.col(n) for k, n in zip(left_keys, names)]), "left_anti")
+
+
 def anti_join_orphans(child: DataFrame, parent: DataFrame, child_key: Column, parent_key: Column, **options) -> DataFrame:
     """Child rows whose key no parent row has; a NULL child key is an orphan."""
     return keyed_join(child, parent, [child_key], [parent_key], "left_anti", **options)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from consentlake.functions.keys import lowered
 from consentlake.operators.joins import keyed_join
-from consentlake.plans.zones import CONSENT_COLUMN, with_zones
+from consentlake.plans.zones import CONSENT_COLUMN
 
 DAY_MS = 86_400_000
 
@@ -43,7 +43,7 @@ def consent_versions(customer: DataFrame) -> DataFrame:
 def version_lookup(versions: DataFrame, reading_days: DataFrame) -> DataFrame:
     """Per person and reading day: the version in force at the day's start and the day's own versions."""
     day_starts = reading_days.select(
-        "_email", (F.col("_day") * F.lit(DAY_MS)).alias("_t"), F.lit(1).alias("_kind"), "_day"
+        "_email", F.coalesce(F.try_multiply("_day", F.lit(DAY_MS).cast("long")), F.lit(-(2**63))).alias("_t"), F.lit(1).alias("_kind"), "_day"
     ).withColumn("_from", F.lit(None).cast("long"))
     marks = versions.select(
         F.col("email").alias("_email"),
@@ -110,11 +110,11 @@ def consent_timeline(customer: DataFrame, accelerometer_trusted: DataFrame, **jo
     )
 
 
-# Reference SQL for DuckDB over the landing tables (see zones.ZONE_CTES):
+# Reference SQL for DuckDB; landing and derived tables are views under their own names:
 # the same timeline with readings counted by a range join.
-CONSENT_TIMELINE_SQL = with_zones(
+CONSENT_TIMELINE_SQL = (
     """
-, versions AS (
+WITH versions AS (
   SELECT lower(email) AS email, lastUpdateDate AS effective_from,
          bool_or(shareWithResearchAsOfDate IS NOT NULL) AS consents
   FROM customer_landing WHERE email IS NOT NULL AND lastUpdateDate IS NOT NULL GROUP BY 1, 2),

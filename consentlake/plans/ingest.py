@@ -25,8 +25,8 @@ from consentlake.functions.json_text import (
 from consentlake.operators.aggregates import flag_count
 from consentlake.plans.checks import ZONE_COUNTS_SELECT, zone_counts
 from consentlake.plans.lakehouse import build_lakehouse
-from consentlake.plans.zones import ZONE_CTES
 from consentlake.sources.catalog import ensure_database, register_external_table
+from consentlake.session import ensure_checkpoint_dir
 from consentlake.sources.landing import lines_of_feed, lower_names, scan_feed_lines, sink_landing_json
 
 LINE_COLUMNS = ["line_id", "feed", "file_name", "line_no"]
@@ -49,9 +49,9 @@ def corrupt_lines(lines: DataFrame) -> DataFrame:
     return bad.select(*LINE_COLUMNS)
 
 
-def typed_objects(lines: DataFrame, feed: str) -> DataFrame:
-    """Typed landing rows of one feed from its lines that are exactly one object."""
-    good = lines_of_feed(lines, feed).where(~is_blank_line("line") & is_single_object("line"))
+def typed_objects(classified: DataFrame, feed: str) -> DataFrame:
+    """Typed landing rows of one feed from its classified lines that are exactly one object."""
+    good = lines_of_feed(classified, feed).where(F.col("line_kind") == "object")
     return lower_names(good.select(first_object("line", schemas.LANDING_SCHEMAS[feed]).alias("_row")).select("_row.*"))
 
 
@@ -79,11 +79,11 @@ def type_mismatches(lines: DataFrame) -> DataFrame:
     return wide.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (feed, column_name, mismatches, missing)")
 
 
-def line_counts(lines: DataFrame) -> DataFrame:
-    """Per feed: all lines and blank lines (no JSON parsing needed)."""
-    return lines.groupBy("feed").agg(
+def line_counts(classified: DataFrame) -> DataFrame:
+    """Per feed: all lines and blank lines."""
+    return classified.groupBy("feed").agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
-        flag_count(is_blank_line("line")).alias("blank"),
+        flag_count(F.col("line_kind") == "blank").alias("blank"),
     )
 
 
@@ -103,21 +103,23 @@ def ingest_with_quarantine(lines: DataFrame, root: str, database: str) -> DataFr
     """
     spark = lines.sparkSession
     ensure_database(spark, database, f"{root.rstrip('/')}/_catalog")
+    ensure_checkpoint_dir(spark)
+    classified = classify_lines(lines.select(*LINE_COLUMNS, "line")).checkpoint()  # every line is tested once
     loaded_parts = []
     for spec in schemas.LANDING_TABLES:
         feed = spec.entity
-        sink_landing_json(typed_objects(lines, feed), spec.path(root), feed)
+        sink_landing_json(typed_objects(classified, feed), spec.path(root), feed)
         register_external_table(spark, database, spec.name, schemas.LANDING_SCHEMAS[feed], spec.path(root), "json")
         written = spark.read.schema(schemas.LANDING_SCHEMAS[feed]).json(spec.path(root))
         loaded_parts.append(written.agg(F.count(F.lit(1)).cast("long").alias("loaded")).select(F.lit(feed).alias("feed"), "loaded"))
     quarantine_path = f"{root.rstrip('/')}/quarantine"
-    bad = lines.where(~is_blank_line("line") & ~is_single_object("line")).select(*LINE_COLUMNS, "line")
+    bad = classified.where(F.col("line_kind") == "corrupt").select(*LINE_COLUMNS, "line")
     bad.write.mode("overwrite").option("compression", "snappy").parquet(quarantine_path)
     stored_bad = spark.read.schema(bad.schema).parquet(quarantine_path)
     register_external_table(spark, database, QUARANTINE_TABLE, bad.schema, quarantine_path, "parquet")
     quarantined = stored_bad.groupBy("feed").agg(F.count(F.lit(1)).cast("long").alias("quarantined"))
     loaded = loaded_parts[0].unionByName(loaded_parts[1]).unionByName(loaded_parts[2])
-    return _feed_report(_feeds_frame(spark), line_counts(lines), loaded, quarantined)
+    return _feed_report(_feeds_frame(spark), line_counts(classified), loaded, quarantined)
 
 
 def _feed_report(feeds: DataFrame, counts: DataFrame, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
@@ -240,11 +242,3 @@ FROM (SELECT CASE WHEN json_valid({first}) THEN {first} END AS o
 SCAN_CUSTOMER_LANDING_SQL = _scan_sql(schemas.CUSTOMER)
 SCAN_ACCELEROMETER_LANDING_SQL = _scan_sql(schemas.ACCELEROMETER)
 SCAN_STEP_TRAINER_LANDING_SQL = _scan_sql(schemas.STEP_TRAINER)
-
-BUILD_LAKEHOUSE_FROM_LINES_SQL = f"""
-WITH customer_landing AS ({SCAN_CUSTOMER_LANDING_SQL}),
-accelerometer_landing AS ({SCAN_ACCELEROMETER_LANDING_SQL}),
-step_trainer_landing AS ({SCAN_STEP_TRAINER_LANDING_SQL}),
-{ZONE_CTES}
-{ZONE_COUNTS_SELECT}
-"""

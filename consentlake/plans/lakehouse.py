@@ -84,19 +84,51 @@ def _inside(path: str, folder: str) -> bool:
     return a.startswith(b)
 
 
-def refuse_overlapping_targets(root: str, landing: Mapping[str, str]) -> None:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as its file system names it, so that two spellings of one folder are equal."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+
+
+def refuse_overlapping_targets(spark: SparkSession, root: str, landing: Mapping[str, str]) -> None:
     """Stop before a refresh could overwrite landing data.
 
     A refresh replaces everything in a derived table's folder, so no landing
     folder may lie inside one, and no derived table inside a landing folder.
     """
     for spec in schemas.DERIVED_TABLES:
-        target = spec.path(root)
-        for name, source in landing.items():
+        target = qualified(spark, spec.path(root))
+        for name, path in landing.items():
+            source = qualified(spark, path)
             if _inside(source, target) or _inside(target, source):
                 raise ValueError(f"{spec.name} at {target} overlaps landing table {name} at {source}")
 
 
+def refuse_other_landing(spark: SparkSession, database: str, landing: Mapping[str, str]) -> None:
+    """Stop if the database declares a landing table over another folder than the one given."""
+    for name, path in landing.items():
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            details = spark.sql(f"DESCRIBE TABLE EXTENDED {database}.{name}").where("col_name = 'Location'").first()
+            if details and qualified(spark, details["data_type"]) != qualified(spark, path):
+                raise ValueError(f"{database}.{name} is declared over {details['data_type']}, not {path}")
+
+
+def declare_stored_tables(spark: SparkSession, database: str, root: str, landing_format: str = "json") -> None:
+    """Declare the landing tables and every derived table already written under ``root``.
+
+    A catalog that ends with its application finds the lakehouse again this way.
+    """
+    ensure_database(spark, database, f"{root.rstrip('/')}/_catalog")
+    paths = landing_paths(root)
+    refuse_other_landing(spark, database, paths)
+    register_landing_tables(spark, database, paths, landing_format)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for spec in schemas.DERIVED_TABLES:
+        folder = jvm.org.apache.hadoop.fs.Path(spec.path(root))
+        if folder.getFileSystem(conf).exists(folder):
+            register_external_table(spark, database, spec.name, schemas.stored_schema(spec.name), spec.path(root), spec.fmt)
+
+
 def landing_paths(root: str) -> dict[str, str]:
     """Default landing folders under a lakehouse root."""
     return {spec.name: spec.path(root) for spec in schemas.LANDING_TABLES}
@@ -151,8 +183,9 @@ def build_lakehouse(
     names to folders and defaults to ``<root>/<entity>/landing``.
     """
     paths = landing or landing_paths(root)
-    refuse_overlapping_targets(root, paths)
+    refuse_overlapping_targets(spark, root, paths)
     ensure_database(spark, database, f"{root.rstrip('/')}/_catalog")
+    refuse_other_landing(spark, database, paths)
     register_landing_tables(spark, database, paths, landing_format)
     for spec in schemas.DERIVED_TABLES:
         refresh_stage(spark, database, root, spec.name, **join_options)

@@ -15,14 +15,13 @@ from consentlake import schemas
 from consentlake.functions.keys import lowered, written_blank
 from consentlake.operators.aggregates import flag_count
 from consentlake.operators.components import bipartite_components, component_sizes
-from consentlake.operators.joins import anti_join, keyed_join
+from consentlake.operators.joins import anti_join, keyed_join, unmatched_in_time
 from consentlake.plans.zones import (
     CONSENT_COLUMN,
     Zones,
     aligned_phone_readings,
     aligned_step_readings,
     device_owners,
-    with_zones,
 )
 
 # Which key columns each table carries: (e-mail column, serial column).
@@ -275,26 +274,13 @@ def unpaired_readings(
     step_trainer_trusted: DataFrame,
     accelerometer_trusted: DataFrame,
     machine_learning_curated: DataFrame,
-    **join_options,
 ) -> DataFrame:
     """Trusted readings of either sensor that reach no training row."""
     st, at, ml = step_trainer_trusted, accelerometer_trusted, machine_learning_curated
-    step_left = keyed_join(
-        st,
-        ml,
-        [lowered(st["serialnumber"]), st["sensorreadingtime"]],
-        [F.col("serialnumber"), F.col("sensorreadingtime")],
-        "left_anti",
-        **join_options,
-    )
-    phone_left = keyed_join(
-        at,
-        ml,
-        [lowered(at["user"]), at["timestamp"]],
-        [F.col("user"), F.col("timestamp")],
-        "left_anti",
-        **join_options,
+    step_left = unmatched_in_time(
+        st, ml, [lowered(st["serialnumber"]), st["sensorreadingtime"]], [ml["serialnumber"], ml["sensorreadingtime"]]
     )
+    phone_left = unmatched_in_time(at, ml, [lowered(at["user"]), at["timestamp"]], [ml["user"], ml["timestamp"]])
     return step_left.agg(F.count(F.lit(1)).cast("long").alias("unpaired_rows")).select(
         F.lit("step_trainer_trusted").alias("table_name"), "unpaired_rows"
     ).unionByName(
@@ -329,7 +315,7 @@ def alignment_near_misses(
         "sensorreadingtime",
         "_owner",
         F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_offset"),
-    ).withColumn("_probe", F.col("sensorreadingtime") + F.col("_offset"))
+    ).withColumn("_probe", F.try_add("sensorreadingtime", F.col("_offset").cast("long")))
     phone = aligned_phone_readings(accelerometer_trusted).select("user", "timestamp").distinct()
     hits = probes.join(phone, (F.col("_owner") == F.col("user")) & (F.col("_probe") == F.col("timestamp")), "inner")
     best = hits.groupBy("serialnumber", "sensorreadingtime").agg(
@@ -362,7 +348,7 @@ def device_owner_components(customer: DataFrame, **join_options) -> DataFrame:
     )
 
 
-# Reference SQL for DuckDB over the landing tables (see zones.ZONE_CTES).
+# Reference SQL for DuckDB; landing and derived tables are views under their own names.
 
 DEVICE_OWNER_COMPONENTS_SQL = """
 WITH RECURSIVE edges AS (
@@ -408,7 +394,7 @@ def _distinct_people_sql() -> str:
         e = f'CAST(count(DISTINCT lower("{email_col}")) AS BIGINT)' if email_col else "CAST(NULL AS BIGINT)"
         s = f'CAST(count(DISTINCT lower("{serial_col}")) AS BIGINT)' if serial_col else "CAST(NULL AS BIGINT)"
         parts.append(f"SELECT '{table}' AS table_name, {e} AS distinct_emails, {s} AS distinct_serials FROM {table}")
-    return with_zones("\nUNION ALL\n".join(parts))
+    return ("\nUNION ALL\n".join(parts))
 
 
 DISTINCT_PEOPLE_PER_ZONE_SQL = _distinct_people_sql()
@@ -427,7 +413,7 @@ SELECT 'step_trainer_landing', CAST(count(*) AS BIGINT),
 FROM step_trainer_landing
 """
 
-CURATED_CUSTOMERS_WITHOUT_DEVICE_SQL = with_zones(
+CURATED_CUSTOMERS_WITHOUT_DEVICE_SQL = (
     """
 SELECT CAST(count(*) AS BIGINT) AS curated_rows,
        CAST(count(*) FILTER (WHERE serialnumber IS NULL) AS BIGINT) AS null_serial_rows,
@@ -446,9 +432,9 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM accelerometer_landing WHERE "user"
        (SELECT CAST(count(DISTINCT lower("user")) AS BIGINT) FROM unmatched) AS unmatched_users
 """
 
-READINGS_BEFORE_CONSENT_SQL = with_zones(
+READINGS_BEFORE_CONSENT_SQL = (
     """
-, first_consent AS (
+WITH first_consent AS (
   SELECT lower(email) AS email_l, min(sharewithresearchasofdate) AS first_at
   FROM customer_trusted WHERE email IS NOT NULL GROUP BY 1)
 SELECT CAST(count(*) AS BIGINT) AS readings,
@@ -457,7 +443,7 @@ FROM accelerometer_trusted a LEFT JOIN first_consent f ON f.email_l = lower(a."u
 """
 )
 
-SHARED_DEVICES_SQL = with_zones(
+SHARED_DEVICES_SQL = (
     """
 SELECT lower(serialnumber) AS serialnumber, CAST(count(DISTINCT lower(email)) AS BIGINT) AS owners
 FROM customer_curated
@@ -489,9 +475,9 @@ GROUP BY 1
 HAVING count(*) >= 2
 """
 
-WITHDRAWN_CONSENT_RESIDUE_SQL = with_zones(
+WITHDRAWN_CONSENT_RESIDUE_SQL = (
     """
-, people AS (
+WITH people AS (
   SELECT lower(email) AS email_l,
          max(lastUpdateDate) AS latest_at,
          count(*) FILTER (WHERE shareWithResearchAsOfDate IS NOT NULL) AS consenting_rows
@@ -509,7 +495,7 @@ WHERE p.latest_at IS NOT NULL AND l.latest_consenting = 0 AND p.consenting_rows
 """
 )
 
-ML_ROWS_PER_PERSON_SQL = with_zones(
+ML_ROWS_PER_PERSON_SQL = (
     """
 SELECT "user", CAST(count(*) AS BIGINT) AS rows,
        CAST(count(DISTINCT "timestamp") AS BIGINT) AS distinct_instants,
@@ -518,9 +504,9 @@ FROM machine_learning_curated GROUP BY 1
 """
 )
 
-ML_ROW_MULTIPLICITY_SQL = with_zones(
+ML_ROW_MULTIPLICITY_SQL = (
     """
-, copies AS (SELECT *, count(*) AS n FROM machine_learning_curated GROUP BY ALL)
+WITH copies AS (SELECT *, count(*) AS n FROM machine_learning_curated GROUP BY ALL)
 SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_rows,
        CAST(coalesce(max(n), 0) AS BIGINT) AS max_copies,
        CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS repeated_rows
@@ -528,7 +514,7 @@ FROM copies
 """
 )
 
-UNPAIRED_READINGS_SQL = with_zones(
+UNPAIRED_READINGS_SQL = (
     """
 SELECT 'step_trainer_trusted' AS table_name, CAST(count(*) AS BIGINT) AS unpaired_rows
 FROM step_trainer_trusted s
@@ -541,20 +527,3 @@ WHERE NOT EXISTS (SELECT 1 FROM machine_learning_curated m
                   WHERE m."user" = lower(a."user") AND m."timestamp" = a."timestamp")
 """
 )
-
-ALIGNMENT_NEAR_MISSES_SQL = with_zones(
-    """
-, classified AS (
-  SELECT s.serial_l, s.sensorreadingtime,
-         EXISTS (SELECT 1 FROM ml_owners o JOIN ml_phone p ON p.email_l = o.email_l
-                 WHERE o.serial_l = s.serial_l AND p."timestamp" = s.sensorreadingtime) AS exact,
-         EXISTS (SELECT 1 FROM ml_owners o JOIN ml_phone p ON p.email_l = o.email_l
-                 WHERE o.serial_l = s.serial_l
-                   AND (p."timestamp" = s.sensorreadingtime - 1 OR p."timestamp" = s.sensorreadingtime + 1)) AS near
-  FROM ml_steps s)
-SELECT CAST(count(*) FILTER (WHERE exact) AS BIGINT) AS exact,
-       CAST(count(*) FILTER (WHERE NOT exact AND near) AS BIGINT) AS off_by_one,
-       CAST(count(*) FILTER (WHERE NOT exact AND NOT near) AS BIGINT) AS unaligned
-FROM classified
-"""
-)

@@ -21,21 +21,26 @@ the boundary and the interior pieces are read from them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from consentlake.functions.keys import lowered
 from consentlake.operators.filters import require_keys
-from consentlake.plans.zones import checkpointed, with_zones
+from consentlake.plans.zones import checkpointed
 
 DEFAULT_GAP_MS = 1_000
 BUCKET_MS = 3_600_000
 
 
+def _close(start: Column, end: Column, gap_ms: int) -> Column:
+    """Whether ``start`` is at most the gap after ``end``; instants too far apart to subtract are not."""
+    return F.coalesce(F.try_subtract(start, end) <= F.lit(gap_ms), F.lit(False))
+
+
 def _runs(df: DataFrame, partition: list[str], start: str, end: str, gap_ms: int) -> DataFrame:
     """Number runs within each partition: a run breaks where ``start`` exceeds the previous ``end`` by more than the gap."""
     order = Window.partitionBy(*partition).orderBy(start)
-    breaks = F.coalesce(F.col(start) - F.lag(end).over(order) > F.lit(gap_ms), F.lit(True))
+    breaks = ~_close(F.col(start), F.lag(end).over(order), gap_ms)
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.withColumn("_run", F.sum(breaks.cast("int")).over(running))
 
@@ -64,7 +69,7 @@ def session_coverage(
 
     boundary = pieces.where(on_edge)
     order = Window.partitionBy("user").orderBy("_bucket", "_run")
-    continues = (F.col("_run") == 1) & (F.col("start") - F.lag("end").over(order) <= F.lit(gap_ms))
+    continues = (F.col("_run") == 1) & _close(F.col("start"), F.lag("end").over(order), gap_ms)
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     grouped = boundary.withColumn("_session", F.sum((~F.coalesce(continues, F.lit(False))).cast("int")).over(running))
     crossing = grouped.groupBy("user", "_session").agg(
@@ -93,10 +98,10 @@ def session_coverage(
     )
 
 
-# Reference SQL for DuckDB over the landing tables (see zones.ZONE_CTES):
+# Reference SQL for DuckDB; landing and derived tables are views under their own names:
 # gaps and islands over each person's distinct instants in one pass.
 SESSION_COVERAGE_SQL_TEMPLATE = """
-, instants AS (
+WITH instants AS (
   SELECT lower("user") AS u, "timestamp" AS t, count(*) AS n
   FROM accelerometer_trusted WHERE "user" IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1, 2),
 marked AS (
@@ -113,4 +118,4 @@ SELECT u AS "user", min(t) AS session_start, max(t) AS session_end, CAST(sum(n)
 FROM numbered GROUP BY u, run
 """
 
-SESSION_COVERAGE_SQL = with_zones(SESSION_COVERAGE_SQL_TEMPLATE.format(gap=DEFAULT_GAP_MS))
+SESSION_COVERAGE_SQL = (SESSION_COVERAGE_SQL_TEMPLATE.format(gap=DEFAULT_GAP_MS))

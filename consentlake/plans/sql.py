@@ -17,35 +17,15 @@ def sql_over_frames(spark: SparkSession, query: str, frames: Mapping[str, DataFr
     return spark.sql(query, **frames)
 
 
-# The training table written as SQL over bound frames, as the pipeline's
-# original jobs expressed it; equal to ``zones.machine_learning_curated``.
-MACHINE_LEARNING_CURATED_QUERY = """
-WITH owners AS (
-  SELECT lower(email) AS email_l, lower(serialnumber) AS serial_l
-  FROM {customer_curated}
-  WHERE email IS NOT NULL AND serialnumber IS NOT NULL
-),
-steps AS (
-  SELECT lower(serialnumber) AS serial_l, sensorreadingtime, distancefromobject
-  FROM {step_trainer_trusted}
-  WHERE serialnumber IS NOT NULL AND sensorreadingtime IS NOT NULL
-),
-phone AS (
-  SELECT lower(a.`user`) AS email_l, a.`timestamp`, a.x, a.y, a.z
-  FROM {accelerometer_trusted} a
-  WHERE a.`user` IS NOT NULL AND a.`timestamp` IS NOT NULL
-)
-SELECT phone.email_l AS `user`, phone.`timestamp`, phone.x, phone.y, phone.z,
-       steps.serial_l AS serialnumber, steps.sensorreadingtime, steps.distancefromobject
-FROM steps
-JOIN owners ON steps.serial_l = owners.serial_l
-JOIN phone ON phone.email_l = owners.email_l AND phone.`timestamp` = steps.sensorreadingtime
-"""
-
-# The trusted phone readings as a correlated EXISTS over bound frames.
-ACCELEROMETER_TRUSTED_QUERY = """
-SELECT a.`user`, a.`timestamp`, a.x, a.y, a.z
-FROM {accelerometer_landing} a
-WHERE a.`user` IS NOT NULL AND a.`timestamp` IS NOT NULL
-  AND EXISTS (SELECT 1 FROM {customer_trusted} c WHERE lower(c.email) = lower(a.`user`))
+# How many people were active on each day (UTC), how many readings they sent,
+# and how many of them own a device.
+DAILY_ACTIVITY_QUERY = """
+SELECT date(timestamp_millis(r.`timestamp`)) AS day,
+       count(*) AS readings,
+       count(DISTINCT lower(r.`user`)) AS people,
+       count(DISTINCT d.person) AS people_with_device
+FROM {accelerometer_trusted} r
+LEFT JOIN (SELECT DISTINCT lower(email) AS person FROM {customer_curated} WHERE serialnumber > '') d
+  ON d.person = lower(r.`user`)
+GROUP BY 1
 """

@@ -33,7 +33,7 @@ HOLDOUT_BUCKETS = 5
 class TrainedModel:
     """The fitted pipeline and its evaluation on held-out rows."""
 
-    model: PipelineModel
+    model: PipelineModel | None
     metrics: DataFrame
 
 
@@ -42,7 +42,7 @@ def step_features(training_table: DataFrame) -> DataFrame:
     rows = training_table.distinct().where(F.col(LABEL).isNotNull())
     magnitude = F.sqrt(F.col("x") * F.col("x") + F.col("y") * F.col("y") + F.col("z") * F.col("z"))
     return rows.withColumn("magnitude", magnitude).withColumn(
-        "_holdout", F.pmod(F.xxhash64(*[F.col(c) for c in training_table.columns]), F.lit(HOLDOUT_BUCKETS)) == 0
+        "_holdout", F.pmod(F.xxhash64(F.lower("user")), F.lit(HOLDOUT_BUCKETS)) == 0
     )
 
 
@@ -58,17 +58,26 @@ def step_detector_pipeline(reg_param: float = 0.01) -> Pipeline:
 
 
 def train_step_detector(training_table: DataFrame, model_path: str | None = None, reg_param: float = 0.01) -> TrainedModel:
-    """Fit on four fifths of the rows, evaluate on the rest against a mean predictor.
+    """Fit on about four fifths of the people, evaluate on the others against a mean predictor.
 
     Metrics, as ``(metric, value)`` rows: training and held-out row counts,
     held-out RMSE, MAE and R² of the model, and the held-out RMSE of always
-    predicting the training mean. The model is saved to ``model_path`` when
+    predicting the training mean. A metric that lacks rows to be computed from
+    is NULL, and without training rows there is no model. The model is saved to ``model_path`` when
     given.
     """
     data = step_features(training_table)
     usable = data.dropna(subset=FEATURES)
     train = usable.where(~F.col("_holdout"))
     test = usable.where(F.col("_holdout"))
+    counts = usable.agg(
+        F.count_if(~F.col("_holdout")).alias("train_rows"), F.count_if(F.col("_holdout")).alias("test_rows")
+    ).first()
+    values = [("train_rows", float(counts["train_rows"])), ("test_rows", float(counts["test_rows"]))]
+    schema = "metric string, value double"
+    if not counts["train_rows"]:
+        values += [(name, None) for name in ("test_rmse", "test_mae", "test_r2", "baseline_rmse")]
+        return TrainedModel(None, training_table.sparkSession.createDataFrame(values, schema))
     model = step_detector_pipeline(reg_param).fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
@@ -76,16 +85,9 @@ def train_step_detector(training_table: DataFrame, model_path: str | None = None
     evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction")
     mean_label = train.agg(F.avg(LABEL)).first()[0]
     baseline = test.select(F.sqrt(F.avg(F.pow(F.col(LABEL) - F.lit(mean_label or 0.0), 2))).alias("rmse")).first()["rmse"]
-    counts = usable.agg(
-        F.count_if(~F.col("_holdout")).alias("train_rows"), F.count_if(F.col("_holdout")).alias("test_rows")
-    ).first()
-    values = [
-        ("train_rows", float(counts["train_rows"])),
-        ("test_rows", float(counts["test_rows"])),
-        ("test_rmse", evaluator.evaluate(scored, {evaluator.metricName: "rmse"})),
-        ("test_mae", evaluator.evaluate(scored, {evaluator.metricName: "mae"})),
-        ("test_r2", evaluator.evaluate(scored, {evaluator.metricName: "r2"})),
-        ("baseline_rmse", float(baseline) if baseline is not None else None),
-    ]
-    metrics = training_table.sparkSession.createDataFrame(values, "metric string, value double")
+    for name in ("rmse", "mae", "r2"):
+        value = evaluator.evaluate(scored, {evaluator.metricName: name}) if counts["test_rows"] else None
+        values.append((f"test_{name}", value))
+    values.append(("baseline_rmse", float(baseline) if baseline is not None else None))
+    metrics = training_table.sparkSession.createDataFrame(values, schema)
     return TrainedModel(model, metrics)

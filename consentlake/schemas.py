@@ -77,6 +77,20 @@ def lower_cased(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name.lower(), f.dataType, f.nullable) for f in schema.fields])
 
 
+def stored_schema(table: str) -> T.StructType:
+    """The schema under which a derived table is stored."""
+    customer, phone, steps = (
+        lower_cased(s) for s in (CUSTOMER_LANDING_SCHEMA, ACCELEROMETER_LANDING_SCHEMA, STEP_TRAINER_LANDING_SCHEMA)
+    )
+    if table == "machine_learning_curated":
+        types = {f.name: f.dataType for f in [*phone.fields, *steps.fields]}
+        return T.StructType([T.StructField(c, types[c]) for c in ML_COLUMNS])
+    if table.startswith("customer"):
+        return customer
+    own, columns = (phone, ACCELEROMETER_COLUMNS) if table.startswith("accelerometer") else (steps, STEP_TRAINER_COLUMNS)
+    return T.StructType([own[c] for c in columns])
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Name, folder and storage format of one lakehouse table."""

@@ -157,7 +157,7 @@ def landing_counts_stream(
     """Keep running row counts of the landing feeds.
 
     ``folders`` maps a landing table name to its folder. The counts live in
-    the query's state store; after each batch the full count table replaces
+    the query's state store; after each batch the full count table, 0 for a feed without rows yet, replaces
     the Parquet folder at ``out_path`` (an idempotent write, so a replayed
     batch changes nothing).
     """
@@ -168,8 +168,12 @@ def landing_counts_stream(
         labelled = rows if labelled is None else labelled.unionByName(rows)
     counts = labelled.groupBy("metric").agg(F.count(F.lit(1)).cast("long").alias("value"))
 
+    names = [(f"{table}_count",) for table in folders]
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        every = batch.sparkSession.createDataFrame(names, "metric string")
+        full = every.join(batch, "metric", "left").select("metric", F.coalesce("value", F.lit(0).cast("long")).alias("value"))
+        full.write.mode("overwrite").parquet(out_path)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -26,6 +26,7 @@ VALUES = st.one_of(
     st.text(alphabet="ab@x.éü \"\\", max_size=6),
     st.integers(0, 999).map(str),
     st.lists(st.integers(0, 3), max_size=2),
+    st.dictionaries(st.sampled_from(['a', 'b']), st.integers(0, 3), max_size=2),
 )
 OBJECTS = st.dictionaries(st.sampled_from(KEYS), VALUES, max_size=6)
 

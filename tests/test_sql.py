@@ -1,20 +1,18 @@
-"""SQL over bound frames gives the same rows as the DataFrame stages."""
+"""SQL over bound frames, on made-up rows with the expected result written out."""
 
 from __future__ import annotations
 
-import os
+import datetime
 
-from consentlake import jobs
 from consentlake.plans import sql
-from tests.oracle import assert_same_bag
 
+DAY = 86_400_000
 
-def test_sql_stages_equal_dataframe_stages(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
-    built = jobs.built_zones(spark, folder, "sql_test")
-    frames = {name: df for name, df in built.items()}
-    ml = sql.sql_over_frames(spark, sql.MACHINE_LEARNING_CURATED_QUERY, frames)
-    assert_same_bag(ml.collect(), built.machine_learning_curated.collect())
-    at = sql.sql_over_frames(spark, sql.ACCELEROMETER_TRUSTED_QUERY, frames)
-    assert_same_bag(at.collect(), built.accelerometer_trusted.collect())
+
+def test_daily_activity(spark):
+    readings = spark.createDataFrame([("A@x", 5), ("a@x", 6), ("b@x", 7), ("b@x", DAY)], "user string, timestamp long")
+    customers = spark.createDataFrame([("a@X", "s1"), ("a@x", "s2"), ("b@x", None)], "email string, serialnumber string")
+    frames = {"accelerometer_trusted": readings, "customer_curated": customers}
+    rows = {tuple(r) for r in sql.sql_over_frames(spark, sql.DAILY_ACTIVITY_QUERY, frames).collect()}
+    assert rows == {(datetime.date(1970, 1, 1), 3, 2, 1), (datetime.date(1970, 1, 2), 1, 1, 0)}
     assert not [t for t in spark.catalog.listTables() if t.isTemporary]

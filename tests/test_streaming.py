@@ -73,9 +73,9 @@ def test_line_ingest_stream_equals_batch(spark, data_dir, scratch):
     batch = ingest.ingest_with_quarantine(lines, f"{scratch}/batch", "batch_ingest_test")
     assert_same_bag(stream_ingest.ingest_report(spark, root).collect(), batch.collect())
     typed = spark.table("stream_ingest_test.accelerometer_landing")
-    assert_same_bag(typed.collect(), ingest.typed_objects(lines, "accelerometer").collect())
+    assert_same_bag(typed.collect(), ingest.typed_objects(ingest.classify_lines(lines), "accelerometer").collect())
     built = build_lakehouse(spark, root, "stream_ingest_build")
-    landed = [ingest.typed_objects(lines, feed) for feed in schemas.FEEDS]
+    landed = [ingest.typed_objects(ingest.classify_lines(lines), feed) for feed in schemas.FEEDS]
     assert_same_bag(built.machine_learning_curated.collect(), zones.derive_zones(*landed).machine_learning_curated.collect())
 
 
