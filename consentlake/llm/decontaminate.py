@@ -102,7 +102,7 @@ class Suffixes:
 
 def _sortable(ids: np.ndarray) -> np.ndarray:
     """Rows of big-endian integers as byte strings, which sort as the rows do."""
-    rows = np.ascontiguousarray(ids, dtype=">u4")
+    rows = np.array(ids, dtype=">u4", order="C")
     return rows.view(f"S{4 * rows.shape[1]}").ravel()
 
 
