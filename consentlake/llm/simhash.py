@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from consentlake.llm.texts import annotate, table
+from consentlake.llm.texts import annotate, column, table
 from consentlake.operators.components import bipartite_components
 from consentlake.session import ensure_checkpoint_dir
 
@@ -165,26 +165,29 @@ def fingerprint_groups(fingerprints: DataFrame, distance: int = DISTANCE, shard_
     return routed.groupBy("shard").applyInArrow(search, "left long, right string")
 
 
+def components(printed: DataFrame, doc_id: str = "doc_id", distance: int = DISTANCE) -> DataFrame:
+    """(fingerprint, component_id): the smallest id that a chain of links reaches from each fingerprint."""
+    distinct = printed.groupBy("fingerprint").agg(F.min(F.col("row").getField(doc_id)).alias("first_id")).checkpoint()
+    labels, _ = bipartite_components(fingerprint_groups(distinct.select("fingerprint"), distance))
+    roots = (
+        distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        .select("fingerprint", "first_id", F.coalesce("label", "fingerprint").alias("label"))
+        .checkpoint()
+    )
+    smallest = roots.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    return roots.join(smallest, "label").select("fingerprint", "component_id")
+
+
 def near_duplicates(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """``row`` (the kept columns), ``fingerprint`` and ``component_id`` of every document.
+    """``row`` (the kept columns, the id among them), ``fingerprint`` and ``component_id`` of every document.
 
     ``component_id`` is the smallest ``doc_id`` that a chain of links
     reaches, NULLs aside. Texts without words share the fingerprint 0;
     repeated rows and equal texts share theirs. An empty table gives none.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    printed = with_fingerprints(docs, keep, words)
-    slim = with_fingerprints(docs, [doc_id], words) if len(keep) > 1 else printed
-    distinct = slim.groupBy("fingerprint").agg(F.min(F.col("row").getField(doc_id)).alias("first_id")).checkpoint()
-    edges = fingerprint_groups(distinct.select("fingerprint"), distance)
-    labels, _ = bipartite_components(edges)
-    roots = (
-        distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .select("fingerprint", "first_id", F.coalesce("label", "fingerprint").alias("label"))
-        .checkpoint()
-    )
-    smallest = roots.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    members = roots.join(smallest, "label").select("fingerprint", "component_id")
+    printed = with_fingerprints(docs, keep, words).checkpoint()
+    members = components(printed, doc_id, distance)
     return printed.join(members, "fingerprint").select("row", "fingerprint", "component_id")
 
 
@@ -197,11 +200,12 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, with all its columns.
 
-    Of repeated rows with that id one stays. Documents without an id stay
-    only if their whole group has none.
+    Of several rows with that id one stays. Documents without an id cannot be
+    told apart and all stay.
     """
-    found = near_duplicates(docs, docs.columns, doc_id)
-    own = F.col("row").getField(doc_id)
-    first = found.where(own.eqNullSafe(F.col("component_id")))
-    return first.dropDuplicates(["component_id", "fingerprint"]).select("row.*")
-
+    ensure_checkpoint_dir(docs.sparkSession)
+    chosen = components(with_fingerprints(docs, [doc_id]), doc_id).select("component_id").distinct()
+    packed = docs.select(column(doc_id).alias("_id"), F.struct("*").alias("row"))
+    # Texts are shuffled once: rows of one id are then already together.
+    first = packed.join(chosen, F.col("_id") == F.col("component_id"), "left_semi").dropDuplicates(["_id"])
+    return first.unionByName(packed.where(F.col("_id").isNull())).select("row.*")
