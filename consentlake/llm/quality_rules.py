@@ -22,7 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from consentlake.llm.texts import annotate, column, table
+from consentlake.llm.texts import annotate, table
+from consentlake.session import ensure_checkpoint_dir
 
 SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -116,17 +117,17 @@ def _stratum(name: str, strata: Sequence[str]) -> Column:
 
 
 def choose_cutoffs(
-    docs: DataFrame,
+    counted: DataFrame,
     labels: DataFrame,
     strata: Sequence[str],
     stratum: str = "lang",
     false_rejection: float = 0.01,
     error: float = 0.05,
     doc_id: str = "doc_id",
-    text: str = "text",
 ) -> dict[tuple[str, str], float]:
     """The cutoff of each (stratum, rule) that labelled documents justify.
 
+    ``counted`` comes from ``with_counts`` and keeps the id and the stratum;
     ``labels`` has ``doc_id`` and ``quality`` (1: good). Only good documents
     matter: bad ones may always be rejected. Documents whose stratum is not
     in ``strata`` (NULL included) form one stratum of their own, named ''. A
@@ -134,8 +135,7 @@ def choose_cutoffs(
     reaches the driver is a table of counts of bounded size.
     """
     good = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
-    labelled = docs.select(doc_id, stratum, text).join(good, column(doc_id) == F.col("_good"), "left_semi")
-    measured = with_counts(labelled, [stratum], text).where(~base_failed())
+    measured = counted.where(~base_failed()).join(good, F.col("row").getField(doc_id) == F.col("_good"), "left_semi")
     steps = F.array(
         *[
             F.struct(F.lit(name).alias("rule"), F.ceil(F.least(rule(), F.lit(1.0)) * STEPS).cast("int").alias("step"))
@@ -182,9 +182,9 @@ LANGUAGES = ("en", "de", "fr", "es")
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The counts and the verdict of the quality rules for every document."""
-    docs = table(spark, folder, "documents")
-    cutoffs = choose_cutoffs(docs, table(spark, folder, "labels"), LANGUAGES)
-    judged = judge(with_counts(docs, ["doc_id", "lang"]), cutoffs, LANGUAGES)
+    ensure_checkpoint_dir(spark)
+    counted = with_counts(table(spark, folder, "documents"), ["doc_id", "lang"]).checkpoint()
+    judged = judge(counted, choose_cutoffs(counted, table(spark, folder, "labels"), LANGUAGES), LANGUAGES)
     return judged.select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules"
     )
@@ -196,5 +196,5 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     NULL and empty texts have no words and are rejected; repeated rows are
     judged alike.
     """
-    cutoffs = choose_cutoffs(docs, labels, LANGUAGES)
+    cutoffs = choose_cutoffs(with_counts(docs, ["doc_id", "lang"]), labels, LANGUAGES)
     return judge(with_counts(docs, docs.columns), cutoffs, LANGUAGES).where("kept").select("row.*")
