@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from consentlake import schemas
 from consentlake.operators.aggregates import preview
-from consentlake.plans import checks, consent, ingest, profiling, sessions, training
+from consentlake.plans import checks, consent, erasure, ingest, lateness, profiling, pseudonyms, recovery, sessions, training
 from consentlake.plans import zones as stages
 from consentlake.plans.lakehouse import (
     refresh_stage,
@@ -30,7 +30,7 @@ from consentlake.plans.lakehouse import (
 from consentlake.plans.zones import Zones
 from consentlake.session import new_database_name, new_run_folder
 from consentlake.sources.catalog import ensure_database, scan_catalog_table
-from consentlake.sources.landing import read_landing, scan_feed_lines
+from consentlake.sources.landing import lower_names, read_landing, scan_feed_lines
 
 
 def table_path(folder: str, table: str) -> str:
@@ -379,3 +379,31 @@ def consent_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Per person and customer-record version: consent change and readings while in force."""
     zones = computed_zones(spark, folder, "accelerometer_trusted")
     return consent.consent_timeline(zones.customer_landing, zones.accelerometer_trusted)
+
+
+def late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and person, how late readings arrive after newer ones."""
+    phone, steps = (
+        lower_names(spark.read.parquet(table_path(folder, name))) for name in ("accelerometer_deliveries", "step_trainer_deliveries")
+    )
+    return lateness.late_readings(phone, steps, read_table(spark, folder, "customer_landing"))
+
+
+def recovered_training_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Step readings without a training row, paired with the owner's nearest phone reading."""
+    zones = computed_zones(spark, folder)
+    return recovery.recovered_training_pairs(
+        zones.step_trainer_trusted, zones.accelerometer_trusted, zones.customer_curated, zones.machine_learning_curated
+    )
+
+
+def pseudonymised_training_table(spark: SparkSession, folder: str, secret: bytes) -> DataFrame:
+    """The training table with pseudonyms in place of e-mails and serial numbers, as stored."""
+    ws = build_through(spark, folder, "machine_learning_curated", "pseudonymised_training_table")
+    return pseudonyms.publish_pseudonymised(ws.table("machine_learning_curated"), secret, ws.database, ws.root)
+
+
+def erase_withdrawn_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove people who withdrew consent from a fresh build; row counts before and after."""
+    ws = build_through(spark, folder, "machine_learning_curated", "erase_withdrawn_people")
+    return erasure.erase_withdrawn_people(spark, ws.database, ws.root)

@@ -222,13 +222,12 @@ def customer_versions(customer: DataFrame) -> DataFrame:
     )
 
 
-def withdrawn_consent_residue(customer: DataFrame, accelerometer_trusted: DataFrame) -> DataFrame:
-    """People whose newest record withdrew consent while an older one still admits readings.
+def withdrawn_people(customer: DataFrame) -> DataFrame:
+    """``(email, consenting_rows)`` of people whose newest record withdrew a consent that an older one gave.
 
     One aggregation per e-mail finds the newest update instant and whether
     any newest record consents (the maximum of ``(update, consents)``
-    pairs), plus the number of consenting rows. The few e-mails found are
-    matched with a per-user count of trusted readings.
+    pairs), plus the number of consenting rows.
     """
     rows = customer.where(customer["email"].isNotNull())
     consents = rows[CONSENT_COLUMN].isNotNull()
@@ -238,10 +237,18 @@ def withdrawn_consent_residue(customer: DataFrame, accelerometer_trusted: DataFr
     people = rows.groupBy(lowered(rows["email"]).alias("email")).agg(
         latest.alias("_latest"), flag_count(consents).alias("consenting_rows")
     )
-    residue = people.where(F.col("_latest").isNotNull() & ~F.col("_latest.c") & (F.col("consenting_rows") > 0))
+    withdrawn = people.where(F.col("_latest").isNotNull() & ~F.col("_latest.c") & (F.col("consenting_rows") > 0))
+    return withdrawn.select("email", "consenting_rows")
+
+
+def withdrawn_consent_residue(customer: DataFrame, accelerometer_trusted: DataFrame) -> DataFrame:
+    """People whose newest record withdrew consent while an older one still admits readings.
+
+    The few people found are matched with a per-user count of trusted readings.
+    """
     at = accelerometer_trusted
     per_user = at.groupBy(lowered(at["user"]).alias("_user")).agg(F.count(F.lit(1)).alias("_readings"))
-    return residue.join(per_user, F.col("email") == F.col("_user"), "left").select(
+    return withdrawn_people(customer).join(per_user, F.col("email") == F.col("_user"), "left").select(
         "email",
         "consenting_rows",
         F.coalesce(F.col("_readings"), F.lit(0)).cast("long").alias("trusted_readings"),
