@@ -19,7 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from consentlake import schemas
 from consentlake.operators.aggregates import preview
-from consentlake.plans import checks, consent, erasure, ingest, lateness, profiling, pseudonyms, recovery, sessions, training
+from consentlake.plans import (
+    checks,
+    consent,
+    erasure,
+    increments,
+    ingest,
+    lateness,
+    profiling,
+    pseudonyms,
+    recovery,
+    sessions,
+    training,
+)
 from consentlake.plans import zones as stages
 from consentlake.plans.lakehouse import (
     refresh_stage,
@@ -407,3 +419,8 @@ def erase_withdrawn_people(spark: SparkSession, folder: str) -> DataFrame:
     """Remove people who withdrew consent from a fresh build; row counts before and after."""
     ws = build_through(spark, folder, "machine_learning_curated", "erase_withdrawn_people")
     return erasure.erase_withdrawn_people(spark, ws.database, ws.root)
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the raw lines month by month; rows that each refresh added to the eight tables."""
+    return increments.incremental_refresh(read_lines(spark, folder), new_run_folder(spark, "incremental_refresh"))
