@@ -28,6 +28,9 @@ from consentlake.plans import zones as stages
 from consentlake.session import ensure_checkpoint_dir
 from consentlake.sources.landing import lower_names, reader_options
 
+# Over how many tasks a shuffled lookup spreads the readings of one key.
+LOOKUP_BUCKETS = 16
+
 
 def landing_stream(
     spark: SparkSession,
@@ -48,12 +51,18 @@ def _lookup(stream: DataFrame, static: DataFrame, condition, how: str) -> DataFr
 
     The table (a key set or owner pairs) is computed once into the reliable
     checkpoint folder instead of once per micro-batch, and broadcast when
-    its measured size allows.
+    its measured size allows. Otherwise both sides are shuffled. Which keys
+    will be hot is unknown before they arrive, so every key's readings are
+    spread over several buckets, each of which gets a copy of the table.
     """
     ensure_checkpoint_dir(static.sparkSession)
     fixed = static.checkpoint(eager=True)
-    side = F.broadcast(fixed) if fits_broadcast(fixed) else fixed
-    return stream.join(side, condition, how)
+    if fits_broadcast(fixed):
+        return stream.join(F.broadcast(fixed), condition, how)
+    place = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in stream.columns])
+    spread = stream.withColumn("_place", F.pmod(place, F.lit(LOOKUP_BUCKETS)).cast("int"))
+    copies = fixed.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_BUCKETS - 1))))
+    return spread.join(copies, condition & (F.col("_place") == F.col("_bucket")), how).drop("_place", "_bucket")
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, fmt: str, available_now: bool) -> StreamingQuery:

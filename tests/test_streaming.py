@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from consentlake import jobs, schemas
@@ -96,3 +97,43 @@ def test_running_counts_survive_restart(spark, data_dir, scratch):
     got = {r.metric: r.value for r in spark.read.parquet(out).collect()}
     want = {f"{spec.name}_count": jobs.read_table(spark, folder, spec.name).count() for spec in schemas.LANDING_TABLES}
     assert got == want
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def lookup(request, spark):
+    """Both ways of looking keys up from a stream."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    if request.param == "shuffled":
+        spark.conf.set(name, "-1")
+    yield request.param
+    spark.conf.set(name, before)
+
+
+@pytest.mark.parametrize("table", ["accelerometer_trusted", "step_trainer_trusted"])
+def test_trusted_readings_survive_restart(spark, data_dir, scratch, lookup, table):
+    folder = os.path.join(data_dir, "sf0.001")
+    landing = [jobs.read_table(spark, folder, spec.name) for spec in schemas.LANDING_TABLES]
+    built = zones.derive_zones(*landing, materialize=zones.checkpointed, through="step_trainer_trusted")
+    feed, stage, keys = {
+        "accelerometer_trusted": ("accelerometer_landing", streams.accelerometer_trusted_stream, built.customer_trusted),
+        "step_trainer_trusted": ("step_trainer_landing", streams.step_trainer_trusted_stream, built.customer_curated),
+    }[table]
+    src, arriving, out, ckpt = (f"{scratch}/{name}" for name in ("src", "arriving", "out", "ckpt"))
+    files = _split(spark.read.parquet(jobs.table_path(folder, feed)), src, 3)
+    for part in (files[:1], [], files[1:]):
+        _arrive(src, part, arriving)
+        streams.run_to_end(stage(spark, arriving, keys, out, ckpt, "parquet", 1))
+    want = built.table(table)
+    assert_same_bag(spark.read.schema(schemas.stored_schema(table)).json(out).select(*want.columns).collect(), want.collect())
+
+
+def test_a_feed_without_rows_counts_zero(spark, scratch):
+    folders = {spec.name: f"{scratch}/{spec.name}" for spec in schemas.LANDING_TABLES}
+    for spec in schemas.LANDING_TABLES:
+        os.makedirs(folders[spec.name])
+    one = spark.createDataFrame([(5, "s1", 7)], schemas.LANDING_SCHEMAS["step_trainer"])
+    one.write.mode("append").parquet(folders["step_trainer_landing"])
+    streams.run_to_end(streams.landing_counts_stream(spark, folders, f"{scratch}/out", f"{scratch}/ckpt", "parquet"))
+    got = {r.metric: r.value for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {"customer_landing_count": 0, "accelerometer_landing_count": 0, "step_trainer_landing_count": 1}
