@@ -267,4 +267,4 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
 def without_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """All documents with all their columns, personal data masked in the text."""
     found = with_spans(docs, train(docs, text), docs.columns, text)
-    return found.select(*[F.col("masked" if c == text else f"row.`{c}`").alias(c) for c in docs.columns])
+    return found.select(*[(F.col("masked") if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns])
