@@ -173,13 +173,13 @@ def pack(cut_up: DataFrame, limit: int = SEQUENCE_TOKENS, spread: int = 512) ->
 
     Ranks among pieces of equal length are counted within ``spread`` groups
     per length, so that even a length that most pieces share is ranked by
-    many tasks. The pieces are written to the checkpoint folder first, since
-    their ranks must not change between counting and placing.
+    many tasks. The pieces are numbered and written to the checkpoint folder
+    first, so a task that runs again gives every piece the same rank.
     """
     spark = cut_up.sparkSession
     ensure_checkpoint_dir(spark)
     names = cut_up.columns
-    dealt = cut_up.withColumn("_group", (F.rand(seed=7) * spread).cast("int")).checkpoint()
+    dealt = cut_up.withColumn("_group", (F.rand(seed=7) * spread).cast("int")).withColumn("_number", F.monotonically_increasing_id()).checkpoint()
     sizes = dealt.groupBy("length", "_group").count().collect()  # at most limit * spread rows
     totals: dict[int, int] = {}
     first = np.zeros((limit + 1, spread), dtype=np.int64)
@@ -187,7 +187,7 @@ def pack(cut_up: DataFrame, limit: int = SEQUENCE_TOKENS, spread: int = 512) ->
         first[row["length"], row["_group"]] = totals.get(row["length"], 0)
         totals[row["length"]] = totals.get(row["length"], 0) + row["count"]
     shared = spark.sparkContext.broadcast((plan_sequences(totals, limit), first))
-    ranked = dealt.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_group").orderBy(F.lit(0))) - 1)
+    ranked = dealt.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_group").orderBy("_number")) - 1)
     packed = ranked.select(F.struct(*names).alias("piece"), "length", "_group", F.col("_rank").cast("long").alias("_rank"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
