@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from consentlake.llm.texts import annotate, column, table
+from consentlake.llm.texts import annotate, column, join_counted, table
 from consentlake.operators.components import bipartite_components
 from consentlake.session import ensure_checkpoint_dir
 
@@ -166,16 +166,18 @@ def fingerprint_groups(fingerprints: DataFrame, distance: int = DISTANCE, shard_
 
 
 def components(printed: DataFrame, doc_id: str = "doc_id", distance: int = DISTANCE) -> DataFrame:
-    """(fingerprint, component_id): the smallest id that a chain of links reaches from each fingerprint."""
-    distinct = printed.groupBy("fingerprint").agg(F.min(F.col("row").getField(doc_id)).alias("first_id")).checkpoint()
+    """Each fingerprint, the number of its documents (``n``) and the smallest id that a chain of links reaches from it."""
+    documents = [F.min(F.col("row").getField(doc_id)).alias("first_id"), F.count(F.lit(1)).alias("documents")]
+    distinct = printed.groupBy("fingerprint").agg(*documents).checkpoint()
     labels, _ = bipartite_components(fingerprint_groups(distinct.select("fingerprint"), distance))
     roots = (
         distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .select("fingerprint", "first_id", F.coalesce("label", "fingerprint").alias("label"))
+        .select("fingerprint", "first_id", "documents", F.coalesce("label", "fingerprint").alias("label"))
         .checkpoint()
     )
-    smallest = roots.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    return roots.join(smallest, "label").select("fingerprint", "component_id")
+    smallest = roots.groupBy("label").agg(F.min("first_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
+    found = join_counted(roots, smallest, "label", roots.count())
+    return found.select("fingerprint", F.col("documents").alias("n"), "component_id")
 
 
 def near_duplicates(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
@@ -187,8 +189,8 @@ def near_duplicates(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", wo
     """
     ensure_checkpoint_dir(docs.sparkSession)
     printed = with_fingerprints(docs, keep, words).checkpoint()
-    members = components(printed, doc_id, distance)
-    return printed.join(members, "fingerprint").select("row", "fingerprint", "component_id")
+    members = components(printed, doc_id, distance).checkpoint()
+    return join_counted(printed, members, "fingerprint", printed.count()).select("row", "fingerprint", "component_id")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

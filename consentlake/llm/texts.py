@@ -1,4 +1,4 @@
-"""Running a function over whole texts in Arrow batches, next to their rows."""
+"""Running a function over whole texts next to their rows, and joining what it found."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 Compute = Callable[[list], Sequence[Iterable]]
 
+FREQUENT_KEYS = 10_000
+
 
 def column(name: str):
     """The column of exactly this name, whatever characters it holds."""
@@ -41,6 +43,19 @@ def annotate(docs: DataFrame, compute: Compute, outputs: str, keep: Sequence[str
     return packed.mapInArrow(run, schema)
 
 
+def join_counted(rows: DataFrame, values: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows`` joined to ``values`` on ``key``, of which ``values`` knows the number of rows, ``n``.
+
+    Of ``total`` rows, at most ``FREQUENT_KEYS`` keys can have more than their
+    share. Those are looked up in a broadcast table, so no task gets all rows
+    of a key that many share; only the other rows are shuffled.
+    """
+    often = F.col("n") > max(1, total // FREQUENT_KEYS)
+    frequent = F.broadcast(values.where(often))
+    others = rows.join(frequent, key, "left_anti").join(values.where(~often), key)
+    return rows.join(frequent, key).unionByName(others)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``folder``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
