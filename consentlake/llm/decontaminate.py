@@ -43,14 +43,14 @@ class Suffixes:
     fewer words counts as one suffix as a whole.
     """
 
-    def __init__(self, items: Iterable[tuple[str, bytes]], window: int = WINDOW):
+    def __init__(self, items: Iterable[tuple[str | None, bytes]], window: int = WINDOW):
         self.window = window
         self.number: dict[bytes, int] = {}
         owners: dict[tuple[int, ...], set[str]] = {}
         for item, text in items:
             ids = [self.number.setdefault(w, len(self.number) + 1) for w in words(text)]
             for start in range(max(1, len(ids) - window + 1) if ids else 0):
-                owners.setdefault(tuple(ids[start : start + window]), set()).add(item)
+                owners.setdefault(tuple(ids[start : start + window]), set()).update([item] if item is not None else [])
         keys = sorted(owners)
         self.lengths = np.array([len(k) for k in keys], dtype=np.int64)
         self.items = [sorted(owners[k]) for k in keys]
@@ -129,10 +129,11 @@ def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> li
     """Functions that read the benchmark's items block by block, each of about ``block_bytes``.
 
     Items are dealt to blocks by their content, so what reaches the driver at
-    a time is bounded. Items without an id or a text are left out.
+    a time is bounded. Items without a text are left out; those without an id
+    are searched for like others, but no match names them.
     """
     items = benchmark.select(column("item_id").cast("string").alias("item"), column("text").cast("binary").alias("text"))
-    items = items.dropna()
+    items = items.dropna(subset="text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // block_bytes)
     dealt = F.pmod(F.xxhash64("item", "text"), F.lit(max(1, blocks)))
