@@ -7,8 +7,7 @@ from consentlake.functions.json_text import (
     is_blank_line,
     is_single_object,
     json_kind,
-    object_field,
-    parse_variant,
+    object_fields,
 )
 
 __all__ = [
@@ -21,6 +20,5 @@ __all__ = [
     "is_blank_line",
     "is_single_object",
     "json_kind",
-    "object_field",
-    "parse_variant",
+    "object_fields",
 ]

@@ -45,11 +45,6 @@ def is_complete(line: Column | str) -> Column:
     return F.get_json_object(_col(line), "$").isNotNull()
 
 
-def parse_variant(line: Column | str) -> Column:
-    """The line as a one-element VARIANT array ``[line]``; NULL if not JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), _col(line), F.lit("]")))
-
-
 def is_single_object(line: Column | str) -> Column:
     """Exactly one complete JSON object, surrounding white space ignored."""
     text = trimmed(line)
@@ -60,14 +55,15 @@ def is_single_object(line: Column | str) -> Column:
     return F.coalesce(text.startswith("{") & is_complete(in_array) & is_complete(in_object) & strict, F.lit(False))
 
 
-def object_field(wrapped: Column, key: str) -> Column:
-    """The VARIANT value of ``key`` in the object of a wrapped line.
+def object_fields(line: Column | str, names: list[str]) -> Column:
+    """The named fields of the object on the line, as a struct of VARIANT values.
 
-    The key must match exactly, letter case included. Missing keys give SQL
-    NULL; a JSON ``null`` gives a VARIANT null.
+    Keys must match exactly, letter case included. Missing keys give SQL
+    NULL; a JSON ``null`` gives a VARIANT null. Of a repeated key the last
+    value counts.
     """
-    escaped = key.replace("'", "\\'")
-    return F.variant_get(wrapped, f"$[0]['{escaped}']", "variant")
+    schema = T.StructType([T.StructField(name, T.VariantType()) for name in names])
+    return F.from_json(trimmed(line), schema, STRICT_JSON_OPTIONS)
 
 
 def json_kind(value: Column) -> Column:

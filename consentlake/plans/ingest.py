@@ -19,8 +19,7 @@ from consentlake.functions.json_text import (
     is_blank_line,
     is_single_object,
     json_kind,
-    object_field,
-    parse_variant,
+    object_fields,
 )
 from consentlake.operators.aggregates import flag_count
 from consentlake.plans.checks import ZONE_COUNTS_SELECT, zone_counts
@@ -62,14 +61,15 @@ def type_mismatches(lines: DataFrame) -> DataFrame:
     a mismatch nor absent; a key in another letter case is absent. One
     aggregation over the lines computes all 18 pairs of counts.
     """
+    names = {feed: schemas.LANDING_SCHEMAS[feed].fieldNames() for feed in schemas.FEEDS}
     objects = lines.where(~is_blank_line("line") & is_single_object("line")).select(
-        "feed", parse_variant("line").alias("_v")
+        "feed", *[F.when(F.col("feed") == feed, object_fields("line", own)).alias(f"_{feed}") for feed, own in names.items()]
     )
     aggs, entries = [], []
     for feed in schemas.FEEDS:
         in_feed = F.col("feed") == F.lit(feed)
         for field in schemas.LANDING_SCHEMAS[feed].fields:
-            value = object_field(F.col("_v"), field.name)
+            value = F.col(f"_{feed}").getField(field.name)
             present = value.isNotNull() & (json_kind(value) != F.lit("VOID"))
             tag = f"{feed}__{field.name.lower()}"
             aggs.append(flag_count(in_feed & present & ~fits_type(value, field.dataType)).alias(f"m__{tag}"))

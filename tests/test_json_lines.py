@@ -15,6 +15,7 @@ from consentlake.plans import ingest
 from consentlake.sources.landing import scan_feed_lines
 
 LINES = [
+    ("customer", '{"email":5,"email":"a@x","phone":"1","phone":7}'),  # of a repeated key the last value counts
     ("accelerometer", '{"user":"a@x","timestamp":5,"x":1,"y":2.5,"z":-1e2}'),
     ("accelerometer", '{"user":"a@x","timestamp":"5","x":"1","y":null}'),
     ("accelerometer", '{"timestamp":7,"User":"b@x","extra":[1,2]}'),
