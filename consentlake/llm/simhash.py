@@ -199,15 +199,18 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("row.doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, with all its columns.
 
-    Of several rows with that id one stays. Documents without an id cannot be
-    told apart and all stay.
+    Documents are told apart by id and text together, so an id may be missing
+    or stand for several texts. Rows that share both are in one group anyway.
+    A document without an id stays only where its whole group has none.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    chosen = components(with_fingerprints(docs, [doc_id]), doc_id).select("component_id").distinct()
-    packed = docs.select(column(doc_id).alias("_id"), F.struct("*").alias("row"))
-    # Texts are shuffled once: rows of one id are then already together.
-    first = packed.join(chosen, F.col("_id") == F.col("component_id"), "left_semi").dropDuplicates(["_id"])
-    return first.unionByName(packed.where(F.col("_id").isNull())).select("row.*")
+    own, content = column(doc_id), F.coalesce(column(text).cast("binary"), F.lit("").cast("binary"))
+    key = F.struct(own.isNull().alias("unnamed"), own.alias("id"), F.sha2(content, 256).alias("digest"))
+    printed = with_fingerprints(docs.select(key.alias("_key"), column(text).alias("text")), ["_key"])
+    chosen = components(printed, "_key").select(F.col("component_id").alias("_key")).distinct()
+    packed = docs.select(key.alias("_key"), F.struct("*").alias("row"))
+    # Texts are shuffled once, for both steps. Rows that repeat a key are dropped before it.
+    return packed.dropDuplicates(["_key"]).join(chosen, "_key", "left_semi").select("row.*")
