@@ -208,15 +208,16 @@ def read_ranks(tokenizers: str | None = None) -> bytes:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every piece of every document with its place in a training sequence."""
+    """The length, checksum and place in a training sequence of every piece of every document."""
     docs = table(spark, folder, "documents")
-    return pack_documents(docs)
+    return pack_documents(docs, with_ids=False)
 
 
-def pack_documents(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, with_ids: bool = True) -> DataFrame:
     """Tokenizes and packs documents with a ``doc_id`` and a ``text``.
 
-    Repeated rows are packed each; an empty table gives no pieces.
+    Every piece has its token ids (``ids``, little-endian 32-bit), unless only
+    lengths, places and checksums are asked for. Repeated rows are packed each; an empty table gives no pieces.
     """
     cut_up = pieces(docs, read_ranks(), ["doc_id"], with_ids=with_ids)
     return pack(cut_up.select("row.doc_id", *[c for c in cut_up.columns if c != "row"]))
