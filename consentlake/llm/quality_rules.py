@@ -2,15 +2,21 @@
 
 Each rule compares one measure of a text (symbols, repetition, capitals ...)
 with a cutoff. Cutoffs are chosen per stratum on documents that people have
-labelled good or bad: of all cutoffs, the strictest whose share of rejected
-good documents is, by an exact binomial test, below the allowed share.
-
-Several tests are made at once, so the error probability is shared out:
-every (stratum, rule) gets an equal part (Bonferroni). Within one rule the
-cutoffs are tested from the most lenient to stricter ones and the first one
-that fails ends the search, which needs no further correction. With
-probability ``1 - error`` every chosen cutoff keeps its promise, and all
-rules together reject at most ``false_rejection`` of a stratum's good text.
+labelled good or bad: of a sequence of cutoffs, the strictest whose share of
+rejected good documents is, by an exact binomial test, below the allowed share.
+
+All rules are tightened together. At level ``s`` each cuts off what lies more
+than ``s`` spreads above the middle of its stratum, both taken from documents
+that are not labelled good. So the sequence is fixed before the good ones are
+looked at, and one test covers all rules at once. Levels are tested from the
+most lenient to stricter ones and the first one that fails ends the search,
+which needs no further correction.
+
+A stratum with enough good labels is tested on its own. The others share one
+test on the good documents of all strata. The error probability is shared out
+among these tests (Bonferroni). With probability ``1 - error`` the rules
+reject at most ``false_rejection`` of the good text of every stratum tested
+on its own and, at the level that the others use, of all good text together.
 """
 
 from __future__ import annotations
@@ -45,6 +51,9 @@ RULES = {
 # Measures lie between 0 and 1; cutoffs are the edges of this many equal steps.
 STEPS = 200
 
+# The least spread in steps. Sound texts differ more in repetition and capitals than in symbols.
+LEAST_SPREAD = {"symbols_per_char": 1, "repeated_words": 4, "repeated_lines": 1, "capitals_per_char": 4, "recurring_words": 1}
+
 
 def measure(text: bytes | None) -> tuple[int, ...]:
     """The counts of one text, in the order of ``COUNTS``; all 0 for NULL."""
@@ -116,6 +125,29 @@ def _stratum(name: str, strata: Sequence[str]) -> Column:
     return F.when(value.isin(*strata), value).otherwise(F.lit(""))
 
 
+def _step(rule: str) -> Column:
+    return F.ceil(F.least(RULES[rule](), F.lit(1.0)) * STEPS).cast("int")
+
+
+def _histograms(measured: DataFrame) -> dict[tuple[str, str], Counter]:
+    """How many documents of each (stratum, rule) lie at each step: a table of bounded size."""
+    steps = F.array(*[F.struct(F.lit(rule).alias("rule"), _step(rule).alias("step")) for rule in RULES])
+    found: dict[tuple[str, str], Counter] = {}
+    for row in measured.select("stratum", F.inline(steps)).groupBy("stratum", "rule", "step").count().collect():
+        found.setdefault((row["stratum"], row["rule"]), Counter())[row["step"]] = row["count"]
+    return found
+
+
+def _quantile(by_step: Counter, share: float) -> int:
+    """The step below or at which ``share`` of the counted documents lie; 0 if there are none."""
+    seen, wanted = 0, share * by_step.total()
+    for step in sorted(by_step):
+        seen += by_step[step]
+        if by_step[step] and seen >= wanted:
+            return step
+    return 0
+
+
 def choose_cutoffs(
     counted: DataFrame,
     labels: DataFrame,
@@ -128,33 +160,45 @@ def choose_cutoffs(
     """The cutoff of each (stratum, rule) that labelled documents justify.
 
     ``counted`` comes from ``with_counts`` and keeps the id and the stratum;
-    ``labels`` has ``doc_id`` and ``quality`` (1: good). Only good documents
-    matter: bad ones may always be rejected. Documents whose stratum is not
-    in ``strata`` (NULL included) form one stratum of their own, named ''. A
-    stratum with too few labels for the guarantee gets no cutoff. What
-    reaches the driver is a table of counts of bounded size.
+    it is read twice. ``labels`` has ``doc_id`` and ``quality`` (1: good).
+    Only good documents matter: bad ones may always be rejected. Documents
+    whose stratum is not in ``strata`` (NULL included) form one stratum of
+    their own, named ''. There are no cutoffs if all good labels together are
+    too few for the guarantee. What reaches the driver are tables of counts
+    of bounded size.
     """
-    good = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
-    measured = counted.where(~base_failed()).join(good, F.col("row").getField(doc_id) == F.col("_good"), "left_semi")
-    steps = F.array(
+    labelled = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
+    measured = counted.where(~base_failed()).withColumn("stratum", _stratum(stratum, strata))
+    good = measured.join(labelled, F.col("row").getField(doc_id) == F.col("_good"), "left_semi").drop("row").checkpoint()
+    every, ours = _histograms(measured), _histograms(good)
+    names = [*strata, ""]
+    middle, spread = {}, {}
+    for key in ((name, rule) for name in names for rule in RULES):
+        others = every.get(key, Counter()) - ours.get(key, Counter())
+        middle[key] = _quantile(others, 0.5)
+        spread[key] = max(LEAST_SPREAD[key[1]], _quantile(others, 0.75) - middle[key])
+
+    away = F.coalesce(
         *[
-            F.struct(F.lit(name).alias("rule"), F.ceil(F.least(rule(), F.lit(1.0)) * STEPS).cast("int").alias("step"))
-            for name, rule in RULES.items()
+            F.when(F.col("stratum") == name, F.greatest(*[(_step(rule) - middle[name, rule]) / spread[name, rule] for rule in RULES]))
+            for name in names
         ]
     )
-    counts = (
-        measured.select(_stratum(stratum, strata).alias("stratum"), F.explode(steps).alias("at"))
-        .groupBy("stratum", "at.rule", "at.step")
-        .count()
-        .collect()
-    )
-    tests = (len(strata) + 1) * len(RULES)
+    level = F.least(F.greatest(F.ceil(away), F.lit(0)), F.lit(STEPS)).cast("int")
+    levels: dict[str, Counter] = {name: Counter() for name in names}
+    for row in good.groupBy("stratum", level.alias("level")).count().collect():
+        levels[row["stratum"]][row["level"]] = row["count"]
+
+    # Which tests are made depends on the numbers of labels alone, not on what the labelled texts are like.
+    alone = [name for name in names if at_most(0, levels[name].total(), false_rejection) <= error / (len(names) + 1)]
+    tests = len(alone) + (len(alone) < len(names))
+    shared = strictest_cutoff(sum(levels.values(), Counter()), false_rejection, error / tests)
     cutoffs = {}
-    for key in sorted({(r["stratum"], r["rule"]) for r in counts}):
-        by_step = {r["step"]: r["count"] for r in counts if (r["stratum"], r["rule"]) == key}
-        step = strictest_cutoff(by_step, false_rejection / len(RULES), error / tests)
-        if step is not None:
-            cutoffs[key] = step / STEPS
+    for name in names:
+        chosen = strictest_cutoff(levels[name], false_rejection, error / tests) if name in alone else shared
+        for rule in RULES:
+            if chosen is not None and (step := middle[name, rule] + chosen * spread[name, rule]) < STEPS:
+                cutoffs[name, rule] = step / STEPS
     return cutoffs
 
 
@@ -165,7 +209,7 @@ def judge(counted: DataFrame, cutoffs: dict[tuple[str, str], float], strata: Seq
         F.array(
             F.lit(None).cast("string"),
             *[
-                F.when((own == value) & (F.ceil(F.least(RULES[rule](), F.lit(1.0)) * STEPS) > round(cutoff * STEPS)), F.lit(rule))
+                F.when((own == value) & (_step(rule) > round(cutoff * STEPS)), F.lit(rule))
                 for (value, rule), cutoff in cutoffs.items()
             ],
         )
@@ -196,5 +240,6 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     NULL and empty texts have no words and are rejected; repeated rows are
     judged alike.
     """
-    cutoffs = choose_cutoffs(with_counts(docs, ["doc_id", "lang"]), labels, LANGUAGES)
+    ensure_checkpoint_dir(docs.sparkSession)
+    cutoffs = choose_cutoffs(with_counts(docs, ["doc_id", "lang"]).checkpoint(), labels, LANGUAGES)
     return judge(with_counts(docs, docs.columns), cutoffs, LANGUAGES).where("kept").select("row.*")
