@@ -2,7 +2,7 @@
 
 Fixed patterns find what is written in the usual way. A character tagger
 (``tagger``) finds further spans in other spellings. It is trained on the
-patterns' own finds in a bounded sample of documents, some of them respelled
+patterns' own finds in a bounded sample for each kind, some of them respelled
 (numbers without a country code, addresses with blanks or a written "at").
 
 All four kinds contain a digit or an at sign, or its written form next to
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from consentlake.llm.tagger import Tagger, encode
 from consentlake.llm.texts import annotate, column, table
+from consentlake.session import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -146,11 +147,28 @@ def examples(texts: Iterable[str], seed: int = 3) -> tuple[np.ndarray, np.ndarra
     return encode(cut, WIDTH), np.array(tags, dtype=np.int64).reshape(-1, WIDTH)
 
 
+def sample(docs: DataFrame, text: str = "text", documents: int = SAMPLE_DOCUMENTS) -> list[str]:
+    """The beginnings of at most ``documents`` different texts in which the patterns find something.
+
+    Every kind of data has an equal part of them, the first in the order of a
+    hash of the text, so neither the order of the rows nor copies matter.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    content = docs.select(F.substring(column(text), 1, SAMPLE_CHARACTERS).alias("text")).where(F.col("text").rlike("[0-9@]"))
+    hashed = content.withColumn("hash", F.xxhash64("text"))
+
+    def kinds(texts: list) -> list[list]:
+        return [[sorted({kind for _, _, kind in pattern_spans(t.decode())}) for t in texts]]
+
+    found = annotate(hashed, kinds, "kinds array<string>", ["hash"]).select("row.hash", F.explode("kinds").alias("kind")).distinct().checkpoint()
+    chosen = {r["hash"] for kind in KINDS for r in found.where(F.col("kind") == kind).orderBy("hash").limit(documents // len(KINDS)).collect()}
+    rows = hashed.where(F.col("hash").isin(*chosen)).dropDuplicates(["hash"]).collect() if chosen else []
+    return [r["text"] for r in sorted(rows, key=lambda r: r["hash"])]
+
+
 def train(docs: DataFrame, text: str = "text", documents: int = SAMPLE_DOCUMENTS) -> Tagger | None:
-    """A tagger fitted on at most ``documents`` documents; None if they hold nothing to learn from."""
-    content = F.substring(column(text), 1, SAMPLE_CHARACTERS)
-    sample = docs.select(content.alias("text")).where(F.col("text").rlike("[0-9@]")).limit(documents).collect()
-    codes, tags = examples(r["text"] for r in sample)
+    """A tagger fitted on at most ``documents`` documents; None if the patterns find nothing in any."""
+    codes, tags = examples(sample(docs, text, documents))
     if not tags.any():
         return None
     tagger = Tagger(len(KINDS) + 1)
