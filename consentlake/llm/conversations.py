@@ -160,7 +160,7 @@ def _marked(rows: DataFrame, total: int) -> DataFrame:
     initial = F.substring(F.coalesce("role", F.lit("")), 1, 1)
     ending = F.right(F.rtrim(text, F.lit(SPACE)), F.lit(1))
     fault = F.when(ending == "", "b").when(~ending.isin(*".!?"), "t").otherwise("-")
-    content = F.sha2(F.to_json(F.struct("conv", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"))), 256)
+    content = F.sha2(F.to_json(F.struct("conv", "role", text.alias("text"))), 256)
     slim = rows.select(
         "conv", "piece", "place", F.when(initial.isin(*"sua"), initial).otherwise("x").alias("initial"), fault.alias("fault"), content.alias("content")
     ).checkpoint()
