@@ -46,7 +46,7 @@ def landing_stream(
     return lower_names(reader.load(folder))
 
 
-def _lookup(stream: DataFrame, static: DataFrame, condition, how: str) -> DataFrame:
+def lookup(stream: DataFrame, static: DataFrame, condition, how: str) -> DataFrame:
     """Stream-to-table join against a table fixed for the stream's life.
 
     The table (a key set or owner pairs) is computed once into the reliable
@@ -65,7 +65,8 @@ def _lookup(stream: DataFrame, static: DataFrame, condition, how: str) -> DataFr
     return spread.join(copies, condition & (F.col("_place") == F.col("_bucket")), how).drop("_place", "_bucket")
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, fmt: str, available_now: bool) -> StreamingQuery:
+def append_to_folder(df: DataFrame, path: str, checkpoint: str, fmt: str, available_now: bool) -> StreamingQuery:
+    """Start appending a stream's rows to a folder, until it is stopped or only through what is there now."""
     writer = df.writeStream.format(fmt).outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
     if fmt == "parquet":
         writer = writer.option("compression", "snappy")
@@ -84,7 +85,7 @@ def customer_trusted_stream(
 ) -> StreamingQuery:
     """Append consenting customer records to the trusted JSON folder as they land."""
     landing = landing_stream(spark, landing_folder, schemas.CUSTOMER, fmt, files_per_batch)
-    return _start(stages.customer_trusted(landing), out_path, checkpoint, "json", available_now)
+    return append_to_folder(stages.customer_trusted(landing), out_path, checkpoint, "json", available_now)
 
 
 def accelerometer_trusted_stream(
@@ -100,8 +101,8 @@ def accelerometer_trusted_stream(
     """Append readings of consenting customers to the trusted JSON folder as they land."""
     readings = require_keys(landing_stream(spark, landing_folder, schemas.ACCELEROMETER, fmt, files_per_batch), ["user", "timestamp"])
     consenting = customer_trusted.select(lowered(customer_trusted["email"]).alias("_email")).where(F.col("_email").isNotNull()).distinct()
-    kept = _lookup(readings, consenting, lowered(readings["user"]) == F.col("_email"), "left_semi")
-    return _start(kept.select(*schemas.ACCELEROMETER_COLUMNS), out_path, checkpoint, "json", available_now)
+    kept = lookup(readings, consenting, lowered(readings["user"]) == F.col("_email"), "left_semi")
+    return append_to_folder(kept.select(*schemas.ACCELEROMETER_COLUMNS), out_path, checkpoint, "json", available_now)
 
 
 def step_trainer_trusted_stream(
@@ -117,8 +118,8 @@ def step_trainer_trusted_stream(
     """Append readings of curated customers' devices to the trusted JSON folder as they land."""
     readings = landing_stream(spark, landing_folder, schemas.STEP_TRAINER, fmt, files_per_batch)
     devices = customer_curated.select(lowered(customer_curated["serialnumber"]).alias("_device")).where(F.col("_device").isNotNull()).distinct()
-    kept = _lookup(readings, devices, lowered(readings["serialnumber"]) == F.col("_device"), "left_semi")
-    return _start(kept.select(*schemas.STEP_TRAINER_COLUMNS), out_path, checkpoint, "json", available_now)
+    kept = lookup(readings, devices, lowered(readings["serialnumber"]) == F.col("_device"), "left_semi")
+    return append_to_folder(kept.select(*schemas.STEP_TRAINER_COLUMNS), out_path, checkpoint, "json", available_now)
 
 
 def machine_learning_curated_stream(
@@ -144,14 +145,14 @@ def machine_learning_curated_stream(
     """
     owners = stages.device_owners(customer_curated)
     steps = stages.aligned_step_readings(landing_stream(spark, step_trainer_folder, schemas.STEP_TRAINER, fmt, files_per_batch))
-    owned = _lookup(steps, owners, F.col("serialnumber") == F.col("_device"), "inner")
+    owned = lookup(steps, owners, F.col("serialnumber") == F.col("_device"), "inner")
     phone = stages.aligned_phone_readings(landing_stream(spark, accelerometer_folder, schemas.ACCELEROMETER, fmt, files_per_batch))
     owner_emails = owners.select(F.col("_owner").alias("_email")).distinct()
-    phone = _lookup(phone, owner_emails, F.col("user") == F.col("_email"), "left_semi")
+    phone = lookup(phone, owner_emails, F.col("user") == F.col("_email"), "left_semi")
     c = F.col
     pairs = owned.join(phone, (c("_owner") == c("user")) & (c("sensorreadingtime") == c("timestamp")), "inner")
     out = pairs.select(*schemas.ML_COLUMNS)
-    return _start(out, out_path, checkpoint, "parquet", available_now)
+    return append_to_folder(out, out_path, checkpoint, "parquet", available_now)
 
 
 def landing_counts_stream(
