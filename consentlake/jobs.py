@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from consentlake import schemas
 from consentlake.operators.aggregates import preview
 from consentlake.plans import (
+    anonymity,
     checks,
+    clocks,
     consent,
     erasure,
     increments,
     ingest,
     lateness,
+    matching,
     profiling,
     pseudonyms,
     recovery,
@@ -424,3 +427,20 @@ def erase_withdrawn_people(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Take in the raw lines month by month; rows that each refresh added to the eight tables."""
     return increments.incremental_refresh(read_lines(spark, folder), new_run_folder(spark, "incremental_refresh"))
+
+
+def one_to_one_training_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """A training table in which each reading serves at most once, despite slightly differing clocks."""
+    zones = computed_zones(spark, folder, "step_trainer_trusted")
+    return matching.one_to_one_training_pairs(zones.step_trainer_trusted, zones.accelerometer_trusted, zones.customer_curated)
+
+
+def device_clock_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each step trainer's clock runs ahead of its owners' phones."""
+    zones = computed_zones(spark, folder, "step_trainer_trusted")
+    return clocks.device_clock_offsets(zones.step_trainer_trusted, zones.accelerometer_trusted, zones.customer_curated)
+
+
+def anonymised_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated people by birth date and registration, in groups too large to single anyone out."""
+    return anonymity.anonymised_customers(computed_zones(spark, folder, "customer_curated").customer_curated)
