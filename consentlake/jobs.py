@@ -21,9 +21,13 @@ from consentlake import schemas
 from consentlake.operators.aggregates import preview
 from consentlake.plans import (
     anonymity,
+    cadence,
     checks,
     clocks,
+    compaction,
     consent,
+    dependencies,
+    drift,
     erasure,
     increments,
     ingest,
@@ -444,3 +448,27 @@ def device_clock_offsets(spark: SparkSession, folder: str) -> DataFrame:
 def anonymised_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Curated people by birth date and registration, in groups too large to single anyone out."""
     return anonymity.anonymised_customers(computed_zones(spark, folder, "customer_curated").customer_curated)
+
+
+def compacted_refreshes(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the raw lines month by month, then merge the small files this leaves; files before and after."""
+    root = new_run_folder(spark, "compacted_refreshes")
+    increments.incremental_refresh(read_lines(spark, folder), root)
+    return compaction.merge_small_files(spark, root)
+
+
+def reading_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How the distribution of each sensor value shifts from month to month."""
+    zones = computed_zones(spark, folder, "step_trainer_trusted")
+    return drift.reading_drift_by_month(zones.accelerometer_trusted, zones.step_trainer_trusted)
+
+
+def customer_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which customer columns determine others with few exceptions."""
+    return dependencies.customer_dependencies(read_table(spark, folder, "customer_landing"))
+
+
+def walking_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each person moves in each exercise, from the delivered phone readings."""
+    phone = lower_names(spark.read.parquet(table_path(folder, "accelerometer_deliveries")))
+    return cadence.walking_cadence(phone, read_table(spark, folder, "customer_landing"))

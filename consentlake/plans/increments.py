@@ -29,7 +29,8 @@ from consentlake.plans.zones import Zones, checkpointed
 from consentlake.sources.landing import scan_feed_lines
 
 TAKEN_LINES = "taken_lines"
-RECORD = "month string, table_name string, path string, rows_added bigint"
+# What a refresh added. A merge of files has no month and names the folders that it replaces.
+RECORD = "month string, table_name string, path string, rows_added bigint, replaces array<string>"
 DAY_MICROS = 86_400_000_000
 
 
@@ -47,7 +48,7 @@ def within_month(received: Column, month: str) -> Column:
 
 
 def recorded(spark: SparkSession, root: str) -> list[Row]:
-    """What finished refreshes added: a row per month, table and refresh."""
+    """What finished refreshes added and merges replaced: a row per table and refresh or merge."""
     path = f"{root}/_refreshes"
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
@@ -55,8 +56,20 @@ def recorded(spark: SparkSession, root: str) -> list[Row]:
     return spark.read.schema(RECORD).parquet(path).collect()
 
 
+def add_to_record(spark: SparkSession, root: str, entries: list[tuple]) -> None:
+    """Make new folders part of their tables, all at once: the record's new file appears whole or not at all."""
+    spark.createDataFrame(entries, RECORD).coalesce(1).write.mode("append").parquet(f"{root}/_refreshes")
+
+
+def table_folders(name: str, record: list[Row]) -> list[str]:
+    """The folders that hold a table's rows now."""
+    own = [r for r in record if r["table_name"] == name]
+    replaced = {path for r in own for path in r["replaces"] or ()}
+    return [r["path"] for r in own if r["rows_added"] and r["path"] not in replaced]
+
+
 def _stored(spark: SparkSession, name: str, record: list[Row]) -> DataFrame:
-    paths = [r["path"] for r in record if r["table_name"] == name and r["rows_added"]]
+    paths = table_folders(name, record)
     schema = schemas.stored_schema(name)
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
@@ -89,7 +102,7 @@ def refresh_month(lines: DataFrame, month: str, root: str, **join_options) -> No
             rows = rows.unionByName(part)
         rows.write.parquet(path)
         new[name] = spark.read.schema(rows.schema).parquet(path)
-        entries.append((month, name, path, new[name].count()))
+        entries.append((month, name, path, new[name].count(), None))
 
     def now(name: str) -> DataFrame:
         return old[name].unionByName(new[name])
@@ -122,8 +135,7 @@ def refresh_month(lines: DataFrame, month: str, root: str, **join_options) -> No
         stages.machine_learning_curated(old[steps], now(phone), new[people], **join_options),
         stages.machine_learning_curated(old[steps], new[phone], old[people], **join_options),
     )
-    # One file, which appears whole or not at all.
-    spark.createDataFrame(entries, RECORD).coalesce(1).write.mode("append").parquet(f"{root}/_refreshes")
+    add_to_record(spark, root, entries)
 
 
 def incremental_refresh(lines: DataFrame, root: str, **join_options) -> DataFrame:
@@ -131,5 +143,7 @@ def incremental_refresh(lines: DataFrame, root: str, **join_options) -> DataFram
     months = lines.select(month_of(lines["received_at"]).alias("month")).distinct().collect()
     for month in sorted(r["month"] for r in months):
         refresh_month(lines, month, root, **join_options)
-    added = lines.sparkSession.read.schema(RECORD).parquet(f"{root}/_refreshes").where(F.col("table_name") != TAKEN_LINES)
+    added = lines.sparkSession.read.schema(RECORD).parquet(f"{root}/_refreshes").where(
+        (F.col("table_name") != TAKEN_LINES) & F.col("month").isNotNull()
+    )
     return added.groupBy("month", "table_name").agg(F.sum("rows_added").alias("rows_added"))
