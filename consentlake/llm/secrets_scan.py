@@ -5,14 +5,18 @@ hexadecimal strings. Further strings near a telling word are judged by their
 novelty: how many bytes they add to the compressed text around them. The
 compressor (zstandard) is primed with a dictionary of code identifiers, so
 names, words and whatever the surrounding text repeats cost next to nothing,
-while a random secret costs nearly its full length.
+while a secret costs as much as random characters of its alphabet would in its
+place. Strings count whole, however long they are, and after a find the
+search goes on with the string right behind it, so all lines of a key are found.
 """
 
 from __future__ import annotations
 
 import builtins
 import keyword
+import random
 import re
+import string
 import sys
 from functools import lru_cache
 
@@ -33,10 +37,17 @@ HEX = re.compile(r"[0-9a-f]{24,}+")  # only whole runs are matched, as each matc
 
 SENSITIVE = re.compile(r"(?:passw|secret|token|credential|private|auth|bearer|api.?key|access.?key)[a-z_-]*", re.IGNORECASE)
 SENSITIVE_HINTS = (b"passw", b"secret", b"token", b"credential", b"private", b"auth", b"bearer", b"key")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~!@#$%^&*-]{12,512}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~!@#$%^&*-]{12,}+")
 REACH = 48
+ADJOINING = 4
 AROUND = 512
-NOVELTY = 0.95
+
+# A secret costs at least this share of what random strings cost, and two bytes; short strings compress unevenly.
+NOVELTY = 0.85
+SLACK = 2
+RANDOM_STRINGS = 3
+HEXADECIMAL = "0123456789abcdef"
+ALPHABETS = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
 
 Span = tuple[int, int, str]
 
@@ -65,40 +76,67 @@ def compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False, write_checksum=False)
 
 
-def novelty(text: str, start: int, end: int) -> float:
-    """The bytes that ``text[start:end]`` adds to the compressed text around it, per byte of its own."""
+def random_strings(value: str) -> list[str]:
+    """Random strings as long as ``value`` and of its alphabet; always the same ones for the same value.
+
+    The alphabet has all letters of a case and all digits if the value has one of them, and the value's own symbols.
+    """
+    alphabet = HEXADECIMAL
+    if not set(value) <= set(HEXADECIMAL):
+        symbols = sorted(set(value).difference(*ALPHABETS))
+        alphabet = "".join([*(a for a in ALPHABETS if not set(a).isdisjoint(value)), *symbols])
+    pick = random.Random(value)
+    return ["".join(pick.choices(alphabet, k=len(value))) for _ in range(RANDOM_STRINGS)]
+
+
+def is_novel(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` compresses as badly between what surrounds it as random characters do."""
     around = (text[max(0, start - AROUND) : start] + text[end : end + AROUND]).encode()
-    value = text[start:end].encode()
     compress = compressor().compress
-    return (len(compress(around + value)) - len(compress(around))) / len(value)
+    known = len(compress(around))
+
+    def added(value: str) -> int:
+        return len(compress(around + value.encode())) - known
+
+    value = text[start:end]
+    own = added(value)
+    if own < NOVELTY * len(value) / 2:  # no alphabet of more than 16 characters costs so little
+        return False
+    return own >= NOVELTY * min(len(value), *map(added, random_strings(value))) + SLACK
 
 
 def novel_spans(text: str, known: list[Span]) -> list[Span]:
-    """Strings near a telling word, not found by a pattern, that do not compress.
+    """Strings near a telling word, not found by a pattern, that do not compress, and those that adjoin them.
 
     A string without a digit or with only digits is a word or a number, not a secret.
     """
-    found: dict[int, Span] = {}
+    judged: dict[int, bool] = {}
+    found: list[Span] = []
     for word in SENSITIVE.finditer(text):
-        for match in CANDIDATE.finditer(text, word.end(), min(len(text), word.end() + REACH + 512)):
+        limit = word.end() + REACH
+        for match in CANDIDATE.finditer(text, word.end()):
             start, end = match.span()
-            if start > word.end() + REACH:
+            if start > limit:
                 break
-            value = match[0]
-            if start in found or value.isdigit() or not any(map(str.isdigit, value)) or not any(map(str.isalpha, value)):
-                continue
-            if all(end <= s or e <= start for s, e, _ in known) and novelty(text, start, end) >= NOVELTY:
-                found[start] = (start, end, "novel")
-    return list(found.values())
+            if start not in judged:
+                value = match[0]
+                mixed = any(map(str.isdigit, value)) and any(map(str.isalpha, value))
+                free = all(end <= s or e <= start for s, e, _ in known)
+                judged[start] = mixed and free and is_novel(text, start, end)
+                if judged[start]:
+                    found.append((start, end, "novel"))
+            if judged[start]:
+                limit = max(limit, end + ADJOINING)
+    return found
 
 
 def scan(text: bytes | None) -> tuple[list[Span], list[Span]]:
     """What the patterns find in one text, and that with the novel strings."""
     if not text:
         return [], []
-    string, folded = text.decode(), text.lower()
-    base = pattern_spans(string, folded)
-    more = novel_spans(string, base) if any(hint in folded for hint in SENSITIVE_HINTS) else []
+    decoded, folded = text.decode(), text.lower()
+    base = pattern_spans(decoded, folded)
+    more = novel_spans(decoded, base) if any(hint in folded for hint in SENSITIVE_HINTS) else []
     return base, in_order([*base, *more])
 
 
