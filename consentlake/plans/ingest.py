@@ -20,6 +20,7 @@ from consentlake.functions.json_text import (
     is_single_object,
     json_kind,
     object_fields,
+    trimmed,
 )
 from consentlake.operators.aggregates import flag_count
 from consentlake.plans.checks import ZONE_COUNTS_SELECT, zone_counts
@@ -58,22 +59,24 @@ def type_mismatches(lines: DataFrame) -> DataFrame:
     """Per feed and declared column: present values of the wrong kind, and absent keys.
 
     Only lines that are exactly one object take part. A JSON null is neither
-    a mismatch nor absent; a key in another letter case is absent. One
+    a mismatch nor absent; a key in another letter case is absent. An object
+    that repeats a key cannot be read as a value, but is of the wrong kind anyway. One
     aggregation over the lines computes all 18 pairs of counts.
     """
     names = {feed: schemas.LANDING_SCHEMAS[feed].fieldNames() for feed in schemas.FEEDS}
     objects = lines.where(~is_blank_line("line") & is_single_object("line")).select(
-        "feed", *[F.when(F.col("feed") == feed, object_fields("line", own)).alias(f"_{feed}") for feed, own in names.items()]
+        "feed", F.json_object_keys(trimmed("line")).alias("_keys"), *[F.when(F.col("feed") == feed, object_fields("line", own)).alias(f"_{feed}") for feed, own in names.items()]
     )
     aggs, entries = [], []
     for feed in schemas.FEEDS:
         in_feed = F.col("feed") == F.lit(feed)
         for field in schemas.LANDING_SCHEMAS[feed].fields:
             value = F.col(f"_{feed}").getField(field.name)
-            present = value.isNotNull() & (json_kind(value) != F.lit("VOID"))
+            present = F.array_contains("_keys", field.name)
+            fitting = value.isNotNull() & ((json_kind(value) == F.lit("VOID")) | fits_type(value, field.dataType))
             tag = f"{feed}__{field.name.lower()}"
-            aggs.append(flag_count(in_feed & present & ~fits_type(value, field.dataType)).alias(f"m__{tag}"))
-            aggs.append(flag_count(in_feed & value.isNull()).alias(f"a__{tag}"))
+            aggs.append(flag_count(in_feed & present & ~fitting).alias(f"m__{tag}"))
+            aggs.append(flag_count(in_feed & ~present).alias(f"a__{tag}"))
             entries.append(f"'{feed}', '{field.name.lower()}', `m__{tag}`, `a__{tag}`")
     wide = objects.agg(*aggs)
     return wide.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (feed, column_name, mismatches, missing)")

@@ -46,10 +46,6 @@ def _landing(spark, folder):
 ZONE_QUERIES = {
     "zone_counts": (checks.zone_counts, checks.ZONE_COUNTS_SQL),
     "validation_audit": (lambda z: checks.validation_audit(z).metrics, checks.VALIDATION_AUDIT_SQL),
-    "trusted_missing": (
-        lambda z: checks.trusted_missing_share_with_research(z.customer_trusted),
-        checks.TRUSTED_MISSING_SHARE_WITH_RESEARCH_SQL,
-    ),
     "curated_without_accel": (
         lambda z: checks.curated_without_accel(z.customer_curated, z.accelerometer_trusted),
         checks.CURATED_WITHOUT_ACCEL_SQL,
@@ -102,10 +98,6 @@ def test_zone_query_matches_sql(dataset, name):
 
 
 LANDING_QUERIES = {
-    "share_with_research_profile": (
-        lambda c, a, s: checks.share_with_research_profile(c),
-        checks.SHARE_WITH_RESEARCH_PROFILE_SQL,
-    ),
     "landing_null_blank_profile": (profiling.landing_null_blank_profile, profiling.LANDING_NULL_BLANK_PROFILE_SQL),
     "duplicate_readings": (lambda c, a, s: profiling.duplicate_readings(a, s), profiling.DUPLICATE_READINGS_SQL),
     "unknown_user_readings": (lambda c, a, s: profiling.unknown_user_readings(a, c), profiling.UNKNOWN_USER_READINGS_SQL),

@@ -6,6 +6,7 @@ import pytest
 
 from consentlake.operators.aggregates import distinct_rows
 from consentlake.operators.filters import normalize_keys, project_rename
+from consentlake.plans import checks, ingest
 from consentlake.sources.catalog import full_refresh, sink_json, sink_parquet_snappy
 from tests.oracle import assert_same_bag
 
@@ -42,3 +43,15 @@ def test_sinks_replace_what_was_there(spark, table, scratch, fmt):
     assert_same_bag(spark.read.schema(table.schema).format(fmt).load(path).collect(), ROWS)
     full_refresh(table.where("n = 2"), path, fmt)
     assert_same_bag(spark.read.schema(table.schema).format(fmt).load(path).collect(), [(None, 2), (None, 2)])
+
+
+def test_research_consents_are_profiled(spark):
+    rows = spark.createDataFrame([(None,), (0,), (5,), (None,), (None,)], "sharewithresearchasofdate long")
+    assert tuple(checks.share_with_research_profile(rows).first()) == (3, 0)
+
+
+def test_an_object_that_repeats_a_key_is_a_mismatch(spark):
+    lines = ['{"email":{"a":1,"a":2},"phone":"5"}', '{"email":null,"Phone":"5"}', '{"phone":5}']
+    frame = spark.createDataFrame([("customer", line) for line in lines], "feed string, line string")
+    found = {r.column_name: (r.mismatches, r.missing) for r in ingest.type_mismatches(frame).collect() if r.feed == "customer"}
+    assert found["email"] == (1, 1) and found["phone"] == (1, 1) and found["birthday"] == (0, 3)
