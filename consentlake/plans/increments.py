@@ -10,7 +10,8 @@ repeated refresh adds.
 
 Tables only grow, so a derived table's new rows are those with at least one
 new input row: new readings of known people, and stored readings of people
-or devices that the new records admit.
+or devices that the new records admit. Where new readings pair with stored
+ones, only stored readings of the same days are read.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ TAKEN_LINES = "taken_lines"
 # What a refresh added. A merge of files has no month and names the folders that it replaces.
 RECORD = "month string, table_name string, path string, rows_added bigint, replaces array<string>"
 DAY_MICROS = 86_400_000_000
+DAY_MS = 86_400_000
+# Ranges of days that a scan is asked for at most; beyond that, one range spans them all.
+MOST_RANGES = 100
 
 
 def month_of(received: Column) -> Column:
@@ -80,6 +84,29 @@ def current_tables(spark: SparkSession, root: str) -> Zones:
     return Zones(**{name: _stored(spark, name, record) for name in schemas.TABLE_NAMES})
 
 
+def on_days_of(stored: DataFrame, time: str, readings: DataFrame, other_time: str) -> DataFrame:
+    """Stored readings taken on days on which ``readings`` were taken.
+
+    The days are turned into ranges of ``time``, which let a file scan skip what lies
+    outside. There are at most as many as the calendar has days.
+    """
+    day = F.expr(f"{other_time} div {DAY_MS}").alias("day")  # towards 0, so the day around 1970 is two days long
+    days = sorted(r["day"] for r in readings.where(F.col(other_time).isNotNull()).select(day).distinct().collect())
+    ranges: list[list[int]] = []
+    for own in days:
+        if ranges and own == ranges[-1][1] + 1:
+            ranges[-1][1] = own
+        else:
+            ranges.append([own, own])
+    if len(ranges) > MOST_RANGES:
+        ranges = [[days[0], days[-1]]]
+    touched = F.lit(False)
+    for first, last in ranges:
+        start, end = max(-(2**63), (first - (first <= 0)) * DAY_MS), min(2**63 - 1, (last + 1) * DAY_MS)
+        touched |= F.col(time).between(start, end)
+    return stored.where(touched)
+
+
 def refresh_month(lines: DataFrame, month: str, root: str, **join_options) -> None:
     """Add what the month's lines that no earlier refresh took in change in the eight tables."""
     spark = lines.sparkSession
@@ -131,9 +158,13 @@ def refresh_month(lines: DataFrame, month: str, root: str, **join_options) -> No
     steps, phone, people = "step_trainer_trusted", "accelerometer_trusted", "customer_curated"
     add(
         "machine_learning_curated",
-        stages.machine_learning_curated(new[steps], now(phone), now(people), **join_options),
+        stages.machine_learning_curated(
+            new[steps], on_days_of(now(phone), "timestamp", new[steps], "sensorreadingtime"), now(people), **join_options
+        ),
         stages.machine_learning_curated(old[steps], now(phone), new[people], **join_options),
-        stages.machine_learning_curated(old[steps], new[phone], old[people], **join_options),
+        stages.machine_learning_curated(
+            on_days_of(old[steps], "sensorreadingtime", new[phone], "timestamp"), new[phone], old[people], **join_options
+        ),
     )
     add_to_record(spark, root, entries)
 
