@@ -29,6 +29,7 @@ from consentlake.plans import (
     dependencies,
     drift,
     erasure,
+    exports,
     increments,
     ingest,
     lateness,
@@ -472,3 +473,8 @@ def walking_cadence(spark: SparkSession, folder: str) -> DataFrame:
     """How fast each person moves in each exercise, from the delivered phone readings."""
     phone = lower_names(spark.read.parquet(table_path(folder, "accelerometer_deliveries")))
     return cadence.walking_cadence(phone, read_table(spark, folder, "customer_landing"))
+
+
+def personal_data_export(spark: SparkSession, folder: str) -> DataFrame:
+    """A copy for every person of all that the eight tables hold about them, written to a folder per person."""
+    return exports.export_personal_data(computed_zones(spark, folder), new_run_folder(spark, "personal_data_export"))
