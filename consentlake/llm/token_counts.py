@@ -22,6 +22,9 @@ from consentlake.llm.texts import annotate, table
 
 CONTEXT_TOKENS = 2048
 
+# Longer pieces rarely come again, and texts without spaces are one piece.
+REMEMBERED_BYTES = 32
+
 
 def byte_symbols() -> list[str]:
     """The printable character that byte-level vocabularies write for each byte."""
@@ -34,10 +37,12 @@ class TokenCounter:
     """Counts tokens as a lower-casing word-level BPE tokenizer file defines them.
 
     Special tokens written out in a text count as one token each. Counts of
-    recent chunks between spaces are remembered, up to ``remember`` of them.
+    recent words and chunks between spaces are remembered, up to ``remember``
+    of each and only those of ``REMEMBERED_BYTES`` or fewer, so the memory
+    they take is bounded in every language.
     """
 
-    def __init__(self, definition: str, remember: int = 1_000_000):
+    def __init__(self, definition: str, remember: int = 250_000):
         spec = json.loads(definition)
         model = spec["model"]
         ids = {}
@@ -101,7 +106,8 @@ class TokenCounter:
         for part in parts:
             # Lower-casing is per character: a capital sigma never becomes a final one.
             lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            total += sum(map(self.merged, self.words.findall(lowered)))
+            for word in self.words.findall(lowered):
+                total += self.merged(word) if len(word) <= REMEMBERED_BYTES // 4 or len(word.encode()) <= REMEMBERED_BYTES else self.merge(word)
         return total
 
     def __call__(self, text: bytes | None) -> int:
@@ -111,9 +117,11 @@ class TokenCounter:
         for chunk in text.split(b" "):
             n = known.get(chunk)
             if n is None:
-                if len(known) >= self.remember:
-                    known.clear()
-                n = known[chunk] = self.chunk(chunk)
+                n = self.chunk(chunk)
+                if len(chunk) <= REMEMBERED_BYTES:
+                    if len(known) >= self.remember:
+                        known.clear()
+                    known[chunk] = n
             total += n
         return total
 
