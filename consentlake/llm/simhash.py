@@ -4,15 +4,19 @@ A text's 64-bit fingerprint has each bit that more than half of its word
 shingles' hashes have. Texts are linked when their fingerprints differ in at
 most ``distance`` bits.
 
-Links are found with a vantage-point tree over the distinct fingerprints.
+Links are found with vantage-point trees over the distinct fingerprints.
 Every node has a vantage point and splits fingerprints by their Hamming
-distance to it. Each level measures that distance on bits of its own, so the
-triangle bounds of all levels add up: two fingerprints on different sides of
-a threshold differ by at least the sum of what separates them from it, level
-by level. A branch is pruned once this sum exceeds ``distance``; a
-fingerprint close to a boundary also visits the shard beyond it. Each leaf is
-a shard that one task searches, pruning by the distance to a further vantage
-point. The task returns which fingerprints hang together, never all pairs.
+distance to it; each leaf is a shard that one task searches, pruning by the
+distance to a further vantage point. The task returns which fingerprints hang
+together, never all pairs.
+
+There is one tree more than bits may differ, and each has bits of its own.
+Two close fingerprints agree on all bits of at least one tree. By the triangle
+inequality they are equally far from all its vantage points, so it never parts
+them, and every fingerprint visits one shard per tree however deep the trees
+are. Where many fingerprints agree on a tree's bits, its nodes go on to split
+them by all 64 bits; there a fingerprint within ``distance`` of a boundary
+visits the shards on both sides.
 """
 
 from __future__ import annotations
@@ -34,10 +38,13 @@ SHINGLE_WORDS = 3
 DISTANCE = 2
 SEED = 42
 
-# Fingerprints that one shard holds on average, and the sample the tree is fitted on.
-SHARD_SIZE = 8_192
-SAMPLE_SIZE = 16_384
-MAX_LEVELS = 16
+# Fingerprints that a shard holds at most, about, and how many of them the trees are fitted on.
+SHARD_SIZE = 16_384
+SAMPLED = 16
+
+ALL_BITS = (1 << 64) - 1
+# The largest share of a node's fingerprints that may visit one side of a boundary that others cross.
+WORTHWHILE = 0.8
 
 
 def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
@@ -64,54 +71,78 @@ def with_fingerprints(docs: DataFrame, keep: list[str], words: int = SHINGLE_WOR
 
 
 @dataclass
-class Tree:
-    """Vantage points and thresholds of a complete binary tree, level by level."""
-
-    masks: list[int]
-    vantage: list[np.ndarray]
-    threshold: list[np.ndarray]
-
-    def shards(self, points: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-        """(index of point, shard) for the home shard and every shard that may hold a close point."""
-        index = np.arange(len(points))
-        node = np.zeros(len(points), dtype=np.int64)
-        spent = np.zeros(len(points), dtype=np.int64)
-        for mask, vantage, threshold in zip(self.masks, self.vantage, self.threshold, strict=True):
-            away = np.bitwise_count((points[index] ^ vantage[node]) & np.uint64(mask)).astype(np.int64)
-            inside = away <= threshold[node]
-            cost = np.where(inside, threshold[node] + 1 - away, away - threshold[node])
-            over = spent + cost <= distance
-            index = np.concatenate([index, index[over]])
-            node = np.concatenate([2 * node + ~inside, (2 * node + inside)[over]])
-            spent = np.concatenate([spent, (spent + cost)[over]])
-        return index, node
-
-
-def fit_tree(sample: np.ndarray, levels: int) -> Tree:
-    """A tree whose thresholds halve the sample at every node as evenly as they can."""
-    masks = [sum(1 << b for b in range(64) if b % levels == level) for level in range(levels)]
-    node = np.zeros(len(sample), dtype=np.int64)
-    tree = Tree(masks, [], [])
-    for level, mask in enumerate(masks):
-        size = 1 << level
-        order = np.argsort(node, kind="stable")
-        starts = np.searchsorted(node[order], np.arange(size + 1))
-        vantage = np.zeros(size, dtype=np.uint64)
-        threshold = np.zeros(size, dtype=np.int64)
-        for k in range(size):
-            own = sample[order[starts[k] : starts[k + 1]]]
-            best = len(own) + 1
-            for candidate in own[:: max(1, len(own) // 4)][:4]:
-                away = np.bitwise_count((own ^ candidate) & np.uint64(mask))
-                inside = np.cumsum(np.bincount(away, minlength=2))
-                uneven = np.abs(2 * inside - len(own))
-                if uneven.min() < best:
-                    best, vantage[k], threshold[k] = uneven.min(), candidate, uneven.argmin()
-        tree.vantage.append(vantage)
-        tree.threshold.append(threshold)
-        away = np.bitwise_count((sample ^ vantage[node]) & np.uint64(mask))
-        node = 2 * node + (away > threshold[node])
-    return tree
+class Forest:
+    """The nodes of all trees; the first ones are the roots.
+
+    Fingerprints farther than ``threshold`` from ``vantage``, counting the
+    bits of ``mask``, go to the node ``child``, the others to the one after
+    it, and those within ``reach`` of the boundary to both. Leaves have no
+    child (0).
+    """
+
+    roots: int
+    vantage: np.ndarray
+    mask: np.ndarray
+    threshold: np.ndarray
+    reach: np.ndarray
+    child: np.ndarray
+
+    def shards(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(index of point, leaf) for every shard that a point visits."""
+        index = np.tile(np.arange(len(points)), self.roots)
+        node = np.repeat(np.arange(self.roots), len(points))
+        arrived = []
+        while len(index):
+            leaf = self.child[node] == 0
+            arrived.append((index[leaf], node[leaf]))
+            index, node = index[~leaf], node[~leaf]
+            away = np.bitwise_count((points[index] ^ self.vantage[node]) & self.mask[node]).astype(np.int64)
+            beyond = away > self.threshold[node] - self.reach[node]
+            within = away <= self.threshold[node] + self.reach[node]
+            index = np.concatenate([index[beyond], index[within]])
+            node = np.concatenate([self.child[node[beyond]], self.child[node[within]] + 1])
+        return tuple(np.concatenate([a[i] for a in arrived]) if arrived else np.zeros(0, np.int64) for i in (0, 1))
+
+
+def best_split(own: np.ndarray, mask: int, reach: int) -> tuple[int, np.uint64, int]:
+    """(size of the larger side, vantage point, threshold) of the most even split found."""
+    best = (len(own), own[0], 0)
+    for candidate in own[:: max(1, len(own) // 8)][:8]:
+        away = np.bincount(np.bitwise_count((own ^ candidate) & np.uint64(mask)), minlength=65)
+        upto = np.concatenate([np.zeros(reach + 1, np.int64), np.cumsum(away), np.full(reach, len(own))])
+        # Entry d + reach + 1 counts the fingerprints at distance d or less.
+        larger = np.maximum(upto[2 * reach + 1 :], len(own) - upto[1 : len(upto) - 2 * reach])
+        if larger.min() < best[0]:
+            best = (int(larger.min()), candidate, int(larger.argmin()))
+        if best[0] < 0.6 * len(own):
+            break
+    return best
+
+
+def fit_forest(sample: np.ndarray, distance: int, sampled: int = SAMPLED) -> Forest:
+    """Trees that split the sample until no leaf has more than ``sampled`` of it, or splitting stops helping."""
+    trees = distance + 1 if len(sample) > sampled else 1  # a single shard holds few fingerprints
+    nodes = [(0, 0, 0, 0, 0)] * trees
+    waiting = [(tree, sum(1 << b for b in range(tree, 64, trees)), 0, sample) for tree in range(trees)]
+    while waiting:
+        node, mask, reach, own = waiting.pop()
+        if len(own) <= sampled:
+            continue
+        larger, vantage, threshold = best_split(own, mask, reach)
+        if larger == len(own) and not reach:  # all agree on the tree's bits
+            mask, reach = ALL_BITS, distance
+            larger, vantage, threshold = best_split(own, mask, reach)
+        if larger == len(own) or reach and larger > WORTHWHILE * len(own):
+            continue
+        away = np.bitwise_count((own ^ vantage) & np.uint64(mask)).astype(np.int64)
+        child = len(nodes)
+        nodes[node] = (int(vantage), mask, threshold, reach, child)
+        nodes += [(0, 0, 0, 0, 0)] * 2
+        waiting.append((child, mask, reach, own[away > threshold - reach]))
+        waiting.append((child + 1, mask, reach, own[away <= threshold + reach]))
+    vantage, mask, threshold, reach, child = zip(*nodes, strict=True)
+    unsigned = [np.array(values, dtype=np.uint64) for values in (vantage, mask)]
+    return Forest(trees, *unsigned, *(np.array(values, dtype=np.int32) for values in (threshold, reach, child)))
 
 
 def linked(points: np.ndarray, distance: int) -> np.ndarray:
@@ -141,17 +172,20 @@ def linked(points: np.ndarray, distance: int) -> np.ndarray:
 
 
 def fingerprint_groups(fingerprints: DataFrame, distance: int = DISTANCE, shard_size: int = SHARD_SIZE) -> DataFrame:
-    """(left, right): each linked distinct ``fingerprint`` and the groups it belongs to within shards."""
+    """(left, right): each linked distinct ``fingerprint`` and the groups it belongs to within shards.
+
+    The trees are fitted on a sample, ``SAMPLED`` fingerprints for every
+    ``shard_size``, so they grow with the table and shards do not.
+    """
     spark = fingerprints.sparkSession
-    count = fingerprints.count()
-    levels = min(MAX_LEVELS, max(0, (count - 1).bit_length() - (shard_size - 1).bit_length()))
-    sample = fingerprints.orderBy(F.xxhash64("fingerprint", F.lit(SEED))).limit(SAMPLE_SIZE).collect() if levels else []
-    tree = spark.sparkContext.broadcast(fit_tree(np.array([r[0] for r in sample], dtype=np.int64).view(np.uint64), levels))
+    chosen = F.pmod(F.xxhash64("fingerprint", F.lit(SEED)), F.lit(max(1, shard_size // SAMPLED))) == 0
+    sample = fingerprints.where(chosen).toArrow().column("fingerprint").to_numpy()
+    forest = spark.sparkContext.broadcast(fit_forest(np.sort(sample).view(np.uint64), distance))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = batch.column(0).to_numpy()
-            index, shard = tree.value.shards(points.view(np.uint64), distance)
+            index, shard = forest.value.shards(points.view(np.uint64))
             yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(points[index])], names=["shard", "fingerprint"])
 
     def search(key: tuple, shard: pa.Table) -> pa.Table:
