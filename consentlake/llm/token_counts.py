@@ -42,7 +42,7 @@ class TokenCounter:
     they take is bounded in every language.
     """
 
-    def __init__(self, definition: str, remember: int = 250_000):
+    def __init__(self, definition: str, remember: int = 500_000):
         spec = json.loads(definition)
         model = spec["model"]
         ids = {}
