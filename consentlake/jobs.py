@@ -30,6 +30,7 @@ from consentlake.plans import (
     drift,
     erasure,
     exports,
+    gap_filling,
     increments,
     ingest,
     lateness,
@@ -475,6 +476,14 @@ def walking_cadence(spark: SparkSession, folder: str) -> DataFrame:
     return cadence.walking_cadence(phone, read_table(spark, folder, "customer_landing"))
 
 
+def missing_step_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances estimated from phone motion, to fill gaps where the step trainer delivered no reading."""
+    phone, steps = (
+        lower_names(spark.read.parquet(table_path(folder, name))) for name in ("accelerometer_deliveries", "step_trainer_deliveries")
+    )
+    return gap_filling.missing_step_distances(phone, steps, read_table(spark, folder, "customer_landing"))
+
+
 def personal_data_export(spark: SparkSession, folder: str) -> DataFrame:
     """A copy for every person of all that the eight tables hold about them, written to a folder per person."""
     return exports.export_personal_data(computed_zones(spark, folder), new_run_folder(spark, "personal_data_export"))
