@@ -6,11 +6,15 @@ and estimates the next bit from them (Krichevsky-Trofimov). Context-tree
 weighting mixes the estimates of all depths, from no context to ``DEPTH``
 bytes, each by how well it has coded the training texts.
 
-The counts come from all training texts. The two bytes before a symbol name
-the subtree it belongs to; subtrees are computed apart from each other, and
-only the two levels above them, of fixed size, are put together on the
-driver. Texts are scored against as many subtrees at a time as fit
-``MODEL_ROWS``; a larger model takes several passes, whose scores add up.
+The tree is built upwards in three steps, and read downwards in the same
+three. Four bytes of context name a group of symbols that is worked on in one
+piece (depths 4 to 6); two bytes name a group of those groups' nodes (depths 2
+and 3). The nodes of depths 0 and 1 are few, whatever the texts. What the
+levels above a node make of its estimate ``x`` is always ``base + slope * x``,
+so two numbers a node carry everything down.
+
+Symbols that only texts outside the training set hold take part with a count
+of zero. They change no estimate, and get their own chance like all others.
 """
 
 from __future__ import annotations
@@ -20,14 +24,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-DEPTH = 4
+DEPTH = 6
 END = 0xFF  # no UTF-8 text holds this byte; it ends every text
-MODEL_ROWS = 12_000_000
-
-# What a row of the model describes: a whole symbol, or a node of 4, 3 or 2 context bytes.
-SYMBOL, NODE = 1, {4: 2, 3: 3, 2: 4}
-TAG_SHIFT = 40
+# The lowest bits of a symbol or node that its group's name leaves out: two context bytes and the symbol.
+GROUP_BITS = 24
+GROUP_ROWS = 200_000
 
 HALF = 0.5
 
@@ -82,8 +85,13 @@ def nodes_of(symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (1 << steps) | (symbol >> (8 - steps)), symbol >> (7 - steps) & 1
 
 
+def parents(keys: np.ndarray) -> np.ndarray:
+    """The nodes with one context byte less; a node's number is its context, then its place among the decisions."""
+    return keys >> 16 << 8 | keys & 0xFF
+
+
 class Level:
-    """Nodes of one depth with their counts, estimates and the levels below."""
+    """The nodes of one depth: the counts of equal keys put together, and the weight of the own estimate."""
 
     def __init__(self, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None):
         self.keys, self.inverse = np.unique(keys, return_inverse=True)
@@ -98,132 +106,119 @@ class Level:
             self.weight = own_weight(coded, summed)
             self.coded = np.logaddexp(coded, summed) - math.log(2)
 
-    def mix(self, deeper: np.ndarray | float) -> np.ndarray:
-        return self.weight * self.chance + (1 - self.weight) * deeper
-
-
-def subtree(keys: np.ndarray, counts: np.ndarray) -> tuple[Level, Level, Level]:
-    """The levels of 4, 3 and 2 context bytes below one pair of preceding bytes."""
-    node, bit = nodes_of(keys & 0xFF)
-    places = ((keys & 0xFFFFFF00) | node).ravel()
-    times = np.broadcast_to(counts, node.shape)
-    four = Level(places & 0xFFFFFF, (times * (1 - bit)).ravel(), (times * bit).ravel(), None)
-    three = Level(four.keys & 0xFF00FF, four.zeros, four.ones, four.coded)
-    two = Level(three.keys & 0xFF, three.zeros, three.ones, three.coded)
-    return four, three, two
-
-
-def subtree_summary(key: tuple, rows: pa.Table) -> pa.Table:
-    """What the levels above need of one subtree: a row per decision."""
-    _, _, two = subtree(rows.column("key").to_numpy(), rows.column("n").to_numpy().astype(np.float64))
-    return pa.table(
-        {
-            "before": pa.array(np.full(len(two.keys), key[0].as_py() >> 8), type=pa.int32()),
-            "node": pa.array(two.keys, type=pa.int32()),
-            "zeros": two.zeros,
-            "ones": two.ones,
-            "coded": two.coded,
-        }
-    )
-
-
-class Top:
-    """The levels of one and no context byte, as ``base + slope * (chance of the deeper levels)``."""
-
-    def __init__(self, before: np.ndarray, node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, coded: np.ndarray):
-        one = Level(before.astype(np.int64) << 8 | node, zeros, ones, coded)
-        none = Level(one.keys & 0xFF, one.zeros, one.ones, one.coded)
-        self.base = np.full(1 << 16, HALF / 2)
-        self.slope = np.full(1 << 16, HALF)
-        every = np.arange(1 << 16)
-        weight, chance = np.full(256, HALF), np.full(256, HALF)
-        weight[none.keys], chance[none.keys] = none.weight, none.chance
-        node = every & 0xFF
-        # A context never seen says nothing: all its levels give one half.
-        self.base, self.slope = weight[node] * chance[node] + (1 - weight[node]) * HALF, np.zeros(1 << 16)
-        root = none.keys.searchsorted(one.keys & 0xFF)
-        rest = 1 - none.weight[root]
-        self.base[one.keys] = none.weight[root] * none.chance[root] + rest * one.weight * one.chance
-        self.slope[one.keys] = rest * (1 - one.weight)
-
-    def chance(self, place: np.ndarray, deeper: np.ndarray | float) -> np.ndarray:
-        """The chance of a 1 at ``place``: the preceding byte, then the node."""
-        return self.base[place] + self.slope[place] * deeper
-
-
-def subtree_rows(key: tuple, rows: pa.Table, top: Top) -> pa.Table:
-    """The model's rows for one subtree: log10 chances of seen symbols, and chances at nodes."""
-    pair = key[0].as_py()
-    symbol = rows.column("key").to_numpy()
-    four, three, two = subtree(symbol, rows.column("n").to_numpy().astype(np.float64))
-
-    def final(level: np.ndarray, chance: np.ndarray) -> np.ndarray:
-        return top.chance(pair >> 8 << 8 | (level & 0xFF), chance)
-
-    up3, up2 = four_to_three(four, three), three_to_two(three, two)
-    full = final(four.keys, mixed(two, up2[up3], mixed(three, up3, four.chance)))
-    partly = final(three.keys, mixed(two, up2, three.mix(HALF)))
-    barely = final(two.keys, two.mix(HALF))
+    def above(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What the next level up is built from."""
+        return parents(self.keys), self.zeros, self.ones, self.coded
+
+
+def ascend(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, coded: np.ndarray | None, depths: int) -> list[Level]:
+    """The levels above the given rows, deepest first."""
+    levels = [Level(keys, zeros, ones, coded)]
+    while len(levels) < depths:
+        levels.append(Level(*levels[-1].above()))
+    return levels
+
+
+def descend(levels: list[Level], base: np.ndarray, slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``base`` and ``slope`` for each row under the deepest level, given those for each node of the highest."""
+    for level in reversed(levels):
+        base, slope = base + slope * level.weight * level.chance, slope * (1 - level.weight)
+        base, slope = base[level.inverse], slope[level.inverse]
+    return base, slope
+
+
+def symbol_levels(symbol: np.ndarray, n: np.ndarray) -> list[Level]:
+    """The levels of 6, 5 and 4 context bytes over whole groups of symbols."""
+    node, bit = nodes_of(symbol & 0xFF)
+    keys = (symbol & ~np.int64(0xFF) | node).ravel()
+    return ascend(keys, (n * (1 - bit)).ravel(), (n * bit).ravel(), None, 3)
+
+
+def middle_levels(nodes: pa.Table) -> list[Level]:
+    """The levels of 3 and 2 context bytes over whole groups of nodes with 4."""
+    return ascend(parents(nodes["key"].to_numpy()), *(nodes[c].to_numpy() for c in ("zeros", "ones", "coded")), 2)
+
+
+def _nodes(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, coded: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"key": keys, "zeros": zeros, "ones": ones, "coded": coded})
+
+
+def low_nodes(symbols: pa.Table) -> pa.RecordBatch:
+    """The nodes with 4 context bytes, from symbols (``key``) and their training counts (``n``)."""
+    four = symbol_levels(symbols["key"].to_numpy(), symbols["n"].to_numpy())[-1]
+    return _nodes(four.keys, four.zeros, four.ones, four.coded)
+
+
+def middle_nodes(nodes: pa.Table) -> pa.RecordBatch:
+    """What nodes with 4 context bytes add to those with one."""
+    return _nodes(*middle_levels(nodes)[-1].above())
+
+
+def top(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, coded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``base`` and ``slope`` under every node with one context byte, by the node's number."""
+    levels = ascend(keys, zeros, ones, coded, 2)
+    size = len(levels[-1].keys)
+    base, slope = np.zeros(1 << 16), np.zeros(1 << 16)
+    base[keys], slope[keys] = descend(levels, np.zeros(size), np.ones(size))
+    return base, slope
+
+
+def middle_chances(nodes: pa.Table, base: np.ndarray, slope: np.ndarray) -> pa.RecordBatch:
+    """``base`` and ``slope`` for every node with 4 context bytes, given those of ``top``."""
+    levels = middle_levels(nodes)
+    above = parents(levels[-1].keys)
+    base, slope = descend(levels, base[above], slope[above])
+    return pa.RecordBatch.from_pydict({"key": nodes["key"].to_numpy(), "base": base, "slope": slope})
+
+
+def symbol_chances(rows: pa.Table) -> pa.RecordBatch:
+    """The log10 probability (``value``) of every symbol after its context.
+
+    ``rows`` hold whole groups: their symbols, and the rows of ``middle_chances``, which have no ``n``.
+    """
+    is_symbol = rows["n"].is_valid()
+    own, above = rows.filter(is_symbol), rows.filter(pc.invert(is_symbol)).sort_by("key")
+    symbol = own["key"].to_numpy()
+    ones, _ = descend(symbol_levels(symbol, own["n"].to_numpy()), above["base"].to_numpy(), above["slope"].to_numpy())
     _, bit = nodes_of(symbol & 0xFF)
-    ones = full[four.inverse].reshape(bit.shape)
-    coded = np.log10(np.where(bit == 1, ones, 1 - ones)).sum(axis=0)
-    above = pair << 24
-    keys = [SYMBOL << TAG_SHIFT | symbol]
-    keys += [NODE[depth] << TAG_SHIFT | above | level.keys for depth, level in ((4, four), (3, three), (2, two))]
-    return pa.table({"key": np.concatenate(keys), "value": np.concatenate([coded, full, partly, barely])})
-
-
-def four_to_three(four: Level, three: Level) -> np.ndarray:
-    return three.inverse[: len(four.keys)]
-
-
-def three_to_two(three: Level, two: Level) -> np.ndarray:
-    return two.inverse[: len(three.keys)]
-
-
-def mixed(level: Level, of: np.ndarray, deeper: np.ndarray) -> np.ndarray:
-    """The estimates of ``level``'s nodes, given for each deeper node, mixed with the deeper ones."""
-    return level.weight[of] * level.chance[of] + (1 - level.weight[of]) * deeper
-
-
-class Scorer:
-    """Scores texts against a sorted part of the model's rows."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray, top: Top, part: int = 0, parts: int = 1):
-        self.keys, self.values, self.top, self.part, self.parts = keys, values, top, part, parts
-        self.nodes = int(np.searchsorted(keys, (SYMBOL + 1) << TAG_SHIFT))
-
-    def __call__(self, texts: list[bytes]) -> np.ndarray:
-        """The log10 probability of every text, or this part's share of it."""
-        keys, starts = symbols(texts)
-        seen = self.keys[: self.nodes]
-        wanted = SYMBOL << TAG_SHIFT | keys
-        at = np.minimum(np.searchsorted(seen, wanted), max(0, len(seen) - 1))
-        known = seen[at] == wanted if len(seen) else np.zeros(len(keys), dtype=bool)
-        scores = np.zeros(len(keys))
-        scores[known] = self.values[at[known]]
-        new = ~known
-        if self.parts > 1:
-            new &= part_of(keys >> 24, self.parts) == self.part
-        scores[new] = self._unseen(keys[new])
-        return np.add.reduceat(scores, starts) if len(starts) else np.zeros(0)
-
-    def _unseen(self, keys: np.ndarray) -> np.ndarray:
-        """Scores symbols never seen after their context, decision by decision."""
-        node, bit = nodes_of(keys & 0xFF)
-        context = np.broadcast_to(keys & ~np.int64(0xFF), node.shape)
-        ones = self.top.chance((keys >> 32 << 8) | node, HALF)
-        for depth, mask in ((2, 0xFFFF000000), (3, 0xFFFFFF0000), (4, 0xFFFFFFFF00)):
-            wanted = NODE[depth] << TAG_SHIFT | context & mask | node
-            at = np.minimum(np.searchsorted(self.keys, wanted), max(0, len(self.keys) - 1))
-            if len(self.keys):
-                ones = np.where(self.keys[at] == wanted, self.values[at], ones)
-        return np.log10(np.where(bit == 1, ones, 1 - ones)).sum(axis=0)
-
-
-def part_of(pair: np.ndarray, parts: int) -> np.ndarray:
-    """The part of the model that holds a pair of preceding bytes."""
-    return (pair * 40503 & 0xFFFF) % parts
+    ones = ones.reshape(bit.shape)
+    value = np.log10(np.where(bit == 1, ones, 1 - ones)).sum(axis=0)
+    return pa.RecordBatch.from_pydict({"key": symbol, "value": value, "total": own["total"].to_numpy()})
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = GROUP_ROWS) -> Iterator[pa.Table]:
+    """Rows that are sorted by ``part``, in tables of about ``rows`` rows that split no part."""
+    held: list[pa.RecordBatch] = []
+    new = 0
+    for batch in batches:
+        held.append(batch)
+        new += batch.num_rows
+        if new >= rows:
+            whole, new = pa.Table.from_batches(held), 0
+            part = whole["part"].to_numpy()
+            last = int(np.searchsorted(part, part[-1]))
+            if last:
+                yield whole.slice(0, last)
+            held = whole.slice(last).to_batches()
+    if any(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
+
+
+def scores(texts: list[bytes], keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each text, the sum of the values of its symbols among ``keys`` (sorted), and its other symbols."""
+    symbol, starts = symbols(texts)
+    order = np.argsort(symbol)  # neighbouring look-ups stay in the processor's cache
+    ordered = symbol[order]
+    known = np.zeros(len(symbol), dtype=bool)
+    found = np.zeros(len(symbol))
+    if len(keys):
+        at = np.minimum(np.searchsorted(keys, ordered), len(keys) - 1)
+        hit = keys[at] == ordered
+        known[order] = hit
+        found[order] = np.where(hit, values[at], 0.0)
+    ends = [*starts[1:].tolist(), len(symbol)]
+    others = [symbol[a:b][~known[a:b]] for a, b in zip(starts.tolist(), ends, strict=True)]
+    return np.add.reduceat(found, starts), others
 
 
 def portions(texts: list[bytes], size: int = 2 << 20) -> Iterator[list[bytes]]:

@@ -6,13 +6,12 @@ id, is held out from both.
 
 Word counts are met in two ways. Words so frequent that only a bounded
 number of them can exist are looked up while a text is read; the long tail
-is joined on the word.
+is joined on the word. The byte model's symbols are met likewise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,7 @@ from consentlake.session import ensure_checkpoint_dir
 HELD_OUT_OF = 10
 SMOOTHING = 0.1
 FREQUENT_WORDS = 500_000
+FREQUENT_SYMBOLS = 8_000_000
 WORD, BYTES = 0, 1
 # What a worker counts before it adds equal keys up.
 PENDING = 4_000_000
@@ -46,24 +46,27 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Tally:
-    """Counts integer keys, adding equal ones up from time to time."""
+    """Counts integer keys, in training texts and in all, adding equal ones up from time to time."""
 
     def __init__(self) -> None:
         self.keys: list[np.ndarray] = []
         self.counts: list[np.ndarray] = []
+        self.learned: list[np.ndarray] = []
         self.pending = 0
 
-    def add(self, keys: np.ndarray) -> None:
+    def add(self, keys: np.ndarray, training: bool) -> None:
         distinct, counts = np.unique(keys, return_counts=True)
         self.keys.append(distinct)
         self.counts.append(counts)
+        self.learned.append(counts * training)
         self.pending += len(distinct)
 
-    def take(self) -> tuple[np.ndarray, np.ndarray]:
-        keys, inverse = np.unique(np.concatenate([*self.keys, np.zeros(0, np.int64)]), return_inverse=True)
-        counts = np.bincount(inverse, np.concatenate([*self.counts, np.zeros(0)]), len(keys)).astype(np.int64)
+    def take(self) -> list[np.ndarray]:
+        """The distinct keys, how often training texts hold them, and how often all do."""
+        keys, inverse = np.unique(np.concatenate(self.keys), return_inverse=True)
+        sums = [np.bincount(inverse, np.concatenate(c), len(keys)).astype(np.int64) for c in (self.learned, self.counts)]
         self.__init__()
-        return keys, counts
+        return [keys, *sums]
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,33 +75,63 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def flush(least: int) -> Iterator[pa.RecordBatch]:
         for kind, tally in tallies.items():
             if tally.pending > least:
-                keys, counts = tally.take()
-                kinds = pa.array(np.full(len(keys), kind, dtype=np.int32))
-                yield pa.RecordBatch.from_arrays([kinds, pa.array(keys), pa.array(counts)], names=["kind", "key", "n"])
+                keys, n, total = tally.take()
+                yield pa.RecordBatch.from_pydict({"kind": np.full(len(keys), kind, dtype=np.int32), "key": keys, "n": n, "total": total})
 
     for batch in batches:
-        for texts in model.portions([(t or b"").lower() for t in batch.column(0).to_pylist()]):
-            tallies[WORD].add(word_hashes(texts)[0])
-            tallies[BYTES].add(model.symbols(texts)[0])
-            yield from flush(PENDING)
+        texts, held = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        for training in (True, False):
+            for portion in model.portions([(t or b"").lower() for t, h in zip(texts, held, strict=True) if h != training]):
+                if training:
+                    tallies[WORD].add(word_hashes(portion)[0], training)
+                tallies[BYTES].add(model.symbols(portion)[0], training)
+                yield from flush(PENDING)
     yield from flush(0)
 
 
-def learn_bytes(counts: DataFrame) -> tuple[DataFrame, model.Top]:
-    """The byte model's rows (``key``, ``value``) and its upper levels from symbol counts."""
-    pairs = counts.groupBy(F.shiftright("key", 24).alias("pair"))
-    summary = pairs.applyInArrow(model.subtree_summary, "before int, node int, zeros double, ones double, coded double")
-    upper = summary.groupBy("before", "node").agg(F.sum("zeros"), F.sum("ones"), F.sum("coded")).toPandas()
-    top = model.Top(*[upper[c].to_numpy() for c in upper.columns])  # 65,536 rows at most
-    rows = pairs.applyInArrow(partial(_subtree_rows, top=top), "key long, value double")
-    return rows.checkpoint(), top
+def in_groups(rows: DataFrame, function: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """``function`` over whole groups of symbols or nodes; the column ``part`` names a row's group."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(function, model.whole_groups(batches))
 
-def _subtree_rows(key, rows, top):
-    return model.subtree_rows(key, rows, top)
+    return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, schema)
 
 
-def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", model_rows: int = model.MODEL_ROWS) -> DataFrame:
+def learn_bytes(symbols: DataFrame) -> DataFrame:
+    """The log10 probability (``value``) of every symbol (``key``) after its context, with its ``total``.
+
+    ``symbols`` has ``key``, ``n`` (in training texts) and ``total`` (in all
+    texts). Only the nodes with one context byte, 65,536 at most, pass
+    through the driver.
+    """
+    grouped = symbols.select(F.shiftright("key", model.GROUP_BITS).alias("part"), "key", "n", "total")
+    node = "key long, zeros double, ones double, coded double"
+    low = in_groups(grouped, model.low_nodes, node).checkpoint()
+    middle = low.withColumn("part", F.shiftright("key", model.GROUP_BITS))
+    high = in_groups(middle, model.middle_nodes, node).groupBy("key").agg(F.sum("zeros"), F.sum("ones"), F.sum("coded")).toPandas()
+    base, slope = model.top(*[high[c].to_numpy() for c in high.columns])
+
+    def chances(nodes: pa.Table) -> pa.RecordBatch:
+        return model.middle_chances(nodes, base, slope)
+
+    above = in_groups(middle, chances, "key long, base double, slope double").withColumn("part", F.shiftright("key", 8))
+    return in_groups(grouped.unionByName(above, allowMissingColumns=True), model.symbol_chances, "key long, value double, total long").checkpoint()
+
+
+def often_from(symbols: DataFrame, most: int) -> int:
+    """The least power of two that at most ``most`` symbols reach with their ``total``."""
+    sizes = symbols.groupBy(F.length(F.bin("total")).alias("digits")).count().orderBy(F.desc("digits")).collect()  # 63 rows at most
+    least, reached = 1 << 62, 0
+    for digits, count in sizes:
+        reached += count
+        if reached > most:
+            break
+        least = 1 << digits - 1
+    return least
+
+
+def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", frequent_symbols: int = FREQUENT_SYMBOLS) -> DataFrame:
     """The scores of every whole text, A-Z in lower case.
 
     Columns: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``,
@@ -107,65 +140,55 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", model_row
     text has its end as only token. Repeated rows are scored each. With no
     training document the base score is NULL and the byte model gives every
     bit one half.
+
+    The texts are read twice, to count and to score, whatever their number.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    training = docs.where(~held_out(column(doc_id)))
     counts = (
-        training.select(column(text).cast("binary").alias("text"))
-        .mapInArrow(_counted, "kind int, key long, n long")
+        docs.select(column(text).cast("binary").alias("text"), held_out(column(doc_id)).alias("held"))
+        .mapInArrow(_counted, "kind int, key long, n long, total long")
         .groupBy("kind", "key")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
         .checkpoint()
     )
-    rows, top = learn_bytes(counts.where(F.col("kind") == BYTES).select("key", "n"))
+    symbols = learn_bytes(counts.where(F.col("kind") == BYTES))
     words = counts.where(F.col("kind") == WORD).select("key", "n")
-    ends = training.count()
+    ends = docs.where(~held_out(column(doc_id))).count()
     distinct, total = words.agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
     total += ends
     distinct += ends > 0
     often = max(1, total // FREQUENT_WORDS)  # at most FREQUENT_WORDS words can be more frequent
     frequent = words.where(F.col("n") > often).toArrow().sort_by("key")
+    least = often_from(symbols, frequent_symbols)
+    values = symbols.where(F.col("total") >= least).select("key", F.col("value").cast("float")).toArrow().sort_by("key")
     known = spark.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["n"].to_numpy()))
+    likely = spark.sparkContext.broadcast((values["key"].to_numpy(), values["value"].to_numpy()))
     floor = SMOOTHING
     below = np.log10(total + SMOOTHING * (distinct + 1)) if total else 0.0
 
-    state = docs.select(
-        column(doc_id).alias("doc_id"), column(text).alias("text"), F.monotonically_increasing_id().alias("_row"), F.lit(0.0).alias("score")
-    )
-    parts = max(1, -(-rows.count() // model_rows))
-    pair = F.shiftright(F.col("key").bitwiseAND((1 << model.TAG_SHIFT) - 1), 24)
-    part = F.pmod((pair * 40503).bitwiseAND(0xFFFF), F.lit(parts))
-    for number in range(parts):
-        own = rows.where(part == number).toArrow().sort_by("key")  # about model_rows rows
-        scorer = model.Scorer(own["key"].to_numpy(), own["value"].to_numpy().astype(np.float32), top, number, parts)
-        shared = spark.sparkContext.broadcast(scorer)
-        last = number + 1 == parts
-
-        def compute(texts: list, shared=shared, last=last) -> list:
-            found: list[list] = [[], [], [], [], []]
-            for portion in model.portions([(t or b"").lower() for t in texts]):
-                results = [shared.value(portion), [len(t) for t in portion]]
-                results += _base(portion, *known.value, ends, floor) if last else [[None] * len(portion)] * 3
-                for column_, result in zip(found, results, strict=True):
-                    column_.extend(result)
-            return found
-
-        outputs = "more double, n_bytes long, n_tokens long, common struct<n:long, score:double>, rare array<long>"
-        carried = ["doc_id", "_row", "score"] + ["text"] * (not last)
-        state = (
-            annotate(state, compute, outputs, carried)
-            .select("row.*", "more", "n_bytes", "n_tokens", "common", "rare")
-            .withColumn("score", F.col("score") + F.col("more"))
-        ).checkpoint()
+    def compute(texts: list) -> list[list]:
+        found: list[list] = [[] for _ in range(6)]
+        for portion in model.portions([(t or b"").lower() for t in texts]):
+            results = [*model.scores(portion, *likely.value), [len(t) for t in portion], *_base(portion, *known.value, ends, floor)]
+            for column_, result in zip(found, results, strict=True):
+                column_.extend(result)
+        return found
+
+    outputs = "likely double, symbols array<long>, n_bytes long, n_tokens long, common struct<n:long, score:double>, rare array<long>"
+    rows = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"), F.monotonically_increasing_id().alias("_row"))
+    state = annotate(rows, compute, outputs, ["doc_id", "_row"]).select("row.*", "likely", "symbols", "n_bytes", "n_tokens", "common", "rare").checkpoint()
+    rare_words = words.where(F.col("n") <= often).select("key", F.log10((F.col("n") + floor) / floor).alias("word"), F.lit(None).cast("double").alias("symbol"))
+    rare_symbols = symbols.where(F.col("total") < least).select("key", F.lit(None).cast("double").alias("word"), F.col("value").alias("symbol"))
     tail = (
-        state.select("_row", F.explode("rare").alias("key"))
-        .join(words.where(F.col("n") <= often), "key")
+        state.select("_row", F.explode("rare").alias("key")).join(rare_words, "key")
+        .unionByName(state.select("_row", F.explode("symbols").alias("key")).join(rare_symbols, "key"))
         .groupBy("_row")
-        .agg(F.count(F.lit(1)).alias("more_known"), F.sum(F.log10((F.col("n") + floor) / floor)).alias("more_score"))
+        .agg(F.count("word").alias("more_known"), F.sum("word").alias("more_score"), F.sum("symbol").alias("more"))
     )
     own_score = F.col("common.score") + F.coalesce("more_score", F.lit(0.0)) - F.col("n_tokens") * F.lit(float(below))
-    return state.join(tail, "_row", "left").select(
+    scored = state.join(tail, "_row", "left").withColumn("score", F.col("likely") + F.coalesce("more", F.lit(0.0)))
+    return scored.select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
         "n_tokens",

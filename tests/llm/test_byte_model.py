@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+import zlib
+from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from consentlake.llm import byte_model as model
+from consentlake.llm import scoring
 
 TRAINING = [b"abracadabra", b"abrac", b"", "ä é".encode()]
 
@@ -19,8 +22,8 @@ def decisions(symbol):
 
 
 def contexts(text, at):
-    back = (bytes(4) + text)[: at + 4][::-1]
-    return [back[:depth] for depth in range(5)]
+    back = (bytes(model.DEPTH) + text)[: at + model.DEPTH][::-1]
+    return [back[:depth] for depth in range(model.DEPTH + 1)]
 
 
 def direct_scores(texts):
@@ -37,7 +40,7 @@ def direct_scores(texts):
         return math.lgamma(n[0] + 0.5) + math.lgamma(n[1] + 0.5) - math.log(math.pi) - math.lgamma(sum(n) + 1)
 
     def weighted(key):
-        return own(tree[key]) if len(key[0]) == 4 else np.logaddexp(own(tree[key]), sum(map(weighted, below[key]))) - math.log(2)
+        return own(tree[key]) if len(key[0]) == model.DEPTH else np.logaddexp(own(tree[key]), sum(map(weighted, below[key]))) - math.log(2)
 
     def chance(path, node):
         if not path or (path[0], node) not in tree:
@@ -60,17 +63,21 @@ def direct_scores(texts):
     ]
 
 
-@pytest.mark.parametrize("parts", [1, 3])
-def test_scores_equal_the_direct_recursion(parts):
-    counts = Counter(model.symbols(TRAINING)[0].tolist())
-    keys = np.array(sorted(counts))
-    times = np.array([counts[k] for k in keys.tolist()])
-    groups = [((pa.scalar(int(p)),), pa.table({"key": keys[keys >> 24 == p], "n": times[keys >> 24 == p]})) for p in np.unique(keys >> 24)]
-    summary = pa.concat_tables([model.subtree_summary(*g) for g in groups])
-    top = model.Top(*[summary[c].to_numpy() for c in summary.column_names])
-    rows = pa.concat_tables([model.subtree_rows(*g, top) for g in groups]).sort_by("key")
-    key, value = rows["key"].to_numpy(), rows["value"].to_numpy()
-    part = model.part_of((key & ((1 << model.TAG_SHIFT) - 1)) >> 24, parts)
-    texts = [*TRAINING, b"abra", b"zzz", b"abrxa", "é".encode()]
-    scores = sum(model.Scorer(key[part == i], value[part == i], top, i, parts)(texts) for i in range(parts))
-    assert scores == pytest.approx(direct_scores(texts), abs=1e-8)
+@pytest.mark.parametrize("frequent", [0, 20, 1_000])
+def test_scores_equal_the_direct_recursion(spark, frequent):
+    others = [b"abra", b"zzz", b"abrxa", "é".encode(), b"abracadabra abracadabra"]
+    # Ids whose documents are learned from, and ids held out.
+    ids = {held: [i for i in range(200) if (zlib.crc32(str(i).encode()) % 10 == 0) == held] for held in (True, False)}
+    rows = [*zip(ids[False], TRAINING, strict=False), *zip(ids[True], others, strict=False)]
+    docs = spark.createDataFrame([(i, t.decode()) for i, t in rows], "doc_id long, text string")
+    scored = {r.doc_id: r.score for r in scoring.score(docs, frequent_symbols=frequent).collect()}
+    assert [scored[i] for i, _ in rows] == pytest.approx(direct_scores([t for _, t in rows]), rel=1e-6)
+
+
+@pytest.mark.parametrize("rows", [1, 7, 100])
+def test_groups_stay_whole_in_any_portion(rows):
+    part = np.repeat(np.arange(9), [1, 5, 2, 30, 1, 1, 8, 3, 2])
+    batches = [pa.RecordBatch.from_pydict({"part": part[at : at + 4]}) for at in range(0, len(part), 4)]
+    found = [table["part"].to_numpy() for table in model.whole_groups(iter(batches), rows)]
+    assert np.concatenate(found).tolist() == part.tolist()
+    assert all(a[-1] != b[0] for a, b in pairwise(found))
