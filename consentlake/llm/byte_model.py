@@ -7,9 +7,9 @@ weighting mixes the estimates of all depths, from no context to ``DEPTH``
 bytes, each by how well it has coded the training texts.
 
 The tree is built upwards in three steps, and read downwards in the same
-three. Four bytes of context name a group of symbols that is worked on in one
-piece (depths 4 to 6); two bytes name a group of those groups' nodes (depths 2
-and 3). The nodes of depths 0 and 1 are few, whatever the texts. What the
+three. Three bytes of context name a group of symbols that is worked on in one
+piece (depths 3 to 5); two bytes name a group of those groups' nodes (depth
+2). The nodes of depths 0 and 1 are few, whatever the texts. What the
 levels above a node make of its estimate ``x`` is always ``base + slope * x``,
 so two numbers a node carry everything down.
 
@@ -26,10 +26,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-DEPTH = 6
+DEPTH = 5
 END = 0xFF  # no UTF-8 text holds this byte; it ends every text
-# The lowest bits of a symbol or node that its group's name leaves out: two context bytes and the symbol.
-GROUP_BITS = 24
+# The lowest bits that a group's name leaves out: two context bytes and the symbol, and one context byte and the node.
+SYMBOL_BITS, NODE_BITS = 24, 16
 GROUP_ROWS = 200_000
 
 HALF = 0.5
@@ -128,15 +128,15 @@ def descend(levels: list[Level], base: np.ndarray, slope: np.ndarray) -> tuple[n
 
 
 def symbol_levels(symbol: np.ndarray, n: np.ndarray) -> list[Level]:
-    """The levels of 6, 5 and 4 context bytes over whole groups of symbols."""
+    """The levels of 5, 4 and 3 context bytes over whole groups of symbols."""
     node, bit = nodes_of(symbol & 0xFF)
     keys = (symbol & ~np.int64(0xFF) | node).ravel()
     return ascend(keys, (n * (1 - bit)).ravel(), (n * bit).ravel(), None, 3)
 
 
-def middle_levels(nodes: pa.Table) -> list[Level]:
-    """The levels of 3 and 2 context bytes over whole groups of nodes with 4."""
-    return ascend(parents(nodes["key"].to_numpy()), *(nodes[c].to_numpy() for c in ("zeros", "ones", "coded")), 2)
+def middle_level(nodes: pa.Table) -> Level:
+    """The level of 2 context bytes over whole groups of nodes with 3."""
+    return Level(parents(nodes["key"].to_numpy()), *(nodes[c].to_numpy() for c in ("zeros", "ones", "coded")))
 
 
 def _nodes(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, coded: np.ndarray) -> pa.RecordBatch:
@@ -144,14 +144,14 @@ def _nodes(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, coded: np.ndar
 
 
 def low_nodes(symbols: pa.Table) -> pa.RecordBatch:
-    """The nodes with 4 context bytes, from symbols (``key``) and their training counts (``n``)."""
-    four = symbol_levels(symbols["key"].to_numpy(), symbols["n"].to_numpy())[-1]
-    return _nodes(four.keys, four.zeros, four.ones, four.coded)
+    """The nodes with 3 context bytes, from symbols (``key``) and their training counts (``n``)."""
+    three = symbol_levels(symbols["key"].to_numpy(), symbols["n"].to_numpy())[-1]
+    return _nodes(three.keys, three.zeros, three.ones, three.coded)
 
 
 def middle_nodes(nodes: pa.Table) -> pa.RecordBatch:
-    """What nodes with 4 context bytes add to those with one."""
-    return _nodes(*middle_levels(nodes)[-1].above())
+    """What nodes with 3 context bytes add to those with one."""
+    return _nodes(*middle_level(nodes).above())
 
 
 def top(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, coded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,10 +164,10 @@ def top(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, coded: np.ndarray
 
 
 def middle_chances(nodes: pa.Table, base: np.ndarray, slope: np.ndarray) -> pa.RecordBatch:
-    """``base`` and ``slope`` for every node with 4 context bytes, given those of ``top``."""
-    levels = middle_levels(nodes)
-    above = parents(levels[-1].keys)
-    base, slope = descend(levels, base[above], slope[above])
+    """``base`` and ``slope`` for every node with 3 context bytes, given those of ``top``."""
+    level = middle_level(nodes)
+    above = parents(level.keys)
+    base, slope = descend([level], base[above], slope[above])
     return pa.RecordBatch.from_pydict({"key": nodes["key"].to_numpy(), "base": base, "slope": slope})
 
 

@@ -29,7 +29,9 @@ FREQUENT_WORDS = 500_000
 FREQUENT_SYMBOLS = 8_000_000
 WORD, BYTES = 0, 1
 # What a worker counts before it adds equal keys up.
-PENDING = 4_000_000
+PENDING = 2_000_000
+# Rows that leave a worker at once.
+AT_ONCE = 50_000
 
 
 def held_out(doc_id: Column) -> Column:
@@ -76,7 +78,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for kind, tally in tallies.items():
             if tally.pending > least:
                 keys, n, total = tally.take()
-                yield pa.RecordBatch.from_pydict({"kind": np.full(len(keys), kind, dtype=np.int32), "key": keys, "n": n, "total": total})
+                rows = pa.RecordBatch.from_pydict({"kind": np.full(len(keys), kind, dtype=np.int32), "key": keys, "n": n, "total": total})
+                yield from (rows.slice(at, AT_ONCE) for at in range(0, len(keys), AT_ONCE))
 
     for batch in batches:
         texts, held = batch.column(0).to_pylist(), batch.column(1).to_pylist()
@@ -105,10 +108,10 @@ def learn_bytes(symbols: DataFrame) -> DataFrame:
     texts). Only the nodes with one context byte, 65,536 at most, pass
     through the driver.
     """
-    grouped = symbols.select(F.shiftright("key", model.GROUP_BITS).alias("part"), "key", "n", "total")
+    grouped = symbols.select(F.shiftright("key", model.SYMBOL_BITS).alias("part"), "key", "n", "total")
     node = "key long, zeros double, ones double, coded double"
     low = in_groups(grouped, model.low_nodes, node).checkpoint()
-    middle = low.withColumn("part", F.shiftright("key", model.GROUP_BITS))
+    middle = low.withColumn("part", F.shiftright("key", model.NODE_BITS))
     high = in_groups(middle, model.middle_nodes, node).groupBy("key").agg(F.sum("zeros"), F.sum("ones"), F.sum("coded")).toPandas()
     base, slope = model.top(*[high[c].to_numpy() for c in high.columns])
 
