@@ -20,7 +20,7 @@ of zero. They change no estimate, and get their own chance like all others.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -221,7 +221,7 @@ def scores(texts: list[bytes], keys: np.ndarray, values: np.ndarray) -> tuple[np
     return np.add.reduceat(found, starts), others
 
 
-def portions(texts: list[bytes], size: int = 2 << 20) -> Iterator[list[bytes]]:
+def portions(texts: Iterable[bytes], size: int = 1 << 20) -> Iterator[list[bytes]]:
     """The texts in runs of about ``size`` bytes, so that work space stays small."""
     run, held = [], 0
     for text in texts:

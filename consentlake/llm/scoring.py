@@ -28,8 +28,9 @@ SMOOTHING = 0.1
 FREQUENT_WORDS = 500_000
 FREQUENT_SYMBOLS = 8_000_000
 WORD, BYTES = 0, 1
-# What a worker counts before it adds equal keys up.
-PENDING = 2_000_000
+# How many counts a worker gathers before it adds equal keys up, and how many sums it keeps.
+PENDING = 800_000
+MOST_KEYS = 1_000_000
 # Rows that leave a worker at once.
 AT_ONCE = 50_000
 
@@ -51,45 +52,51 @@ class Tally:
     """Counts integer keys, in training texts and in all, adding equal ones up from time to time."""
 
     def __init__(self) -> None:
-        self.keys: list[np.ndarray] = []
-        self.counts: list[np.ndarray] = []
-        self.learned: list[np.ndarray] = []
+        # Keys, how often training texts hold them, and how often all do.
+        self.parts: list[list[np.ndarray]] = []
         self.pending = 0
 
     def add(self, keys: np.ndarray, training: bool) -> None:
         distinct, counts = np.unique(keys, return_counts=True)
-        self.keys.append(distinct)
-        self.counts.append(counts)
-        self.learned.append(counts * training)
+        self.parts.append([distinct, counts * training, counts])
         self.pending += len(distinct)
 
-    def take(self) -> list[np.ndarray]:
-        """The distinct keys, how often training texts hold them, and how often all do."""
-        keys, inverse = np.unique(np.concatenate(self.keys), return_inverse=True)
-        sums = [np.bincount(inverse, np.concatenate(c), len(keys)).astype(np.int64) for c in (self.learned, self.counts)]
-        self.__init__()
-        return [keys, *sums]
+    def merge(self) -> list[np.ndarray]:
+        """Puts equal keys together; the sums stay here too."""
+        keys, *counts = (np.concatenate(column_) for column_ in zip(*self.parts, strict=True))
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+        sums = [np.add.reduceat(c[order], first) if len(first) else c for c in counts]
+        self.parts, self.pending = [[keys[first], *sums]], 0
+        return self.parts[0]
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tallies = {WORD: Tally(), BYTES: Tally()}
 
-    def flush(least: int) -> Iterator[pa.RecordBatch]:
+    def flush(pending: int, most: int) -> Iterator[pa.RecordBatch]:
         for kind, tally in tallies.items():
-            if tally.pending > least:
-                keys, n, total = tally.take()
-                rows = pa.RecordBatch.from_pydict({"kind": np.full(len(keys), kind, dtype=np.int32), "key": keys, "n": n, "total": total})
-                yield from (rows.slice(at, AT_ONCE) for at in range(0, len(keys), AT_ONCE))
+            if tally.pending <= pending and most:
+                continue
+            keys, n, total = tally.merge() if tally.parts else [np.zeros(0, np.int64)] * 3
+            if len(keys) <= most:
+                continue
+            tally.parts = []
+            for at in range(0, len(keys), AT_ONCE):
+                own = slice(at, at + AT_ONCE)
+                kinds = np.full(len(keys[own]), kind, dtype=np.int32)
+                yield pa.RecordBatch.from_pydict({"kind": kinds, "key": keys[own], "n": n[own], "total": total[own]})
 
     for batch in batches:
         texts, held = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         for training in (True, False):
-            for portion in model.portions([(t or b"").lower() for t, h in zip(texts, held, strict=True) if h != training]):
+            for portion in model.portions((t or b"").lower() for t, h in zip(texts, held, strict=True) if h != training):
                 if training:
                     tallies[WORD].add(word_hashes(portion)[0], training)
                 tallies[BYTES].add(model.symbols(portion)[0], training)
-                yield from flush(PENDING)
-    yield from flush(0)
+                yield from flush(PENDING, MOST_KEYS)
+    yield from flush(0, 0)
 
 
 def in_groups(rows: DataFrame, function: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
@@ -172,7 +179,7 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", frequent_
 
     def compute(texts: list) -> list[list]:
         found: list[list] = [[] for _ in range(6)]
-        for portion in model.portions([(t or b"").lower() for t in texts]):
+        for portion in model.portions((t or b"").lower() for t in texts):
             results = [*model.scores(portion, *likely.value), [len(t) for t in portion], *_base(portion, *known.value, ends, floor)]
             for column_, result in zip(found, results, strict=True):
                 column_.extend(result)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -81,3 +81,25 @@ def test_groups_stay_whole_in_any_portion(rows):
     found = [table["part"].to_numpy() for table in model.whole_groups(iter(batches), rows)]
     assert np.concatenate(found).tolist() == part.tolist()
     assert all(a[-1] != b[0] for a, b in pairwise(found))
+
+
+@pytest.mark.parametrize("limits", [(800_000, 1_000_000), (3, 5), (0, 1)])
+def test_counts_stay_whole_however_often_a_worker_hands_them_on(monkeypatch, limits):
+    monkeypatch.setattr(scoring, "PENDING", limits[0])
+    monkeypatch.setattr(scoring, "MOST_KEYS", limits[1])
+    texts = [b"a b a", None, b"", b"b c" * 5, b"A b a"]
+    held = [False, False, True, True, False]
+    batches = [pa.RecordBatch.from_pydict({"text": [t], "held": [h]}) for t, h in zip(texts, held, strict=True)]
+    found = Counter()
+    for batch in scoring._counted(iter(batches)):
+        for row in batch.to_pylist():
+            found[row["kind"], row["key"], "n"] += row["n"]
+            found[row["kind"], row["key"], "total"] += row["total"]
+    expected = Counter()
+    for text, own in zip(texts, held, strict=True):
+        text = (text or b"").lower()
+        for kind, keys in ((scoring.WORD, [] if own else scoring.word_hashes([text])[0]), (scoring.BYTES, model.symbols([text])[0])):
+            for key in keys.tolist() if len(keys) else []:
+                expected[kind, key, "n"] += not own
+                expected[kind, key, "total"] += 1
+    assert +found == +expected
