@@ -137,3 +137,15 @@ def test_a_feed_without_rows_counts_zero(spark, scratch):
     streams.run_to_end(streams.landing_counts_stream(spark, folders, f"{scratch}/out", f"{scratch}/ckpt", "parquet"))
     got = {r.metric: r.value for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == {"customer_landing_count": 0, "accelerometer_landing_count": 0, "step_trainer_landing_count": 1}
+
+
+def test_landing_counts_go_on_when_nothing_is_broadcast(spark, scratch, lookup):
+    folders = {}
+    for spec in schemas.LANDING_TABLES:
+        folders[spec.name] = f"{scratch}/{spec.name}"
+        schema = schemas.LANDING_SCHEMAS[spec.entity]
+        for _ in range(3):
+            spark.createDataFrame([(None,) * len(schema)] * 2, schema).coalesce(1).write.mode("append").parquet(folders[spec.name])
+    streams.run_to_end(streams.landing_counts_stream(spark, folders, f"{scratch}/out", f"{scratch}/ckpt", "parquet", 1))
+    got = {r.metric: r.value for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {f"{spec.name}_count": 6 for spec in schemas.LANDING_TABLES}
