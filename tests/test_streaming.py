@@ -149,3 +149,22 @@ def test_landing_counts_go_on_when_nothing_is_broadcast(spark, scratch, lookup):
     streams.run_to_end(streams.landing_counts_stream(spark, folders, f"{scratch}/out", f"{scratch}/ckpt", "parquet", 1))
     got = {r.metric: r.value for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == {f"{spec.name}_count": 6 for spec in schemas.LANDING_TABLES}
+
+
+def test_waiting_readings_are_kept_on_disk(spark, scratch):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    landing = {spec.entity: schemas.LANDING_SCHEMAS[spec.entity] for spec in schemas.LANDING_TABLES}
+    spark.createDataFrame([("A@x", 5, 0.1, 0.2, 0.3)], landing["accelerometer"]).write.parquet(f"{scratch}/phone")
+    spark.createDataFrame([(5, "S1", 7)], landing["step_trainer"]).write.parquet(f"{scratch}/steps")
+    curated = spark.createDataFrame([("a@x", "s1")], "email string, serialnumber string")
+    folders = (f"{scratch}/phone", f"{scratch}/steps")
+    spark.conf.unset(name)
+    try:
+        streams.run_to_end(streams.machine_learning_curated_stream(spark, *folders, curated, f"{scratch}/out", f"{scratch}/ckpt", "parquet"))
+        assert spark.conf.get(name, None) is None
+    finally:
+        spark.conf.set(name, before)
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()] == [("a@x", 5, 0.1, 0.2, 0.3, "s1", 5, 7)]
+    with open(f"{scratch}/ckpt/offsets/0") as log:
+        assert "RocksDBStateStoreProvider" in log.read()
