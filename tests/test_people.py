@@ -119,3 +119,10 @@ def test_only_real_dates_are_read(spark):
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     found = dict(map(tuple, frame.select("i", written_date(frame["t"])).collect()))
     assert [found[i] for i in range(len(texts))] == [date(2000, 2, 29)] * 2 + [None] * 7
+
+
+def test_sets_are_counted_without_rows_that_no_other_resembles(spark):
+    coded = spark.range(1_000).selectExpr("if(id < 10, 0, id) AS name", "id % 3 AS kind", "1L AS n")
+    left, rows = dependencies._sharing(coded, "name")
+    assert left == rows.count() == 10
+    assert dependencies._sharing(coded, "kind")[1].count() == 1_000
