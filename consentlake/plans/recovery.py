@@ -44,14 +44,18 @@ def recovered_training_pairs(
     owned = bridge_join(missed.select(*device_time).distinct(), owners, F.col("serialnumber"), F.col("_device"), **join_options)
     bits = (gap_ms - 1).bit_length()
     probes = owned.withColumn("_slot", F.explode(F.array(*[F.shiftright("sensorreadingtime", bits) + i for i in (-1, 0, 1)])))
-    instants = phone.select(
-        F.col("user").alias("_user"), F.col("timestamp").alias("_at"), F.shiftright("timestamp", bits).alias("_phone_slot")
-    ).distinct()
+    # Dealt out by slot before copies are put together, so that phone readings are shuffled only once.
+    slots = phone.withColumn("_phone_slot", F.shiftright("timestamp", bits)).repartition("user", "_phone_slot")
+    instants = slots.groupBy(F.col("user").alias("_user"), "_phone_slot", F.col("timestamp").alias("_at")).agg(
+        F.collect_list(F.struct("x", "y", "z")).alias("_axes")
+    )
     gap = F.abs(F.try_subtract("_at", "sensorreadingtime"))
     near = probes.join(instants, (F.col("_owner") == F.col("_user")) & (F.col("_slot") == F.col("_phone_slot"))).where(gap < gap_ms)
-    nearest = near.groupBy(*device_time, "_owner", "_pairs").agg(F.min(F.struct(gap.alias("gap"), F.col("_at").alias("at"))).alias("_best"))
+    nearest = near.groupBy(*device_time, "_owner", "_pairs").agg(
+        F.min_by(F.struct("_at", "_axes"), F.struct(gap.alias("gap"), F.col("_at").alias("at"))).alias("_best")
+    )
 
-    paired = missed.join(nearest, device_time).join(
-        phone, (F.col("_owner") == F.col("user")) & (F.col("_best.at") == F.col("timestamp"))
+    paired = missed.join(nearest, device_time).select(
+        "*", F.col("_owner").alias("user"), F.col("_best._at").alias("timestamp"), F.inline("_best._axes")
     )
     return paired.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_pairs")))).select(*schemas.ML_COLUMNS)
