@@ -15,6 +15,9 @@ from consentlake.schemas import TableSpec
 from consentlake.session import checked_identifier
 from consentlake.sources.landing import lower_names
 
+# A compressed JSON file is read by one task, so files of large tables are many rather than long.
+ROWS_PER_JSON_FILE = 1_000_000
+
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> str:
     """Create the database at ``location`` unless it exists."""
@@ -79,7 +82,7 @@ def publish_to_catalog(
 ) -> DataFrame:
     """Replace the table's files and catalog entry, then read it back.
 
-    JSON tables are written as JSON lines and the training table as Snappy
+    JSON tables are written as gzipped JSON lines and the training table as Snappy
     Parquet, each unpartitioned under ``<root>/<entity>/<zone>``. The write is
     an overwrite: a rerun replaces all rows, and the catalog keeps the schema
     so all-NULL columns survive the JSON round trip.
@@ -89,6 +92,8 @@ def publish_to_catalog(
     writer = df.write.mode("overwrite").format(spec.fmt).option("path", spec.path(root))
     if spec.fmt == "parquet":
         writer = writer.option("compression", "snappy")
+    else:
+        writer = writer.option("compression", "gzip").option("maxRecordsPerFile", str(ROWS_PER_JSON_FILE))
     writer.saveAsTable(name)
     return lower_names(spark.table(name))
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from consentlake import schemas
 from consentlake.__main__ import main
 from consentlake.plans.lakehouse import build_lakehouse, landing_table_report, register_landing_tables
-from consentlake.sources.catalog import publish_to_catalog, scan_catalog_table
+from consentlake.session import new_database_name
+from consentlake.sources import catalog
+from consentlake.sources.catalog import ensure_database, publish_to_catalog, scan_catalog_table
 
 
 def _write(folder, objects):
@@ -114,3 +116,13 @@ def test_command_line_builds_and_audits(spark, scratch, capsys):
     out = capsys.readouterr().out
     assert "machine_learning_curated_count" in out and "orphan_step_rows" in out
     assert spark.table("io_cli.machine_learning_curated").count() == 2
+
+
+def test_json_tables_are_stored_compressed_in_files_of_bounded_length(spark, scratch, monkeypatch):
+    monkeypatch.setattr(catalog, "ROWS_PER_JSON_FILE", 40)
+    database = ensure_database(spark, new_database_name(), f"{scratch}/_catalog")
+    spec = next(s for s in schemas.DERIVED_TABLES if s.fmt == "json")
+    rows = spark.range(100).coalesce(1).selectExpr(*[f"cast(id AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.stored_schema(spec.name)])
+    stored = publish_to_catalog(rows, database, spec, scratch)
+    assert len(stored.inputFiles()) == 3 and all(f.endswith(".json.gz") for f in stored.inputFiles())
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.collect()))
