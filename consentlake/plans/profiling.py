@@ -8,7 +8,7 @@ NULL keys never match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consentlake import schemas
@@ -21,6 +21,7 @@ from consentlake.plans.zones import (
     Zones,
     aligned_phone_readings,
     aligned_step_readings,
+    checkpointed,
     device_owners,
 )
 
@@ -151,13 +152,20 @@ def curated_customers_without_device(customer_curated: DataFrame) -> DataFrame:
 
 
 def unknown_user_readings(accelerometer: DataFrame, customer: DataFrame, **join_options) -> DataFrame:
-    """Readings without a user, and readings whose user no customer row has."""
-    unknown = anti_join(accelerometer, customer, lowered(accelerometer["user"]), lowered(F.col("email")), **join_options)
-    user = unknown["user"]
+    """Readings without a user, and readings whose user no customer row has.
+
+    Readings are counted per user first, and the counts stored, so that users are looked up, not readings.
+    """
+    users = checkpointed(accelerometer.groupBy(lowered(accelerometer["user"]).alias("_user")).agg(F.count(F.lit(1)).alias("_rows")))
+    unknown = anti_join(users, customer, F.col("_user"), lowered(F.col("email")), **join_options)
+
+    def rows(where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col("_rows"))), F.lit(0)).cast("long")
+
     return unknown.agg(
-        flag_count(user.isNull()).alias("null_user_rows"),
-        flag_count(user.isNotNull()).alias("unmatched_rows"),
-        F.count_distinct(lowered(user)).cast("long").alias("unmatched_users"),
+        rows(F.col("_user").isNull()).alias("null_user_rows"),
+        rows(F.col("_user").isNotNull()).alias("unmatched_rows"),
+        F.count("_user").cast("long").alias("unmatched_users"),
     )
 
 

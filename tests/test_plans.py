@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from consentlake import jobs
 from consentlake.functions.keys import lowered
-from consentlake.plans import zones
+from consentlake.plans import profiling, zones
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +47,10 @@ def test_key_side_scans_read_only_key_columns(landing):
     trusted = zones.customer_trusted(customers)
     key_side = zones.accelerometer_trusted(readings, trusted).select(lowered(F.col("user"))).distinct()
     assert "ReadSchema: struct<user:string,timestamp:bigint>" in _plan(key_side)
+
+
+def test_unknown_users_are_looked_up_once_each(landing):
+    """Readings are counted per user below the join, so no task sorts readings."""
+    customers, readings, _ = landing
+    plan = profiling.unknown_user_readings(readings, customers, broadcast_bytes=-1)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "timestamp" not in plan
