@@ -9,7 +9,8 @@ is fitted by distributed aggregation over all partitions.
 Rows repeated by the pairing (nothing in the training table is
 deduplicated) are collapsed first so that no reading weighs more than once.
 Rows without all three axes cannot be featurised and are left out of the
-fit. The split into training and held-out rows hashes each row, so it is
+fit. What is left is stored once, since fitting and evaluation read it many
+times. The split into training and held-out rows hashes each row, so it is
 the same on every run and every cluster size.
 """
 
@@ -24,6 +25,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from consentlake.plans.zones import checkpointed
+
 FEATURES = ["x", "y", "z", "magnitude"]
 LABEL = "distancefromobject"
 HOLDOUT_BUCKETS = 5
@@ -67,7 +70,7 @@ def train_step_detector(training_table: DataFrame, model_path: str | None = None
     given.
     """
     data = step_features(training_table)
-    usable = data.dropna(subset=FEATURES)
+    usable = checkpointed(data.dropna(subset=FEATURES).select(*FEATURES, LABEL, "_holdout"))
     train = usable.where(~F.col("_holdout"))
     test = usable.where(F.col("_holdout"))
     counts = usable.agg(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from consentlake.plans.training import train_step_detector
 
 
@@ -28,3 +30,17 @@ def test_recovers_planted_relation(spark, scratch):
     assert metrics["test_rows"] > 300
     assert metrics["test_r2"] > 0.95
     assert metrics["test_rmse"] < 0.2 * metrics["baseline_rmse"]
+
+
+def test_the_training_table_is_read_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def watched(x):
+        seen.add(1)
+        return x
+
+    x = F.udf(watched, "double")(F.rand(1))
+    columns = ["concat('p', id % 13) AS user", "id AS timestamp", "rand(2) AS y", "rand(3) AS z", "'d' AS serialnumber", "id AS sensorreadingtime"]
+    table = spark.range(200).selectExpr(*columns, "int(id % 50) AS distancefromobject").withColumn("x", x)
+    train_step_detector(table)
+    assert seen.value == 200
