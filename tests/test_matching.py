@@ -6,10 +6,11 @@ import random
 from collections import Counter
 from functools import lru_cache
 
+import pyarrow as pa
 import pytest
 
 from consentlake.plans.clocks import device_clock_offsets
-from consentlake.plans.matching import best_pairs, one_to_one_training_pairs
+from consentlake.plans.matching import best_pairs, one_to_one_training_pairs, paired_readings
 
 OWNERS = [("A@x", "S1"), ("a@x", "s1"), ("b@x", "S1"), ("b@x", "s2"), ("c@x", "s2"), ("d@x", None), (None, "s2")]
 HOUR = 3_600_000
@@ -93,3 +94,13 @@ def test_planted_clock_offsets_are_found(spark, options):
         best = min(counts, key=lambda d: (-counts[d], abs(d), d), default=None)
         assert got[serial] == (len(own), best, counts[best], counts[0])
     assert got["s1"][1] == 43_210
+
+
+def test_one_call_pairs_many_people():
+    rows = [(who, block, at, at if phone else None) for who in ("a@x", "b@x") for block, at, phone in [(0, 5, True), (0, 9, False), (7, 60, False), (7, 70, True)]]
+    table = pa.table({"user": [r[0] for r in rows], "block": [r[1] for r in rows], "at": [r[2] for r in rows], "timestamp": pa.array([r[3] for r in rows], pa.int64())})
+    for name in ("x", "y", "z", "serialnumber", "distancefromobject"):
+        table = table.append_column(name, table["at"])
+    table = table.append_column("sensorreadingtime", pa.array([None if r[3] else r[2] for r in rows], pa.int64()))
+    got = paired_readings(table).select(["user", "timestamp", "sensorreadingtime"]).to_pylist()
+    assert sorted(tuple(r.values()) for r in got) == [(who, *pair) for who in ("a@x", "b@x") for pair in [(5, 9), (70, 60)]]
