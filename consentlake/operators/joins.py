@@ -160,6 +160,10 @@ def keyed_join(
         hot = _materialized(salt_buckets(keyed, lnames, hot_key_rows))
         if not hot.isEmpty():
             joined = _salted_join(keyed, side, lnames, rnames, left_cols, hot, how)
+        elif how in ("left_semi", "left_anti"):
+            # Keys are worked out where they are compared, so rows are shuffled without a second copy of them.
+            whole = left.where(_and([k.isNotNull() for k in left_keys]))
+            joined = whole.join(side, _and([k == F.col(rc) for k, rc in zip(left_keys, rnames)]), how)
         else:
             joined = keyed.join(side, condition, how)
 

@@ -49,6 +49,15 @@ def test_keyed_join_matches_brute_force(spark, how, path):
     assert collections.Counter(tuple(r) for r in out.collect()) == brute(how)
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_rows_are_shuffled_without_a_copy_of_their_keys(spark, how):
+    left = spark.createDataFrame(LEFT, "k string, v int")
+    right = spark.createDataFrame(RIGHT, "rk string, payload string")
+    out = keyed_join(left, right, [F.lower("k")], [F.col("rk")], how, broadcast_bytes=-1)
+    joined = out._jdf.queryExecution().optimizedPlan().toString().split("Union")[-1]
+    assert "Join" in joined and "_lk0" not in joined
+
+
 def _rows_per_task(joined):
     tasks = joined.groupBy(F.spark_partition_id().alias("task")).count().collect()
     return sorted(r["count"] for r in tasks)
